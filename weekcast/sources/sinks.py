@@ -52,3 +52,15 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write df as the table at path and return the table as written.
+
+    Reading the written table back means callers that go on to use the
+    result do not recompute the plan. An empty result leaves an existing
+    table untouched and is returned as is.
+    """
+    if write_table(df, path, partition_by):
+        return df.sparkSession.read.parquet(path)
+    return df
