@@ -47,6 +47,7 @@ class ForecastSettings:
     seed: int = 42
     trials: int = 1
     max_iter_cap: int | None = 20
+    max_depth_cap: int | None = 5
     stop_mae: float = 10.0
     stop_mape: float = 0.15
     score_weeks: int = 4
