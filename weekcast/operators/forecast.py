@@ -86,12 +86,14 @@ def draw_params(preset: str, trial: int, settings: ForecastSettings) -> dict:
     return p
 
 
-ASSEMBLER = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+def assembler() -> VectorAssembler:
+    """Feature vector of FEATURES; nulls are kept as NaN."""
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
 
 
 def fit_gbt(matrix: DataFrame, params: dict, seed: int) -> GBTRegressionModel:
     """Fit one boosted-tree regressor on an (assembled or raw) training matrix."""
-    data = matrix if "features" in matrix.columns else ASSEMBLER.transform(matrix)
+    data = matrix if "features" in matrix.columns else assembler().transform(matrix)
     return GBTRegressor(featuresCol="features", labelCol="label", seed=seed, **params).fit(data)
 
 
@@ -158,7 +160,7 @@ def recursive_forecast(
         ex = F.element_at("exog", h)
         feats = state_features(F.col("zs"), F.col("es"), h, ds_t)
         feats.update({c: ex[c] for c in EXOG})
-        step_in = ASSEMBLER.transform(cur.withColumns({k: v.cast("double") for k, v in feats.items()}))
+        step_in = assembler().transform(cur.withColumns({k: v.cast("double") for k, v in feats.items()}))
         outs = None
         for c in candidates:
             sel = step_in.where((F.col("model") == c.preset) & (F.col("trial") == c.trial))
@@ -193,7 +195,7 @@ def holdout_inputs(prepared: DataFrame, horizon: int) -> tuple[DataFrame, DataFr
 def fit_candidates(
     matrix: DataFrame, settings: ForecastSettings, trials: Sequence[int], presets: Sequence[str] = PRESETS
 ) -> list[Candidate]:
-    data = ASSEMBLER.transform(matrix).select("features", "label").persist()
+    data = assembler().transform(matrix).select("features", "label").persist()
     try:
         out = []
         for t in trials:
@@ -306,7 +308,7 @@ def future_forecast(
     exog = project_exog(featured, steps=settings.horizon)
     state = cut_lineage(forecast_state(featured, exog))
     by_key = {(c.preset, c.trial): c for c in candidates}
-    data = ASSEMBLER.transform(matrix).select("features", "label").persist()
+    data = assembler().transform(matrix).select("features", "label").persist()
     try:
         refits = [
             Candidate(p, t, by_key[(p, t)].params, fit_gbt(data, by_key[(p, t)].params, settings.seed))

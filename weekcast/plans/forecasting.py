@@ -76,7 +76,7 @@ def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings =
     prepared, _ = prepared_series(spark, base_dir, settings)
     matrix = cut_lineage(FT.training_matrix(M.featured_series(prepared)))
     cands = M.fit_candidates(matrix, settings, [0])
-    data = M.ASSEMBLER.transform(matrix)
+    data = M.assembler().transform(matrix)
     out = None
     for c in cands:
         err = F.col("prediction") - F.col("label")
