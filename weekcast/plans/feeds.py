@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
+from weekcast.operators import panel as P
 from weekcast.sources.feeds import Feeds, feed_load_report
 
 
@@ -113,3 +114,36 @@ def brand_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_load_report(spark, base_dir)
+
+
+def _rival_panel(f: Feeds) -> DataFrame:
+    master = X.store_master(f.sell_out)
+    return P.rival_panel(
+        C.conform_rival_sales(X.rival_sales_extract(f.market_sell_out)),
+        C.weekly_rival_furniture(X.rival_furniture_extract(f.furniture_audit), master),
+        C.weekly_rival_branding(X.rival_branding_extract(f.branding_audit), master),
+        C.weekly_rival_shelf(X.rival_shelf_extract(f.shelf_audit, f.gaming_shelf_audit, f.display_audit), master),
+    )
+
+
+def rival_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracked rivals' weekly sales and audit measures per store, family and
+    subfamily, one column per brand and measure."""
+    return _rival_panel(Feeds(spark, base_dir))
+
+
+def retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly own-brand panel with week context and rival columns."""
+    f = Feeds(spark, base_dir)
+    master = X.store_master(f.sell_out)
+    return P.retail_panel(
+        sales=P.weekly_own_sales(C.conform_sales(X.own_sales_extract(f.sell_out))),
+        prices=C.conform_prices(X.own_prices_extract(f.price_survey)),
+        staffing=C.monthly_staffing_to_weeks(X.daily_staffing(f.staff_planning), master),
+        furniture=C.weekly_furniture(X.own_furniture_extract(f.furniture_audit), master),
+        branding=C.weekly_branding(X.own_branding_extract(f.branding_audit), master),
+        shelf=C.weekly_shelf(X.own_shelf_extract(f.shelf_audit, f.gaming_shelf_audit, f.display_audit), master),
+        fx=X.weekly_fx(f.fx_daily),
+        campaigns=C.campaign_of_week(C.campaign_backcast(X.campaign_starts(f.campaign_calendar))),
+        rivals=_rival_panel(f),
+    )
