@@ -154,7 +154,10 @@ def recursive_forecast(
         tagged = part if tagged is None else tagged.unionByName(part)
     if assignment is not None:
         tagged = tagged.join(assignment.select(*KEYS, "model", "trial"), [*KEYS, "model", "trial"], "left_semi")
-    cur = tagged
+    # Each step unions one output per candidate; coalescing back to the
+    # state's own partition count keeps the task count flat across steps.
+    parts = max(1, state.rdd.getNumPartitions())
+    cur = tagged.coalesce(parts)
     for h in range(1, horizon + 1):
         ds_t = F.date_add("last_ds", 7 * h)
         ex = F.element_at("exog", h)
@@ -176,7 +179,7 @@ def recursive_forecast(
             F.concat("ys", F.array(y_t)).alias("ys"),
             F.concat("out", F.array(F.struct(ds_t.alias("ds"), y_t.alias("raw")))).alias("out"),
         )
-        cur = cut_lineage(cur)
+        cur = cut_lineage(cur.coalesce(parts))
     return cur.select(*KEYS, "model", "trial", F.explode("out").alias("_o")).select(
         *KEYS, "model", "trial", "_o.ds", "_o.raw"
     )

@@ -245,3 +245,12 @@ def run_publish(spark: SparkSession, base_dir: str, run_date: dt.date | None = N
         return spark.read.parquet(f"{root}/predictions").where(F.col("run_label") == label)
     except Exception:
         return preds.withColumn("run_label", F.lit(label))
+
+
+# Reference SQL (DuckDB): the run label of every sales week.
+RUN_LABEL_SQL = """
+SELECT DISTINCT CAST(date_trunc('week', fecha) AS DATE) AS run_date,
+       'Y' || year(date_trunc('week', fecha)) || '_M' || month(date_trunc('week', fecha))
+           || '_WN' || week(date_trunc('week', fecha)) AS label
+FROM sell_out
+"""

@@ -120,3 +120,70 @@ def feature_prep(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.read.parquet(path)
     return split
 
+
+
+# Reference SQL (DuckDB) for the preparation jobs, over the raw feeds as views.
+
+
+def _filled_share_sql(threshold: float = 0.80) -> str:
+    from weekcast.sources.feeds import FEED_SCHEMAS
+    from pyspark.sql import types as T
+
+    parts = []
+    for f in FEED_SCHEMAS["sell_out"].fields:
+        cond = f"{f.name} IS NOT NULL" + (f" AND {f.name} <> ''" if isinstance(f.dataType, T.StringType) else "")
+        share = f"CAST(COUNT(*) FILTER (WHERE {cond}) AS DOUBLE) / COUNT(*)"
+        parts.append(f"SELECT '{f.name}' AS column_name, {share} AS filled_share, {share} > {threshold} AS kept FROM sell_out")
+    return "\nUNION ALL\n".join(parts)
+
+
+SPARSE_COLUMN_PRUNE_SQL = _filled_share_sql()
+
+LABEL_ENCODE_SQL = """
+WITH d AS (SELECT DISTINCT cadena AS chain FROM sell_out)
+SELECT chain,
+       CAST(CASE WHEN chain IS NULL THEN (SELECT COUNT(chain) FROM d)
+                 ELSE row_number() OVER (ORDER BY chain ASC NULLS LAST) - 1 END AS INTEGER) AS code
+FROM d
+"""
+
+
+def _weekly_conformed_sql() -> str:
+    from weekcast.operators.conform import CONFORM_SALES_SQL, SQL_WEEK_FLOOR
+
+    return f"SELECT {SQL_WEEK_FLOOR.format(d='date')} AS week, * FROM ({CONFORM_SALES_SQL}) c"
+
+
+DATE_SPLIT_SQL = f"""
+SELECT week, store_id, family, subfamily, product_model, units,
+       CASE WHEN week BETWEEN DATE '2019-01-01' AND DATE '2023-12-31' THEN 'train' ELSE 'test' END AS split
+FROM ({_weekly_conformed_sql()}) w
+WHERE week BETWEEN DATE '2019-01-01' AND DATE '2023-12-31' OR week BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
+FREQUENT_SERIES_FILTER_SQL = f"""
+WITH k AS (SELECT store_id || '_' || family || '_' || subfamily AS series_key, week, chain, product_model, units
+           FROM ({_weekly_conformed_sql()}) w WHERE units IS NOT NULL),
+n AS (SELECT series_key FROM k WHERE series_key IS NOT NULL GROUP BY series_key HAVING COUNT(*) > 100)
+SELECT * FROM k WHERE series_key IN (SELECT series_key FROM n)
+"""
+
+
+def _group_mean_impute_sql(min_share: float = 0.40) -> str:
+    from weekcast.operators.extracts import OWN_SALES_EXTRACT_SQL
+
+    def fill(c: str) -> str:
+        return f"CASE WHEN s.{c} IS NULL AND CAST(g.c_{c} AS DOUBLE) / g.n >= {min_share} THEN g.m_{c} ELSE s.{c} END AS {c}"
+
+    return f"""
+WITH s AS (SELECT *, CAST(year(date) AS INTEGER) AS year FROM ({OWN_SALES_EXTRACT_SQL}) x),
+g AS (SELECT store_id, year, COUNT(*) AS n, COUNT(units) AS c_units, AVG(units) AS m_units,
+             COUNT(avg_b2b_price) AS c_avg_b2b_price, AVG(avg_b2b_price) AS m_avg_b2b_price
+      FROM s WHERE store_id IS NOT NULL GROUP BY store_id, year)
+SELECT s.date, s.chain, s.store_name, s.store_id, s.family, s.subfamily, s.product_model, s.year,
+       {fill('units')}, {fill('avg_b2b_price')}
+FROM s LEFT JOIN g ON s.store_id = g.store_id AND s.year = g.year
+"""
+
+
+GROUP_MEAN_IMPUTE_SQL = _group_mean_impute_sql()
