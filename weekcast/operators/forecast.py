@@ -14,6 +14,7 @@ import json
 import math
 import random
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,49 +138,55 @@ def forecast_state(history: DataFrame, future_exog: DataFrame) -> DataFrame:
 
 
 def recursive_forecast(
-    state: DataFrame, candidates: Sequence[Candidate], horizon: int, assignment: DataFrame | None = None
+    state: DataFrame,
+    candidates: Sequence[Candidate],
+    horizon: int,
+    assignment: DataFrame | None = None,
+    cut_every: int = 4,
 ) -> DataFrame:
     """Advance every (series, candidate) state `horizon` steps; return raw predictions.
 
     Step h predicts z, appends it to the z history, inverts the scaling and
     the differencing to units, y = z*sd + mean + y(t-1) + y(t-12) - y(t-13),
-    and appends y. The state is tiny (one row per series and candidate),
-    and lineage is cut after each step. With an assignment table of
-    (keys, model, trial), each series advances only its assigned candidate.
+    and appends y. The state is tiny (one row per series and candidate).
+    Every candidate model scores every state row in one chained projection
+    and each row keeps its own candidate's score, so a step is one linear
+    plan (no per-candidate branches to union); lineage is cut every
+    cut_every steps. With an assignment table of (keys, model, trial),
+    each series advances only its assigned candidate.
     """
     lag1, lag12 = DIFF_LAGS
-    tagged = None
-    for c in candidates:
-        part = state.withColumns({"model": F.lit(c.preset), "trial": F.lit(c.trial)})
-        tagged = part if tagged is None else tagged.unionByName(part)
+    tags = F.array(*[F.struct(F.lit(c.preset).alias("model"), F.lit(c.trial).alias("trial")) for c in candidates])
+    cur = state.select("*", F.explode(tags).alias("_c")).select("*", "_c.model", "_c.trial").drop("_c")
     if assignment is not None:
-        tagged = tagged.join(assignment.select(*KEYS, "model", "trial"), [*KEYS, "model", "trial"], "left_semi")
-    # Each step unions one output per candidate; coalescing back to the
-    # state's own partition count keeps the task count flat across steps.
-    parts = max(1, state.rdd.getNumPartitions())
-    cur = tagged.coalesce(parts)
+        cur = cur.join(assignment.select(*KEYS, "model", "trial"), [*KEYS, "model", "trial"], "left_semi")
+    models = [c.model.copy().setPredictionCol(f"_p{i}") for i, c in enumerate(candidates)]
+    own = None
+    for i, c in enumerate(candidates):
+        cond = (F.col("model") == F.lit(c.preset)) & (F.col("trial") == F.lit(c.trial))
+        own = F.when(cond, F.col(f"_p{i}")) if own is None else own.when(cond, F.col(f"_p{i}"))
+    keep = [*KEYS, "model", "trial", "scale_mean", "scale_sd", "last_ds", "exog", "es"]
     for h in range(1, horizon + 1):
         ds_t = F.date_add("last_ds", 7 * h)
         ex = F.element_at("exog", h)
         feats = state_features(F.col("zs"), F.col("es"), h, ds_t)
         feats.update({c: ex[c] for c in EXOG})
-        step_in = assembler().transform(cur.withColumns({k: v.cast("double") for k, v in feats.items()}))
-        outs = None
-        for c in candidates:
-            sel = step_in.where((F.col("model") == c.preset) & (F.col("trial") == c.trial))
-            pred = c.model.transform(sel)
-            outs = pred if outs is None else outs.unionByName(pred)
+        scored = assembler().transform(cur.withColumns({k: v.cast("double") for k, v in feats.items()}))
+        for m in models:
+            scored = m.transform(scored)
+        scored = scored.withColumn("_z", own)
         y_t = (
-            F.col("prediction") * F.col("scale_sd") + F.col("scale_mean")
+            F.col("_z") * F.col("scale_sd") + F.col("scale_mean")
             + F.element_at("ys", -lag1) + F.element_at("ys", -lag12) - F.element_at("ys", -(lag12 + 1))
         )
-        cur = outs.select(
-            *KEYS, "model", "trial", "scale_mean", "scale_sd", "last_ds", "exog", "es",
-            F.concat("zs", F.array(F.col("prediction"))).alias("zs"),
+        cur = scored.select(
+            *keep,
+            F.concat("zs", F.array(F.col("_z"))).alias("zs"),
             F.concat("ys", F.array(y_t)).alias("ys"),
             F.concat("out", F.array(F.struct(ds_t.alias("ds"), y_t.alias("raw")))).alias("out"),
         )
-        cur = cut_lineage(cur.coalesce(parts))
+        if h % cut_every == 0 and h < horizon:
+            cur = cut_lineage(cur)
     return cur.select(*KEYS, "model", "trial", F.explode("out").alias("_o")).select(
         *KEYS, "model", "trial", "_o.ds", "_o.raw"
     )
@@ -198,14 +205,22 @@ def holdout_inputs(prepared: DataFrame, horizon: int) -> tuple[DataFrame, DataFr
 def fit_candidates(
     matrix: DataFrame, settings: ForecastSettings, trials: Sequence[int], presets: Sequence[str] = PRESETS
 ) -> list[Candidate]:
+    jobs = [(p, t, draw_params(p, t, settings)) for t in trials for p in presets]
+    return fit_many(matrix, jobs, settings.seed)
+
+
+def fit_many(matrix: DataFrame, jobs: Sequence[tuple[str, int, dict]], seed: int) -> list[Candidate]:
+    """Fit one model per (preset, trial, params), submitting the fits concurrently.
+
+    Each fit is a sequence of small distributed jobs; running the fits from
+    parallel threads lets the scheduler interleave them, as MLlib's model
+    selection does with its parallelism setting.
+    """
     data = assembler().transform(matrix).select("features", "label").persist()
     try:
-        out = []
-        for t in trials:
-            for p in presets:
-                params = draw_params(p, t, settings)
-                out.append(Candidate(p, t, params, fit_gbt(data, params, settings.seed)))
-        return out
+        with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 4))) as pool:
+            models = list(pool.map(lambda j: fit_gbt(data, j[2], seed), jobs))
+        return [Candidate(p, t, params, m) for (p, t, params), m in zip(jobs, models)]
     finally:
         data.unpersist()
 
@@ -311,14 +326,7 @@ def future_forecast(
     exog = project_exog(featured, steps=settings.horizon)
     state = cut_lineage(forecast_state(featured, exog))
     by_key = {(c.preset, c.trial): c for c in candidates}
-    data = assembler().transform(matrix).select("features", "label").persist()
-    try:
-        refits = [
-            Candidate(p, t, by_key[(p, t)].params, fit_gbt(data, by_key[(p, t)].params, settings.seed))
-            for p, t in sorted(configs)
-        ]
-    finally:
-        data.unpersist()
+    refits = fit_many(matrix, [(p, t, by_key[(p, t)].params) for p, t in sorted(configs)], settings.seed)
     if not refits:
         empty = spark.createDataFrame([], "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string")
         return empty, [], featured.select(*KEYS, "scale_mean", "scale_sd").distinct()
