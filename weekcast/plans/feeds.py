@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import panel as P
+from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds, feed_load_report
 
 
@@ -116,8 +117,8 @@ def feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_load_report(spark, base_dir)
 
 
-def _rival_panel(f: Feeds) -> DataFrame:
-    master = X.store_master(f.sell_out)
+def _rival_panel(f: Feeds, master: DataFrame | None = None) -> DataFrame:
+    master = master if master is not None else cut_lineage(X.store_master(f.sell_out))
     return P.rival_panel(
         C.conform_rival_sales(X.rival_sales_extract(f.market_sell_out)),
         C.weekly_rival_furniture(X.rival_furniture_extract(f.furniture_audit), master),
@@ -135,7 +136,8 @@ def rival_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The weekly own-brand panel with week context and rival columns."""
     f = Feeds(spark, base_dir)
-    master = X.store_master(f.sell_out)
+    # The store dimension joins seven feeds: computed once, read by each.
+    master = cut_lineage(X.store_master(f.sell_out))
     return P.retail_panel(
         sales=P.weekly_own_sales(C.conform_sales(X.own_sales_extract(f.sell_out))),
         prices=C.conform_prices(X.own_prices_extract(f.price_survey)),
@@ -145,5 +147,5 @@ def retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         shelf=C.weekly_shelf(X.own_shelf_extract(f.shelf_audit, f.gaming_shelf_audit, f.display_audit), master),
         fx=X.weekly_fx(f.fx_daily),
         campaigns=C.campaign_of_week(C.campaign_backcast(X.campaign_starts(f.campaign_calendar))),
-        rivals=_rival_panel(f),
+        rivals=_rival_panel(f, master),
     )

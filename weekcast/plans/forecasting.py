@@ -34,7 +34,7 @@ def prepared_series(spark: SparkSession, base_dir: str, settings: ForecastSettin
     feeds = Feeds(spark, base_dir)
     from weekcast.operators import rollup as R
 
-    grid = R.complete_grid(SP.rollup_levels(feeds, settings.levels, settings))
+    grid = cut_lineage(R.complete_grid(SP.rollup_levels(feeds, settings.levels, settings)))
     prepared, elig = SP.prepare_from_grid(grid, settings)
     return cut_lineage(prepared), elig
 

@@ -19,6 +19,7 @@ from weekcast.functions.recode import CAMPAIGN_ORDINAL, FAMILY_MAP, SUBFAMILY_MA
 from weekcast.operators import extracts as X
 from weekcast.operators.correlation import spearman_drivers
 from weekcast.operators.decompose import gate_fill_decompose
+from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, publish
 
@@ -58,7 +59,7 @@ def decomposition(sell_out: DataFrame, kind: str, since: dt.date = _B.date_from,
     per series without a join); chain-family series keep only the weeks
     they have and are gated against the table's distinct week count.
     """
-    weekly = weekly_units(sell_out, kind, since).select("series_id", "ds", "y")
+    weekly = cut_lineage(weekly_units(sell_out, kind, since).select("series_id", "ds", "y"))
     if kind == "chain_family":
         n_weeks = weekly.select(F.count_distinct("ds")).scalar()
         return gate_fill_decompose(weekly, ["series_id"], 0.10, n_weeks, period)

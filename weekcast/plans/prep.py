@@ -15,6 +15,7 @@ from weekcast.operators import cleaning as K
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import panel as P
+from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, write_table
 
@@ -91,7 +92,8 @@ def modelling_table(
     panel = P.attach_week_context(panel, P.null_safe_full_join(fx, campaigns, ["week"]))
     panel = K.non_finite_to_null(panel).withColumn("year", F.year("week"))
     measures = K.numeric_columns(panel, exclude=("year",))
-    panel = K.group_mean_impute(panel, measures, ["store_id", "year"], min_share)
+    # The imputed panel feeds two code tables and the frequency count.
+    panel = cut_lineage(K.group_mean_impute(panel, measures, ["store_id", "year"], min_share))
     chain_codes = K.label_codes(panel, "chain", "chain_code")
     campaign_codes = K.label_codes(panel, "campaign", "campaign_code")
     # Code tables have one row per distinct chain or campaign name.

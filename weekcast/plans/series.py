@@ -16,6 +16,7 @@ from weekcast.operators import extracts as X
 from weekcast.operators import rollup as R
 from weekcast.operators import series as S
 from weekcast.operators.spline import cubic_gap_fill as _spline_fill
+from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, write_table
 
@@ -35,7 +36,9 @@ def week_context(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
 
 def rollup_levels(feeds: Feeds, levels: tuple[str, ...], settings: ForecastSettings = _FS) -> DataFrame:
     fx, campaigns = week_context(feeds)
-    return R.hierarchy_rollup(scoped_sales(feeds, settings), fx, campaigns, {lv: R.LEVELS[lv] for lv in levels})
+    rolled = R.hierarchy_rollup(scoped_sales(feeds, settings), fx, campaigns, {lv: R.LEVELS[lv] for lv in levels})
+    # One row per level, series and week: later steps read it several times.
+    return cut_lineage(rolled)
 
 
 def scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def all_levels_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def complete_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.complete_grid(hierarchy_rollup(spark, base_dir))
+    return cut_lineage(R.complete_grid(hierarchy_rollup(spark, base_dir)))
 
 
 def series_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,18 +29,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     try:
-        return spark.conf.get("spark.checkpoint.dir") or None
+        d = spark.conf.get("spark.checkpoint.dir", None)
     except Exception:
-        return None
+        d = None
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+    return d or None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when the session names none, a
+    '_checkpoints' folder under the job output root (shared storage on a
+    cluster) is set and used."""
+    d = checkpoint_dir(spark)
+    if d:
+        return d
+    from weekcast.sources.sinks import output_root
+
+    d = f"{output_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(d)
+    return d
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the session's checkpoint folder, ending its lineage.
 
-    Iterative jobs call this between rounds so that plans do not grow with
-    the number of rounds and a lost executor does not replay every round.
-    Without a configured checkpoint folder the DataFrame is returned as is.
+    Jobs call this on small intermediate tables that several later steps
+    read (a store dimension, rolled-up series, a forecast state), so the raw
+    feeds behind them are scanned once, plans do not grow with iterations,
+    and a lost executor does not replay the work before the cut.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
