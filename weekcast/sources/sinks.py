@@ -47,13 +47,30 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read CSV files with a header; files with differing headers are aligned by name."""
+    """Read CSV files that share one header (columns are taken by position)."""
     reader = spark.read.option("header", True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Stack CSV files whose headers differ, aligning columns by name.
+
+    Spark's CSV reader maps every file to the first header by position, so
+    files with other column sets are read one folder or file at a time and
+    stacked with unionByName; a column a file lacks is null in its rows.
+    The loop is over files, never over rows.
+    """
+    parts = [spark.read.option("header", True).option("inferSchema", True).csv(p) for p in paths]
+    if not parts:
+        raise ValueError("no CSV paths given")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write df as the table at path and return the table as written.
 
