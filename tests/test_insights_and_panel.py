@@ -109,3 +109,19 @@ def test_feature_prep_writes_frequent_keys_only(spark, sf001):
     assert out.where(F.col("series_key").isNull()).count() == 0
     assert out.where(F.col("units").isNull() | F.col("KESTREL_units").isNull()).count() == 0
     assert set(r.split for r in out.select("split").distinct().collect()) <= {"train", "test"}
+
+
+def test_rollup_by_role(spark):
+    from weekcast.operators.panel import measure_roles, rollup_by_role
+
+    w = dt.date(2024, 1, 1)
+    rows = [(w, "NB", "a", 2.0, 10.0, None, "X"), (w, "NB", "b", None, 20.0, None, "X"), (w, None, "c", 5.0, 1.0, 3, "X")]
+    df = spark.createDataFrame(
+        rows, "week date, family string, chain string, units double, avg_price double, staff_count long, campaign string"
+    )
+    roles = measure_roles(df.columns)
+    assert roles == {"units": "sum", "avg_price": "mean", "staff_count": "sum", "campaign": "first"}
+    out = rollup_by_role(df, ["week", "family"], roles, ["chain"]).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.units, r.avg_price, r.staff_count, r.campaign) == (2.0, 15.0, None, "X")

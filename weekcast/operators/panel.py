@@ -141,3 +141,39 @@ def retail_panel(
     panel = null_safe_full_join(panel, rivals, ["week", *STORE_KEYS, "family", "subfamily"])
     week_table = null_safe_full_join(fx, campaigns, ["week"])
     return attach_week_context(panel, week_table)
+
+
+def measure_roles(columns: Sequence[str]) -> dict[str, str]:
+    """Aggregation role of each panel measure by its name: counts and units
+    are summed, prices and rates averaged, the campaign taken as is."""
+    roles: dict[str, str] = {}
+    for c in columns:
+        if c == "units" or c.endswith("_units") or c.endswith("_count"):
+            roles[c] = "sum"
+        elif c.startswith("avg_") or c.endswith("_price") or c == "fx_rate":
+            roles[c] = "mean"
+        elif c == "campaign":
+            roles[c] = "first"
+    return roles
+
+
+def rollup_by_role(
+    panel: DataFrame, keys: Sequence[str], roles: dict[str, str], order: Sequence[str]
+) -> DataFrame:
+    """Per key group: sum, mean or first value of each measure by its role.
+
+    A sum over only nulls stays null. 'first' is the value of the group's
+    first row in the given order, null or not (ties broken by the value).
+    Rows with a null key part are dropped; measures without a role too.
+    """
+    aggs: list[Column] = []
+    for c, role in roles.items():
+        if role == "sum":
+            aggs.append(F.sum(c).alias(c))
+        elif role == "mean":
+            aggs.append(F.avg(c).alias(c))
+        elif role == "first":
+            aggs.append(F.min_by(F.col(c), F.struct(*[F.col(o) for o in order], F.col(c))).alias(c))
+        else:
+            raise ValueError(f"unknown role {role} for {c}")
+    return panel.dropna(subset=list(keys)).groupBy(*keys).agg(*aggs)

@@ -149,3 +149,13 @@ def retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         campaigns=C.campaign_of_week(C.campaign_backcast(X.campaign_starts(f.campaign_calendar))),
         rivals=_rival_panel(f, master),
     )
+
+
+def family_panel_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly panel rolled up per week and canonical family: counts and
+    units summed (rival columns included), prices and rates averaged, the
+    week's campaign kept; rows without a family dropped."""
+    panel = retail_panel(spark, base_dir)
+    roles = P.measure_roles(panel.columns)
+    order = ["chain", "store_name", "store_id", "subfamily", "product_model"]
+    return P.rollup_by_role(panel, ["week", "family"], roles, order)

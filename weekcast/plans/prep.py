@@ -96,13 +96,14 @@ def modelling_table(
     panel = cut_lineage(K.group_mean_impute(panel, measures, ["store_id", "year"], min_share))
     chain_codes = K.label_codes(panel, "chain", "chain_code")
     campaign_codes = K.label_codes(panel, "campaign", "campaign_code")
-    # Code tables have one row per distinct chain or campaign name.
-    coded = panel.join(F.broadcast(chain_codes), panel["chain"].eqNullSafe(chain_codes["chain"]), "left").drop(
+    # Code tables have one row per distinct chain or campaign name; adaptive
+    # execution broadcasts them when they are measured small.
+    coded = panel.join(chain_codes, panel["chain"].eqNullSafe(chain_codes["chain"]), "left").drop(
         chain_codes["chain"]
     )
-    coded = coded.join(
-        F.broadcast(campaign_codes), coded["campaign"].eqNullSafe(campaign_codes["campaign"]), "left"
-    ).drop(campaign_codes["campaign"])
+    coded = coded.join(campaign_codes, coded["campaign"].eqNullSafe(campaign_codes["campaign"]), "left").drop(
+        campaign_codes["campaign"]
+    )
     required = ["units", *[f"{b}_units" for b in required_rivals]]
     kept = K.frequent_keys(coded, ["store_id", "family", "subfamily"], min_rows, "series_key", require=required)
     return kept.drop("store_id", "family", "subfamily")
