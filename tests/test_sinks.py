@@ -28,3 +28,24 @@ def test_csv_files_with_different_headers_stack_by_name(spark, scratch):
     rows = sorted(((r.a, r.b, r.c) for r in out.select("a", "b", "c").collect()), key=lambda t: t[1])
     assert rows == [(1, "x", None), (None, "y", 2.5)]
     assert out.where(F.col("b") == "y").first().c == 2.5
+
+
+def test_feed_with_a_mistyped_column_fails_the_load(spark, scratch):
+    import pytest
+
+    from weekcast.sources.feeds import FeedSchemaError, read_feed
+
+    # fx_daily with its rate delivered as text (made up for the test)
+    spark.createDataFrame([("2024-01-01", "3.9")], "date string, price string").write.parquet(f"{scratch}/fx_daily.parquet")
+    with pytest.raises(FeedSchemaError, match="date is string"):
+        read_feed(spark, scratch, "fx_daily")
+
+
+def test_feed_load_writes_every_feed(spark, sf001):
+    from weekcast.plans.feeds import feed_load
+    from weekcast.sources.sinks import output_root
+
+    report = {r.table_name: r.rows for r in feed_load(spark, sf001).collect()}
+    assert len(report) == 11
+    assert spark.read.parquet(f"{output_root(spark)}/feeds/sell_out.parquet").count() == report["sell_out"]
+    assert report["sell_out"] == spark.read.parquet(f"{sf001}/sell_out.parquet").count()

@@ -8,7 +8,8 @@ from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import panel as P
 from weekcast.session import cut_lineage
-from weekcast.sources.feeds import Feeds, feed_load_report
+from weekcast.sources.feeds import Feeds, land_feeds
+from weekcast.sources.sinks import output_root
 
 
 def own_sales_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +115,9 @@ def brand_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_load_report(spark, base_dir)
+    """Check every feed against its declared schema, write it as a table
+    under the output root and report row and null-cell counts."""
+    return land_feeds(spark, base_dir, f"{output_root(spark)}/feeds")
 
 
 def _rival_panel(f: Feeds, master: DataFrame | None = None) -> DataFrame:
