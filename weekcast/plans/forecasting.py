@@ -27,6 +27,9 @@ from weekcast.sources.sinks import output_root, publish, write_table
 _FS = ForecastSettings()
 KEYS = ("level", "series_id")
 PREDICTION_COLUMNS = ("ds", "actual", "prediction", "error_pct", "model", "level", "series_id", "kind")
+PREDICTION_SCHEMA = (
+    "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string"
+)
 
 
 def prepared_series(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> tuple[DataFrame, DataFrame]:
@@ -220,7 +223,7 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_forecast(spark, base_dir)
     preds = out["predictions"]
     if preds is None:
-        return spark.createDataFrame([], M.test_rows.__annotations__ and "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string")
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
     return preds.select(*PREDICTION_COLUMNS)
 
 

@@ -4,9 +4,9 @@ Rows arrive in load order and may be weeks or months late, and a feed can
 deliver the same row twice. The stream:
 
 1. drops rows equal in every column to a row seen before (streaming
-   deduplication; its state keeps every distinct row, so a repeat is
-   recognised however late it comes; no watermark, because no lateness
-   may be refused);
+   deduplication on a SHA-256 digest of the row; the state keeps one
+   32-byte digest per distinct row, so a repeat is recognised however late
+   it comes; no watermark, because no lateness may be refused);
 2. keeps a running aggregate per (week, store code, model): sum of
    absolute units, distinct row count and latest load time (update mode,
    so each micro-batch emits only the keys it changed);
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,9 +34,15 @@ from weekcast.sources.feeds import FEED_SCHEMAS
 KEYS = ("week", "store_id", "product_model")
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 of the whole row (its JSON form), 32 bytes: the deduplication
+    state keeps this digest per distinct row instead of the row itself."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256))
+
+
 def weekly_units_stream(rows: DataFrame) -> DataFrame:
     """Running weekly units per store and model over distinct rows."""
-    distinct = rows.dropDuplicates()
+    distinct = rows.withColumn("_row", row_digest(rows)).dropDuplicates(["_row"])
     return distinct.groupBy(
         week_floor("fecha").alias("week"),
         F.col("codigo_pdv_b2b").alias("store_id"),
