@@ -9,6 +9,7 @@ by the calendar even when one series carries a large share of the raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,22 +38,48 @@ def _flag(cond: Column) -> Column:
     return F.coalesce(cond.cast("int"), F.lit(0)).cast("int")
 
 
+_DEC = "decimal(20,0)"
+
+
+def beyond_sd(x: Column, total: Column, squares: Column, n: Column, threshold: float, one_sided: bool = False) -> Column:
+    """x lies more than threshold sample standard deviations from the mean of
+    a frame given by its count n, sum and sum of squares.
+
+    Values must be whole numbers (the cleaned targets and their changes);
+    the test is then exact: with the threshold as a fraction
+    a/b, |x - S/n| > (a/b) sd  <=>  b^2 (n x - S)^2 (n - 1) > a^2 n (n Q - S^2),
+    evaluated in decimals, so ties are never flipped by rounding. A frame of
+    fewer than two values has no deviation and gives false; a frame with no
+    spread flags any difference. one_sided tests x > mean + threshold sd.
+    """
+    frac = Fraction(threshold).limit_denominator(1000)
+    a, b = F.lit(frac.numerator).cast(_DEC), F.lit(frac.denominator).cast(_DEC)
+    nd = n.cast(_DEC)
+    dev = nd * x.cast(_DEC) - total
+    spread = nd * squares - total * total
+    cond = (b * b) * dev * dev * (nd - F.lit(1).cast(_DEC)) > (a * a) * nd * spread
+    if one_sided:
+        cond = cond & (dev > F.lit(0).cast(_DEC))
+    return (n >= 2) & cond
+
+
+def _frame_stats(col: str, frame: Window) -> tuple[Column, Column, Column]:
+    x = F.col(col).cast(_DEC)
+    return F.sum(x).over(frame), F.sum(x * x).over(frame), F.count(x).over(frame)
+
+
 def rolling_peak_flag(y: str = "y", window: int = 12, threshold: float = 2.0, keys: Sequence[str] = KEYS) -> Column:
     """1 if |y - mean| > threshold * sample sd over the last `window` rows incl. this one."""
-    frame = _w(keys).rowsBetween(-(window - 1), 0)
-    mean = F.avg(y).over(frame)
-    sd = F.stddev_samp(y).over(frame)
-    return _flag(F.abs(F.col(y) - mean) > F.lit(threshold) * sd)
+    total, squares, n = _frame_stats(y, _w(keys).rowsBetween(-(window - 1), 0))
+    return _flag(beyond_sd(F.col(y), total, squares, n, threshold))
 
 
 def seasonal_peak_flag(y: str = "y", season: int = 12, threshold: float = 1.5, keys: Sequence[str] = KEYS) -> Column:
     """1 if y deviates from rows t-2s+1 .. t-s by more than threshold sample sds."""
-    frame = _w(keys).rowsBetween(-(2 * season - 1), -season)
-    mean = F.avg(y).over(frame)
-    sd = F.stddev_samp(y).over(frame)
+    total, squares, n = _frame_stats(y, _w(keys).rowsBetween(-(2 * season - 1), -season))
     pos = F.row_number().over(_w(keys))
     return F.when(pos <= season + 1, F.lit(0)).otherwise(
-        _flag(F.abs(F.col(y) - mean) > F.lit(threshold) * sd)
+        _flag(beyond_sd(F.col(y), total, squares, n, threshold))
     ).cast("int")
 
 
@@ -68,8 +95,9 @@ def add_peak_flags(
             "_d": F.abs(F.col(y) - F.lag(y).over(_w(keys))),
         }
     )
-    limit = F.avg("_d").over(whole) + F.lit(threshold) * F.stddev_samp("_d").over(whole)
-    return out.withColumn("derivative_peak", _flag(F.col("_d") > limit)).drop("_d")
+    total, squares, n = _frame_stats("_d", whole)
+    flag = _flag(F.col("_d").isNotNull() & beyond_sd(F.col("_d"), total, squares, n, threshold, one_sided=True))
+    return out.withColumn("derivative_peak", flag).drop("_d")
 
 
 def local_maxima(
