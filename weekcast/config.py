@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Spellings of the own brand counted as "own" in price checks and audits.
 OWN_BRAND_SPELLINGS = ("NORVIK", "Norvik")
@@ -35,9 +35,10 @@ class ForecastSettings:
     """Settings of the forecasting job.
 
     horizon is both the holdout length and the number of future weeks.
-    trials is the number of seeded hyperparameter draws per candidate;
-    max_iter_cap bounds the trees drawn per fit so that a run stays
-    interactive on small clusters (the search range itself is 50-400).
+    trials is the number of seeded hyperparameter draws per candidate.
+    The search ranges are 50-400 trees and depths up to 12; max_iter_cap
+    and max_depth_cap, when set, bound the drawn size of every fit
+    (INTERACTIVE sets them for quick runs on small clusters).
     """
 
     start: dt.date = dt.date(2021, 1, 1)
@@ -46,10 +47,13 @@ class ForecastSettings:
     season_length: int = 12
     seed: int = 42
     trials: int = 1
-    max_iter_cap: int | None = 20
-    max_depth_cap: int | None = 5
+    max_iter_cap: int | None = None
+    max_depth_cap: int | None = None
     stop_mae: float = 10.0
     stop_mape: float = 0.15
     score_weeks: int = 4
     levels: tuple[str, ...] = ("F",)
-    keep_columns: tuple[str, ...] = field(default=("nombre_campana",))
+
+
+# Quick runs: at most 20 trees of depth 5 per fit, the other settings as shipped.
+INTERACTIVE = ForecastSettings(max_iter_cap=20, max_depth_cap=5)

@@ -7,11 +7,12 @@ forecast_run is the weekly job; the other jobs expose its stages.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.config import ForecastSettings
+from weekcast.config import INTERACTIVE, ForecastSettings
 from weekcast.functions.dates import run_label as run_label_expr
 from weekcast.functions.dates import week_floor
 from weekcast.operators import evaluation as E
@@ -24,7 +25,9 @@ from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, publish, write_table
 
-_FS = ForecastSettings()
+# The registered jobs run the interactive preset (bounded trees); pass
+# ForecastSettings() for the full search ranges.
+_FS = INTERACTIVE
 KEYS = ("level", "series_id")
 PREDICTION_COLUMNS = ("ds", "actual", "prediction", "error_pct", "model", "level", "series_id", "kind")
 PREDICTION_SCHEMA = (
@@ -95,7 +98,7 @@ def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings =
     return out
 
 
-def tune_trials(spark: SparkSession, base_dir: str, settings: ForecastSettings = ForecastSettings(trials=2)) -> DataFrame:
+def tune_trials(spark: SparkSession, base_dir: str, settings: ForecastSettings = replace(INTERACTIVE, trials=2)) -> DataFrame:
     """Seeded trials per preset with per-series stop rule; one row per series, model and trial."""
     prepared, _ = prepared_series(spark, base_dir, settings)
     trials, _, _, _ = M.tune(prepared, settings)
