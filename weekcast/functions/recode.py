@@ -62,7 +62,7 @@ PLACEHOLDER_RULES: tuple[tuple[str, str, str], ...] = (
     ("0", "ACCESORIO", "OTROS"),
 )
 
-# Campaign name -> ordinal used by the driver correlation.
+# Campaign name -> ordinal used by the demand-driver correlation.
 CAMPAIGN_ORDINAL: dict[str, int] = {
     "Regular": 1,
     "Back To School": 2,
