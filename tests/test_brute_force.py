@@ -1,6 +1,6 @@
-"""The family-series preparation and the naive-forecaster scoring, rebuilt
-row by row with pandas and NumPy from the raw Parquet feeds and compared
-with the Spark jobs on the regular table set."""
+"""The family-series preparation, the naive-forecaster scoring and the three
+seasonal decompositions, rebuilt row by row with pandas and NumPy from the
+raw Parquet feeds and compared with the Spark jobs on the regular table set."""
 
 import datetime as dt
 
@@ -20,7 +20,7 @@ def monday(d: pd.Series) -> pd.Series:
     return (d - pd.to_timedelta(d.dt.weekday, unit="D")).dt.date
 
 
-def natural_spline_free_solve(x: np.ndarray, y: np.ndarray, xs: np.ndarray) -> np.ndarray:
+def not_a_knot_spline_dense(x: np.ndarray, y: np.ndarray, xs: np.ndarray) -> np.ndarray:
     """Not-a-knot cubic spline by a dense solve for the piecewise coefficients."""
     n = len(x)
     m = n - 1
@@ -101,7 +101,7 @@ def prepared_by_hand(base: str) -> pd.DataFrame:
             gaps = np.flatnonzero(np.isnan(v))
             gaps = gaps[(gaps > known[0]) & (gaps < known[-1])]
             if len(gaps):
-                v[gaps] = natural_spline_free_solve(known.astype(float), v[known], gaps.astype(float))
+                v[gaps] = not_a_knot_spline_dense(known.astype(float), v[known], gaps.astype(float))
         y = np.rint(np.abs(np.nan_to_num(v, nan=0.0))).astype(np.int64)
         pos = np.flatnonzero(y > 0)
         if len(pos) == 0:
@@ -184,3 +184,79 @@ def test_naive_scoring_matches_by_hand(spark, sf001, by_hand):
     win = scores.sort_values(["series_id", "a", "o"]).groupby("series_id").first().reset_index()
     best = {r.series_id: (r.model, r.score) for r in forecasting.best_model(spark, sf001).collect()}
     assert {r.series_id: (r.model, pytest.approx(r.a)) for r in win.itertuples()} == best
+
+
+def weekly_by_key(base: str, kind: str, since: str) -> pd.DataFrame:
+    so = pd.read_parquet(f"{base}/sell_out.parquet")
+    so = so[pd.to_datetime(so["fecha"]) >= pd.Timestamp(since)].copy()
+    so["ds"] = monday(so["fecha"])
+    fam = so["categoria1"].map(FAMILY_MAP)
+    if kind == "family":
+        so["series_id"] = fam
+    elif kind == "subfamily":
+        sub = so["cluster_pdv"].copy()
+        for ph, f, val in PLACEHOLDER_RULES:
+            sub[(so["cluster_pdv"] == ph) & (so["categoria1"] == f)] = val
+        so["series_id"] = sub.map(SUBFAMILY_MAP)
+    else:
+        so["series_id"] = np.where(so["cadena"].notna() & fam.notna(), so["cadena"].astype(str) + "_" + fam.astype(str), None)
+    so = so[so["series_id"].notna()]
+    so["u"] = so["vtas_unidades"].abs()
+    return so.groupby(["series_id", "ds"])["u"].sum(min_count=1).rename("y").reset_index()
+
+
+def decompose_by_hand(base: str, kind: str, since: str = "2019-01-07") -> pd.DataFrame:
+    weekly = weekly_by_key(base, kind, since)
+    weeks = sorted(weekly["ds"].unique())
+    out = []
+    for sid, g in weekly.groupby("series_id"):
+        if kind != "chain_family":
+            g = pd.DataFrame({"ds": weeks}).merge(g[["ds", "y"]], on="ds", how="left")
+        g = g.sort_values("ds").reset_index(drop=True)
+        if g["y"].isna().sum() / len(weeks) > 0.10:
+            continue
+        v = g["y"].to_numpy(dtype=float)
+        known = np.flatnonzero(~np.isnan(v))
+        if len(known) >= 4:
+            gaps = np.flatnonzero(np.isnan(v))
+            gaps = gaps[(gaps > known[0]) & (gaps < known[-1])]
+            if len(gaps):
+                v[gaps] = not_a_knot_spline_dense(known.astype(float), v[known], gaps.astype(float))
+        y = pd.Series(v).bfill().ffill().to_numpy()
+        if len(y) < 24 or np.isnan(y).any() or (y <= 0).any():
+            continue
+        trend, seas, resid, seas_m, resid_m = numpy_decompose_full(y)
+        out.append(pd.DataFrame({
+            "series_id": sid, "ds": g["ds"], "observed_add": y, "trend_add": trend, "seasonal_add": seas,
+            "residual_add": resid, "seasonal_mul": seas_m, "residual_mul": resid_m,
+        }))
+    return pd.concat(out, ignore_index=True)
+
+
+def numpy_decompose_full(y, period=12):
+    n = len(y)
+    w = np.r_[0.5, np.ones(period - 1), 0.5] / period
+    trend = np.full(n, np.nan)
+    half = period // 2
+    for t in range(half, n - half):
+        trend[t] = np.dot(w, y[t - half:t + half + 1])
+    phase = np.array([np.nanmean((y - trend)[p::period]) for p in range(period)])
+    seas = (phase - phase.mean())[np.arange(n) % period]
+    phm = np.array([np.nanmean((y / trend)[p::period]) for p in range(period)])
+    seas_m = (phm / phm.mean())[np.arange(n) % period]
+    return trend, seas, y - trend - seas, seas_m, y / (trend * seas_m)
+
+
+@pytest.mark.parametrize("kind", ["family", "subfamily", "chain_family"])
+def test_decomposition_matches_by_hand(spark, sf001, kind):
+    from weekcast.plans import insights
+
+    job = {"family": insights.family_decomposition, "subfamily": insights.subfamily_decomposition,
+           "chain_family": insights.chain_family_decomposition}[kind]
+    got = pd.DataFrame([r.asDict() for r in job(spark, sf001).collect()]).sort_values(["series_id", "ds"])
+    exp = decompose_by_hand(sf001, kind).sort_values(["series_id", "ds"])
+    assert len(got) == len(exp) > 0
+    assert list(got["series_id"]) == list(exp["series_id"]) and list(got["ds"]) == list(exp["ds"])
+    for c in ("observed_add", "trend_add", "seasonal_add", "residual_add", "seasonal_mul", "residual_mul"):
+        np.testing.assert_allclose(got[c].to_numpy(dtype=float), exp[c].to_numpy(dtype=float),
+                                   rtol=1e-7, atol=1e-7, equal_nan=True, err_msg=c)
