@@ -260,3 +260,103 @@ def test_decomposition_matches_by_hand(spark, sf001, kind):
     for c in ("observed_add", "trend_add", "seasonal_add", "residual_add", "seasonal_mul", "residual_mul"):
         np.testing.assert_allclose(got[c].to_numpy(dtype=float), exp[c].to_numpy(dtype=float),
                                    rtol=1e-7, atol=1e-7, equal_nan=True, err_msg=c)
+
+
+def features_by_hand(by_hand: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    for sid, g in by_hand.groupby("series_id"):
+        g = g.sort_values("ds").reset_index(drop=True).copy()
+        y = g["y"].astype(float)
+        g["d"] = y - y.shift(1) - y.shift(12) + y.shift(13)
+        train_d = g.loc[g["split"] == "train", "d"].dropna()
+        mean, sd = train_d.mean(), train_d.std(ddof=0)
+        sd = 1.0 if not np.isfinite(sd) or sd == 0 else sd
+        g["z"] = (g["d"] - mean) / sd
+        z = g["z"]
+        for k in (1, 2, 3, 6, 12, 16):
+            g[f"lag{k}"] = z.shift(k)
+        r = pd.concat([z.shift(1), z.shift(2), z.shift(3)], axis=1)
+        g["roll_mean3"], g["roll_std3"] = r.mean(axis=1, skipna=False), r.std(axis=1, ddof=1, skipna=False)
+        g["seas_mean"] = pd.concat([z.shift(6), z.shift(12), z.shift(18)], axis=1).mean(axis=1, skipna=False)
+        g["seas_max"] = pd.concat([z.shift(12), z.shift(24), z.shift(36)], axis=1).max(axis=1, skipna=False)
+        g["ewm"] = z.shift(48).ewm(alpha=0.3, adjust=False).mean().where(z.shift(48).notna().cumsum() > 0)
+        ds = pd.to_datetime(g["ds"])
+        g["week_of_year"], g["month"] = ds.dt.isocalendar().week.astype(int), ds.dt.month
+        g["quarter"], g["year"] = ds.dt.quarter, ds.dt.year
+        out.append(g)
+    return pd.concat(out, ignore_index=True)
+
+
+def test_difference_standardize_and_training_matrix_match_by_hand(spark, sf001, by_hand):
+    feats = features_by_hand(by_hand)
+    got = pd.DataFrame([r.asDict() for r in forecasting.difference_standardize(spark, sf001).collect()])
+    m = got.merge(feats, on=["series_id", "ds"], suffixes=("", "_hand"))
+    assert len(m) == len(feats) == len(got)
+    for c in ("d", "z"):
+        np.testing.assert_allclose(m[c].to_numpy(dtype=float), m[f"{c}_hand"].to_numpy(dtype=float),
+                                   rtol=1e-9, atol=1e-9, equal_nan=True, err_msg=c)
+
+    names = ["lag1", "lag2", "lag3", "lag6", "lag12", "lag16", "roll_mean3", "roll_std3", "seas_mean", "seas_max",
+             "ewm", "week_of_year", "month", "quarter", "year", "fx_rate", "campaign_flag", "is_peak",
+             "seasonal_peak", "derivative_peak"]
+    hand = feats[feats["split"] == "train"].dropna(subset=names + ["z"])
+    tm = pd.DataFrame([r.asDict() for r in forecasting.training_matrix(spark, sf001).collect()])
+    m = tm.merge(hand, on=["series_id", "ds"], suffixes=("", "_hand"))
+    assert len(m) == len(hand) == len(tm) > 0
+    np.testing.assert_allclose(m["label"], m["z"], rtol=1e-9, atol=1e-9)
+    for c in names:
+        np.testing.assert_allclose(m[c].to_numpy(dtype=float), m[f"{c}_hand"].to_numpy(dtype=float),
+                                   rtol=1e-9, atol=1e-9, err_msg=c)
+
+
+def test_project_exog_matches_by_hand(spark, sf001, by_hand):
+    cols = ["fx_rate", "campaign_flag", "is_peak", "seasonal_peak", "derivative_peak"]
+    rows = []
+    for sid, g in by_hand.groupby("series_id"):
+        g = g.sort_values("ds").tail(12)
+        last = g["ds"].iloc[-1]
+        for c in cols:
+            x = g[c].astype(float).fillna(0.0).to_numpy()
+            a = np.array([x[t - 8:t][::-1] for t in range(8, len(x))])
+            b = x[8:]
+            slopes = np.linalg.pinv(a - a.mean(axis=0)) @ (b - b.mean())
+            c0 = b.mean() - a.mean(axis=0) @ slopes
+            hist = list(x)
+            for h in range(1, 9):
+                nxt = c0 + np.array(hist[-8:][::-1]) @ slopes
+                hist.append(nxt)
+                rows.append((sid, last + dt.timedelta(days=7 * h), c, nxt))
+    hand = pd.DataFrame(rows, columns=["series_id", "ds", "variable", "value"])
+    got = pd.DataFrame([r.asDict() for r in forecasting.project_exog(spark, sf001).collect()])
+    m = got.merge(hand, on=["series_id", "ds", "variable"], suffixes=("", "_hand"))
+    assert len(m) == len(hand) == len(got)
+    np.testing.assert_allclose(m["value"], m["value_hand"], rtol=1e-6, atol=1e-6)
+
+
+def local_maxima_by_hand(y: list[int], distance: int = 12) -> list[int]:
+    cands, i, n = [], 1, len(y)
+    while i < n - 1:
+        if y[i] > y[i - 1]:
+            j = i
+            while j + 1 < n and y[j + 1] == y[i]:
+                j += 1
+            if j + 1 < n and y[j + 1] < y[i]:
+                cands.append(((i + j) // 2, y[i]))
+            i = j + 1
+        else:
+            i += 1
+    kept = []
+    for p, _ in sorted(cands, key=lambda c: (-c[1], c[0])):
+        if all(abs(p - k) >= distance for k in kept):
+            kept.append(p)
+    return sorted(kept)
+
+
+def test_local_maxima_match_by_hand(spark, sf001, by_hand):
+    got = pd.DataFrame([r.asDict() for r in series.local_maxima(spark, sf001).collect()])
+    for sid, g in by_hand.groupby("series_id"):
+        g = g.sort_values("ds")
+        mine = got[got["series_id"] == sid].sort_values("ds")["is_local_max"].to_numpy()
+        expected = np.zeros(len(g), dtype=int)
+        expected[local_maxima_by_hand(list(g["y"]))] = 1
+        assert (mine == expected).all(), sid
