@@ -72,3 +72,14 @@ def test_boosted_trees_continue_the_series(spark):
     assert len(rows) == HOLDOUT
     assert all(r.prediction == r.actual for r in rows)
     assert np.allclose([r.error_pct for r in rows], 0.0)
+
+
+def test_levels_are_modelled_independently(spark):
+    settings = ForecastSettings(max_iter_cap=3, max_depth_cap=2, levels=("F", "S"))
+    both = prepared(spark).unionByName(prepared(spark, sid="B").withColumn("level", F.lit("S")))
+    matrix, state, _ = M.holdout_inputs(both, HOLDOUT)
+    cands = M.fit_candidates(matrix, settings, [0], presets=("gbt_plain",))
+    assert sorted(c.level for c in cands) == ["F", "S"]
+    raw = M.recursive_forecast(state, cands, HOLDOUT).collect()
+    assert len(raw) == 2 * HOLDOUT
+    assert {(r.level, r.series_id) for r in raw} == {("F", "A"), ("S", "B")}

@@ -100,10 +100,14 @@ def fit_gbt(matrix: DataFrame, params: dict, seed: int) -> GBTRegressionModel:
 
 @dataclass
 class Candidate:
+    """One fitted preset and trial; level is the hierarchy level whose
+    pooled series it was trained on (levels are modelled independently)."""
+
     preset: str
     trial: int
     params: dict
     model: GBTRegressionModel
+    level: str
 
     @property
     def params_json(self) -> str:
@@ -156,14 +160,21 @@ def recursive_forecast(
     each series advances only its assigned candidate.
     """
     lag1, lag12 = DIFF_LAGS
-    tags = F.array(*[F.struct(F.lit(c.preset).alias("model"), F.lit(c.trial).alias("trial")) for c in candidates])
-    cur = state.select("*", F.explode(tags).alias("_c")).select("*", "_c.model", "_c.trial").drop("_c")
+    tags = F.array(
+        *[
+            F.struct(F.lit(c.level).alias("level"), F.lit(c.preset).alias("model"), F.lit(c.trial).alias("trial"))
+            for c in candidates
+        ]
+    )
+    # Each state row pairs with the candidates of its own level only.
+    mine = F.filter(tags, lambda t: t["level"] == F.col("level"))
+    cur = state.select("*", F.explode(mine).alias("_c")).select("*", "_c.model", "_c.trial").drop("_c")
     if assignment is not None:
         cur = cur.join(assignment.select(*KEYS, "model", "trial"), [*KEYS, "model", "trial"], "left_semi")
     models = [c.model.copy().setPredictionCol(f"_p{i}") for i, c in enumerate(candidates)]
     own = None
     for i, c in enumerate(candidates):
-        cond = (F.col("model") == F.lit(c.preset)) & (F.col("trial") == F.lit(c.trial))
+        cond = (F.col("level") == F.lit(c.level)) & (F.col("model") == F.lit(c.preset)) & (F.col("trial") == F.lit(c.trial))
         own = F.when(cond, F.col(f"_p{i}")) if own is None else own.when(cond, F.col(f"_p{i}"))
     keep = [*KEYS, "model", "trial", "scale_mean", "scale_sd", "last_ds", "exog", "es"]
     for h in range(1, horizon + 1):
@@ -205,22 +216,28 @@ def holdout_inputs(prepared: DataFrame, horizon: int) -> tuple[DataFrame, DataFr
 def fit_candidates(
     matrix: DataFrame, settings: ForecastSettings, trials: Sequence[int], presets: Sequence[str] = PRESETS
 ) -> list[Candidate]:
-    jobs = [(p, t, draw_params(p, t, settings)) for t in trials for p in presets]
+    """Fit every preset for each trial and each configured level."""
+    jobs = [(lv, p, t, draw_params(p, t, settings)) for lv in settings.levels for t in trials for p in presets]
     return fit_many(matrix, jobs, settings.seed)
 
 
-def fit_many(matrix: DataFrame, jobs: Sequence[tuple[str, int, dict]], seed: int) -> list[Candidate]:
-    """Fit one model per (preset, trial, params), submitting the fits concurrently.
+def fit_many(matrix: DataFrame, jobs: Sequence[tuple[str, str, int, dict]], seed: int) -> list[Candidate]:
+    """Fit one model per (level, preset, trial, params) on that level's rows,
+    submitting the fits concurrently.
 
     Each fit is a sequence of small distributed jobs; running the fits from
     parallel threads lets the scheduler interleave them, as MLlib's model
     selection does with its parallelism setting.
     """
-    data = assembler().transform(matrix).select("features", "label").persist()
+    data = assembler().transform(matrix).select("level", "features", "label").persist()
     try:
+        def fit(job):
+            level, _, _, params = job
+            return fit_gbt(data.where(F.col("level") == F.lit(level)), params, seed)
+
         with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 4))) as pool:
-            models = list(pool.map(lambda j: fit_gbt(data, j[2], seed), jobs))
-        return [Candidate(p, t, params, m) for (p, t, params), m in zip(jobs, models)]
+            models = list(pool.map(fit, jobs))
+        return [Candidate(p, t, params, m, lv) for (lv, p, t, params), m in zip(jobs, models)]
     finally:
         data.unpersist()
 
@@ -273,15 +290,15 @@ def tune(
                 break
     trials = select_trials(score_trials(raws, actual), settings)
     params = candidate_table(prepared.sparkSession, candidates)
-    trials = trials.join(F.broadcast(params), ["model", "trial"], "left")
+    trials = trials.join(F.broadcast(params), ["level", "model", "trial"], "left")
     best = raws.join(trials.where("best").select(*KEYS, "model", "trial"), [*KEYS, "model", "trial"], "left_semi")
     return trials, best, candidates, actual
 
 
 def candidate_table(spark, candidates: Sequence[Candidate]) -> DataFrame:
-    """(model, trial, params) of fitted candidates; one row per fit, a handful in all."""
-    rows = [(c.preset, c.trial, c.params_json) for c in candidates]
-    schema = "model string, trial int, params string"
+    """(level, model, trial, params) of fitted candidates; one row per fit, a handful in all."""
+    rows = [(c.level, c.preset, c.trial, c.params_json) for c in candidates]
+    schema = "level string, model string, trial int, params string"
     return spark.createDataFrame(rows, schema)
 
 
@@ -320,13 +337,15 @@ def future_forecast(
     """
     spark = prepared.sparkSession
     chosen = win.join(trials.where("best").select(*KEYS, "model", "trial"), [*KEYS, "model"])
-    configs = {(r["model"], r["trial"]) for r in chosen.select("model", "trial").distinct().collect()}
+    configs = {
+        (r["level"], r["model"], r["trial"]) for r in chosen.select("level", "model", "trial").distinct().collect()
+    }
     featured = featured_series(prepared, F.lit(True))
     matrix = cut_lineage(training_matrix(featured, F.lit(True)))
     exog = project_exog(featured, steps=settings.horizon)
     state = cut_lineage(forecast_state(featured, exog))
-    by_key = {(c.preset, c.trial): c for c in candidates}
-    refits = fit_many(matrix, [(p, t, by_key[(p, t)].params) for p, t in sorted(configs)], settings.seed)
+    by_key = {(c.level, c.preset, c.trial): c for c in candidates}
+    refits = fit_many(matrix, [(lv, p, t, by_key[(lv, p, t)].params) for lv, p, t in sorted(configs)], settings.seed)
     if not refits:
         empty = spark.createDataFrame([], "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string")
         return empty, [], featured.select(*KEYS, "scale_mean", "scale_sd").distinct()

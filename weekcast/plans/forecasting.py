@@ -78,7 +78,8 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> DataFrame:
-    """Fit the three presets (first trial) on the pooled training matrix; report each fit."""
+    """Fit the three presets (first trial) on the pooled training matrix of
+    each configured level; report each fit on its training rows."""
     prepared, _ = prepared_series(spark, base_dir, settings)
     matrix = cut_lineage(FT.training_matrix(M.featured_series(prepared)))
     cands = M.fit_candidates(matrix, settings, [0])
@@ -86,11 +87,11 @@ def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings =
     out = None
     for c in cands:
         err = F.col("prediction") - F.col("label")
-        part = c.model.transform(data).agg(
+        part = c.model.transform(data.where(F.col("level") == F.lit(c.level))).agg(
             F.count(F.lit(1)).alias("train_rows"), F.avg(F.abs(err)).alias("train_mae"),
             F.sqrt(F.avg(err * err)).alias("train_rmse"),
         ).select(
-            F.lit(",".join(settings.levels)).alias("level"), F.lit(c.preset).alias("model"),
+            F.lit(c.level).alias("level"), F.lit(c.preset).alias("model"),
             F.lit(c.trial).alias("trial"), F.lit(c.params_json).alias("params"),
             F.lit(c.model.getNumTrees).alias("trees"), "train_rows", "train_mae", "train_rmse",
         )
@@ -183,12 +184,12 @@ def register_models(
     root = root or output_root(spark)
     paths = []
     for c in refits:
-        path = f"{root}/models/run_label={label}/{c.preset}_t{c.trial}"
+        path = f"{root}/models/run_label={label}/level={c.level}/{c.preset}_t{c.trial}"
         c.model.write().overwrite().save(path)
-        paths.append((c.preset, c.trial, c.params_json, path))
-    models = spark.createDataFrame(paths, "model string, trial int, params string, model_path string")
+        paths.append((c.level, c.preset, c.trial, c.params_json, path))
+    models = spark.createDataFrame(paths, "level string, model string, trial int, params string, model_path string")
     chosen = winners_df.join(trials.where("best").select(*KEYS, "model", "trial"), [*KEYS, "model"])
-    return chosen.join(F.broadcast(models), ["model", "trial"]).join(scaler, list(KEYS)).select(
+    return chosen.join(F.broadcast(models), ["level", "model", "trial"]).join(scaler, list(KEYS)).select(
         *KEYS, "model", "trial", "params", "scale_mean", "scale_sd", "model_path"
     )
 
