@@ -8,7 +8,6 @@ campaign flag, carried-forward FX and holdout split.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekcast.config import ForecastSettings
 from weekcast.operators import conform as C
@@ -106,13 +105,15 @@ def prepare_from_grid(
 
 
 def prepare_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forecast-ready family series; rejected series are written with their reason."""
+    """Forecast-ready family series.
+
+    The eligibility of every series (accepted or not, with the reason of a
+    rejection) is written as the table series_eligibility under the output
+    root, so the rejected series and why are kept next to the prepared ones.
+    """
     grid = complete_grid(spark, base_dir)
     prepared, elig = prepare_from_grid(grid)
-    write_table(
-        elig.where(~F.col("accepted")).select("level", "series_id", "null_share", "zero_share", "reason"),
-        f"{output_root(spark)}/rejected_series",
-    )
+    write_table(elig, f"{output_root(spark)}/series_eligibility")
     return prepared
 
 
