@@ -1,6 +1,7 @@
 """The family-series preparation, the naive-forecaster scoring and the three
 seasonal decompositions, rebuilt row by row with pandas and NumPy from the
-raw Parquet feeds and compared with the Spark jobs on the regular table set."""
+raw Parquet feeds and compared with the Spark jobs on the regular table set
+and on the odd set (nulls, repeated rows, repeated keys)."""
 
 import datetime as dt
 
@@ -130,13 +131,23 @@ def prepared_by_hand(base: str) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True).rename(columns={"week": "ds"})
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_root):
+    import os
+
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} table set")
+    return path
+
+
 @pytest.fixture(scope="module")
-def by_hand(sf001):
-    return prepared_by_hand(sf001)
+def by_hand(base):
+    return prepared_by_hand(base)
 
 
-def test_prepare_series_matches_by_hand(spark, sf001, by_hand):
-    got = pd.DataFrame([r.asDict() for r in series.prepare_series(spark, sf001).collect()])
+def test_prepare_series_matches_by_hand(spark, base, by_hand):
+    got = pd.DataFrame([r.asDict() for r in series.prepare_series(spark, base).collect()])
     cols = ["series_id", "ds", "y", "campaign_flag", "is_peak", "seasonal_peak", "derivative_peak", "split"]
     left = got[cols].sort_values(["series_id", "ds"]).reset_index(drop=True)
     right = by_hand[cols].sort_values(["series_id", "ds"]).reset_index(drop=True)
@@ -147,7 +158,7 @@ def test_prepare_series_matches_by_hand(spark, sf001, by_hand):
     np.testing.assert_allclose(fx_left, fx_right, rtol=1e-9, equal_nan=True)
 
 
-def test_naive_scoring_matches_by_hand(spark, sf001, by_hand):
+def test_naive_scoring_matches_by_hand(spark, base, by_hand):
     raws = []
     for sid, g in by_hand.groupby("series_id"):
         g = g.sort_values("ds").reset_index(drop=True)
@@ -162,7 +173,7 @@ def test_naive_scoring_matches_by_hand(spark, sf001, by_hand):
         raw["actual"] == 0, raw["prediction"] * 100.0,
         np.rint(100.0 * (raw["prediction"] - raw["actual"]) / raw["actual"].replace(0, 1) * 100) / 100,
     )
-    errs = pd.DataFrame([r.asDict() for r in forecasting.prediction_errors(spark, sf001).collect()])
+    errs = pd.DataFrame([r.asDict() for r in forecasting.prediction_errors(spark, base).collect()])
     merged = errs.merge(raw, on=["series_id", "model", "ds"], suffixes=("", "_hand"))
     assert len(merged) == len(raw) == len(errs)
     assert (merged["prediction"] == merged["prediction_hand"]).all()
@@ -171,7 +182,7 @@ def test_naive_scoring_matches_by_hand(spark, sf001, by_hand):
     err = (raw["raw"] - raw["actual"]).abs()
     raw["ae"], raw["ape"] = err, err / np.maximum(raw["actual"].abs(), EPS)
     hand = raw.groupby(["series_id", "model"]).agg(mae=("ae", "mean"), mape=("ape", "mean")).reset_index()
-    metrics = pd.DataFrame([r.asDict() for r in forecasting.forecast_metrics(spark, sf001).collect()])
+    metrics = pd.DataFrame([r.asDict() for r in forecasting.forecast_metrics(spark, base).collect()])
     m = metrics.merge(hand, on=["series_id", "model"], suffixes=("", "_hand"))
     assert len(m) == len(hand)
     np.testing.assert_allclose(m["mae"], m["mae_hand"], rtol=1e-9)
@@ -182,7 +193,7 @@ def test_naive_scoring_matches_by_hand(spark, sf001, by_hand):
     order = {"last": 0, "mean3": 1, "seasonal12": 2}
     scores["o"] = scores["model"].map(order)
     win = scores.sort_values(["series_id", "a", "o"]).groupby("series_id").first().reset_index()
-    best = {r.series_id: (r.model, r.score) for r in forecasting.best_model(spark, sf001).collect()}
+    best = {r.series_id: (r.model, r.score) for r in forecasting.best_model(spark, base).collect()}
     assert {r.series_id: (r.model, pytest.approx(r.a)) for r in win.itertuples()} == best
 
 
@@ -248,13 +259,13 @@ def numpy_decompose_full(y, period=12):
 
 
 @pytest.mark.parametrize("kind", ["family", "subfamily", "chain_family"])
-def test_decomposition_matches_by_hand(spark, sf001, kind):
+def test_decomposition_matches_by_hand(spark, base, kind):
     from weekcast.plans import insights
 
     job = {"family": insights.family_decomposition, "subfamily": insights.subfamily_decomposition,
            "chain_family": insights.chain_family_decomposition}[kind]
-    got = pd.DataFrame([r.asDict() for r in job(spark, sf001).collect()]).sort_values(["series_id", "ds"])
-    exp = decompose_by_hand(sf001, kind).sort_values(["series_id", "ds"])
+    got = pd.DataFrame([r.asDict() for r in job(spark, base).collect()]).sort_values(["series_id", "ds"])
+    exp = decompose_by_hand(base, kind).sort_values(["series_id", "ds"])
     assert len(got) == len(exp) > 0
     assert list(got["series_id"]) == list(exp["series_id"]) and list(got["ds"]) == list(exp["ds"])
     for c in ("observed_add", "trend_add", "seasonal_add", "residual_add", "seasonal_mul", "residual_mul"):
@@ -287,9 +298,9 @@ def features_by_hand(by_hand: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def test_difference_standardize_and_training_matrix_match_by_hand(spark, sf001, by_hand):
+def test_difference_standardize_and_training_matrix_match_by_hand(spark, base, by_hand):
     feats = features_by_hand(by_hand)
-    got = pd.DataFrame([r.asDict() for r in forecasting.difference_standardize(spark, sf001).collect()])
+    got = pd.DataFrame([r.asDict() for r in forecasting.difference_standardize(spark, base).collect()])
     m = got.merge(feats, on=["series_id", "ds"], suffixes=("", "_hand"))
     assert len(m) == len(feats) == len(got)
     for c in ("d", "z"):
@@ -300,7 +311,7 @@ def test_difference_standardize_and_training_matrix_match_by_hand(spark, sf001,
              "ewm", "week_of_year", "month", "quarter", "year", "fx_rate", "campaign_flag", "is_peak",
              "seasonal_peak", "derivative_peak"]
     hand = feats[feats["split"] == "train"].dropna(subset=names + ["z"])
-    tm = pd.DataFrame([r.asDict() for r in forecasting.training_matrix(spark, sf001).collect()])
+    tm = pd.DataFrame([r.asDict() for r in forecasting.training_matrix(spark, base).collect()])
     m = tm.merge(hand, on=["series_id", "ds"], suffixes=("", "_hand"))
     assert len(m) == len(hand) == len(tm) > 0
     np.testing.assert_allclose(m["label"], m["z"], rtol=1e-9, atol=1e-9)
@@ -309,7 +320,7 @@ def test_difference_standardize_and_training_matrix_match_by_hand(spark, sf001,
                                    rtol=1e-9, atol=1e-9, err_msg=c)
 
 
-def test_project_exog_matches_by_hand(spark, sf001, by_hand):
+def test_project_exog_matches_by_hand(spark, base, by_hand):
     cols = ["fx_rate", "campaign_flag", "is_peak", "seasonal_peak", "derivative_peak"]
     rows = []
     for sid, g in by_hand.groupby("series_id"):
@@ -327,7 +338,7 @@ def test_project_exog_matches_by_hand(spark, sf001, by_hand):
                 hist.append(nxt)
                 rows.append((sid, last + dt.timedelta(days=7 * h), c, nxt))
     hand = pd.DataFrame(rows, columns=["series_id", "ds", "variable", "value"])
-    got = pd.DataFrame([r.asDict() for r in forecasting.project_exog(spark, sf001).collect()])
+    got = pd.DataFrame([r.asDict() for r in forecasting.project_exog(spark, base).collect()])
     m = got.merge(hand, on=["series_id", "ds", "variable"], suffixes=("", "_hand"))
     assert len(m) == len(hand) == len(got)
     np.testing.assert_allclose(m["value"], m["value_hand"], rtol=1e-6, atol=1e-6)
@@ -352,8 +363,8 @@ def local_maxima_by_hand(y: list[int], distance: int = 12) -> list[int]:
     return sorted(kept)
 
 
-def test_local_maxima_match_by_hand(spark, sf001, by_hand):
-    got = pd.DataFrame([r.asDict() for r in series.local_maxima(spark, sf001).collect()])
+def test_local_maxima_match_by_hand(spark, base, by_hand):
+    got = pd.DataFrame([r.asDict() for r in series.local_maxima(spark, base).collect()])
     for sid, g in by_hand.groupby("series_id"):
         g = g.sort_values("ds")
         mine = got[got["series_id"] == sid].sort_values("ds")["is_local_max"].to_numpy()
