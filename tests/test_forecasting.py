@@ -83,3 +83,31 @@ def test_levels_are_modelled_independently(spark):
     raw = M.recursive_forecast(state, cands, HOLDOUT).collect()
     assert len(raw) == 2 * HOLDOUT
     assert {(r.level, r.series_id) for r in raw} == {("F", "A"), ("S", "B")}
+
+
+def test_holdout_safe_preparation_ignores_holdout_values(spark):
+    from weekcast.plans.series import prepare_from_grid
+
+    def grid(tail):
+        rows = []
+        for t in range(60):
+            units = float(seasonal(t)) if t < 52 else float(tail[t - 52])
+            if t in (20, 50):
+                units = None  # gaps: one deep in training, one next to the holdout
+            rows.append(("F", "A", START + dt.timedelta(days=7 * t), units, 3.5, None))
+        return spark.createDataFrame(
+            rows, "level string, series_id string, ds date, units double, fx_rate double, campaign string"
+        )
+
+    safe = ForecastSettings(holdout_safe=True)
+    cols = ["ds", "y", "is_peak", "seasonal_peak", "derivative_peak", "split"]
+    calm, _ = prepare_from_grid(grid([200.0] * 8), safe)
+    wild, _ = prepare_from_grid(grid([5000.0, 1.0] * 4), safe)
+
+    def train(df):
+        return sorted(tuple(r) for r in df.where("split = 'train'").select(*cols).collect())
+
+    assert train(calm) == train(wild)
+    assert calm.where("split = 'test'").count() == 8
+    leaky, _ = prepare_from_grid(grid([5000.0, 1.0] * 4))
+    assert train(leaky) != train(wild)

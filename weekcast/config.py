@@ -39,6 +39,8 @@ class ForecastSettings:
     The search ranges are 50-400 trees and depths up to 12; max_iter_cap
     and max_depth_cap, when set, bound the drawn size of every fit
     (INTERACTIVE sets them for quick runs on small clusters).
+    holdout_safe keeps the holdout weeks out of the training rows' gap
+    filling and peak statistics; by default both use the whole series.
     """
 
     start: dt.date = dt.date(2021, 1, 1)
@@ -53,6 +55,7 @@ class ForecastSettings:
     stop_mape: float = 0.15
     score_weeks: int = 4
     levels: tuple[str, ...] = ("F",)
+    holdout_safe: bool = False
 
 
 # Quick runs: at most 20 trees of depth 5 per fit, the other settings as shipped.

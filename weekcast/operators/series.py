@@ -63,8 +63,8 @@ def beyond_sd(x: Column, total: Column, squares: Column, n: Column, threshold: f
     return (n >= 2) & cond
 
 
-def _frame_stats(col: str, frame: Window) -> tuple[Column, Column, Column]:
-    x = F.col(col).cast(_DEC)
+def _frame_stats(col: str | Column, frame: Window) -> tuple[Column, Column, Column]:
+    x = (F.col(col) if isinstance(col, str) else col).cast(_DEC)
     return F.sum(x).over(frame), F.sum(x * x).over(frame), F.count(x).over(frame)
 
 
@@ -84,9 +84,19 @@ def seasonal_peak_flag(y: str = "y", season: int = 12, threshold: float = 1.5, k
 
 
 def add_peak_flags(
-    df: DataFrame, y: str = "y", season: int = 12, threshold: float = 1.5, keys: Sequence[str] = KEYS
+    df: DataFrame,
+    y: str = "y",
+    season: int = 12,
+    threshold: float = 1.5,
+    keys: Sequence[str] = KEYS,
+    stats_rows: Column | None = None,
 ) -> DataFrame:
-    """is_peak (12 rows, 2 sd), seasonal_peak and derivative_peak (threshold sd)."""
+    """is_peak (12 rows, 2 sd), seasonal_peak and derivative_peak (threshold sd).
+
+    The derivative test compares each change with the mean and spread of
+    the series' changes; stats_rows, when given, limits those statistics to
+    the rows it selects (the training rows, so holdout weeks do not leak).
+    """
     whole = Window.partitionBy(*keys)
     out = df.withColumns(
         {
@@ -95,7 +105,8 @@ def add_peak_flags(
             "_d": F.abs(F.col(y) - F.lag(y).over(_w(keys))),
         }
     )
-    total, squares, n = _frame_stats("_d", whole)
+    d = F.col("_d") if stats_rows is None else F.when(stats_rows, F.col("_d"))
+    total, squares, n = _frame_stats(d, whole)
     flag = _flag(F.col("_d").isNotNull() & beyond_sd(F.col("_d"), total, squares, n, threshold, one_sided=True))
     return out.withColumn("derivative_peak", flag).drop("_d")
 
@@ -153,11 +164,17 @@ def holdout_split(horizon: int, keys: Sequence[str] = KEYS) -> Column:
     return F.when(rn <= horizon, F.lit("test")).otherwise(F.lit("train"))
 
 
-def finish_series(df: DataFrame, horizon: int = 8, season: int = 12, threshold: float = 1.5) -> DataFrame:
-    """Peak flags, campaign flag, carried-forward FX and the holdout split."""
-    flagged = add_peak_flags(df, "y", season, threshold)
+def finish_series(
+    df: DataFrame, horizon: int = 8, season: int = 12, threshold: float = 1.5, holdout_safe: bool = False
+) -> DataFrame:
+    """Peak flags, campaign flag, carried-forward FX and the holdout split.
+
+    With holdout_safe the derivative-peak statistics use training rows only.
+    """
+    split = df.withColumn("split", holdout_split(horizon))
+    stats_rows = (F.col("split") == "train") if holdout_safe else None
+    flagged = add_peak_flags(split, "y", season, threshold, stats_rows=stats_rows)
     return flagged.select(
         "level", "series_id", "ds", "y", forward_fill("fx_rate").alias("fx_rate"),
-        campaign_flag("campaign").alias("campaign_flag"), "is_peak", "seasonal_peak", "derivative_peak",
-        holdout_split(horizon).alias("split"),
+        campaign_flag("campaign").alias("campaign_flag"), "is_peak", "seasonal_peak", "derivative_peak", "split",
     )

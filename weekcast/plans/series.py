@@ -8,6 +8,7 @@ campaign flag, carried-forward FX and holdout split.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekcast.config import ForecastSettings
 from weekcast.operators import conform as C
@@ -95,12 +96,28 @@ def local_maxima(spark: SparkSession, base_dir: str) -> DataFrame:
 def prepare_from_grid(
     grid: DataFrame, settings: ForecastSettings = _FS
 ) -> tuple[DataFrame, DataFrame]:
-    """(prepared series, eligibility table) from completed grid rows."""
+    """(prepared series, eligibility table) from completed grid rows.
+
+    With settings.holdout_safe, nothing of the last `horizon` weeks reaches
+    the training rows: their gaps are filled from a spline through training
+    points only and the derivative-peak statistics skip the holdout; the
+    holdout rows keep the target filled from the whole series, which is
+    what the forecasts are scored against.
+    """
     elig = R.series_eligibility(grid)
     accepted = grid.join(elig.where("accepted").select("level", "series_id"), ["level", "series_id"], "left_semi")
     filled = _spline_fill(accepted)
+    if settings.holdout_safe:
+        holdout = S.holdout_split(settings.horizon) == "test"
+        marked = accepted.withColumn("_test", holdout)
+        train_only = _spline_fill(
+            marked.withColumn("units", F.when(~F.col("_test"), F.col("units"))), out="_train_filled"
+        ).select("level", "series_id", "ds", "_test", "_train_filled")
+        filled = filled.join(train_only, ["level", "series_id", "ds"]).withColumn(
+            "units_filled", F.when(F.col("_test"), F.col("units_filled")).otherwise(F.col("_train_filled"))
+        ).drop("_test", "_train_filled")
     trimmed = S.trim_leading_zeros(S.clean_target(filled))
-    prepared = S.finish_series(trimmed, settings.horizon, settings.season_length)
+    prepared = S.finish_series(trimmed, settings.horizon, settings.season_length, holdout_safe=settings.holdout_safe)
     return prepared, elig
 
 
