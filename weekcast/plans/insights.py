@@ -55,16 +55,18 @@ def decomposition(sell_out: DataFrame, kind: str, since: dt.date = _B.date_from,
     """Gate, fill and decompose the weekly series of one key kind.
 
     Family and subfamily series are completed to every week seen in any
-    series (the week list is a scalar of calendar-bounded size, expanded
-    per series without a join); chain-family series keep only the weeks
-    they have and are gated against the table's distinct week count.
+    series: the distinct weeks (one row per calendar week, so their size is
+    bounded by the calendar) are broadcast to the distinct series.
+    Chain-family series keep only the weeks they have and are gated against
+    the table's distinct week count.
     """
     weekly = cut_lineage(weekly_units(sell_out, kind, since).select("series_id", "ds", "y"))
     if kind == "chain_family":
         n_weeks = weekly.select(F.count_distinct("ds")).scalar()
         return gate_fill_decompose(weekly, ["series_id"], 0.10, n_weeks, period)
-    weeks = weekly.select(F.array_sort(F.collect_set("ds"))).scalar()
-    grid = weekly.select("series_id").distinct().select("series_id", F.explode(weeks).alias("ds"))
+    keyed = weekly.withColumn("_kind", F.lit(kind))
+    weeks = keyed.select("_kind", "ds").distinct()
+    grid = keyed.select("_kind", "series_id").distinct().join(F.broadcast(weeks), "_kind").drop("_kind")
     completed = grid.join(weekly, ["series_id", "ds"], "left")
     return gate_fill_decompose(completed, ["series_id"], 0.10, None, period)
 
