@@ -59,17 +59,27 @@ def stack_measures(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     return stacked.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
-def attach_week_context(panel: DataFrame, week_table: DataFrame, week: str = "week") -> DataFrame:
+def attach_week_context(
+    panel: DataFrame, week_table: DataFrame, week: str = "week", panel_weeks: DataFrame | None = None
+) -> DataFrame:
     """Full outer attach of a one-row-per-week table.
 
     The week table is broadcast to the panel; its weeks that no panel row
-    has are appended with null panel columns.
+    has are appended with null panel columns. panel_weeks, when given, is
+    the panel's week set computed from its inputs, so the wide panel is not
+    evaluated a second time just to list its weeks.
     """
     matched = panel.join(F.broadcast(week_table), on=week, how="left")
-    missing = week_table.join(panel.select(week).distinct(), on=week, how="left_anti")
+    weeks = panel_weeks if panel_weeks is not None else panel.select(week)
+    missing = week_table.join(weeks.distinct(), on=week, how="left_anti")
     return matched.unionByName(missing, allowMissingColumns=True)
 
 
+def weeks_of(*parts: DataFrame, week: str = "week") -> DataFrame:
+    """The distinct weeks of several tables."""
+    return reduce(lambda a, b: a.unionByName(b), [p.select(week) for p in parts]).distinct()
+
+
 def weekly_own_sales(conformed_sales: DataFrame) -> DataFrame:
     """Own sales per Monday week (on or before the day) and product key:
     total units and the mean of the daily mean prices."""
@@ -140,7 +150,7 @@ def retail_panel(
     panel = null_safe_full_join(product, store, ["week", *STORE_KEYS])
     panel = null_safe_full_join(panel, rivals, ["week", *STORE_KEYS, "family", "subfamily"])
     week_table = null_safe_full_join(fx, campaigns, ["week"])
-    return attach_week_context(panel, week_table)
+    return attach_week_context(panel, week_table, panel_weeks=weeks_of(product, store, rivals))
 
 
 def measure_roles(columns: Sequence[str]) -> dict[str, str]:

@@ -89,7 +89,10 @@ def modelling_table(
     panel = P.null_safe_full_join(
         sales, rivals, ["week", "chain", "store_name", "store_id", "family", "subfamily"]
     )
-    panel = P.attach_week_context(panel, P.null_safe_full_join(fx, campaigns, ["week"]))
+    week_table = P.null_safe_full_join(fx, campaigns, ["week"])
+    panel = P.attach_week_context(panel, week_table, panel_weeks=P.weeks_of(sales, rivals))
+    # The imputation reads the panel twice (group statistics, then the rows).
+    panel = cut_lineage(panel)
     panel = K.non_finite_to_null(panel).withColumn("year", F.year("week"))
     measures = K.numeric_columns(panel, exclude=("year",))
     # The imputed panel feeds two code tables and the frequency count.
