@@ -138,4 +138,5 @@ def non_finite_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the numeric columns of df, except those excluded."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC) and f.name not in exclude]

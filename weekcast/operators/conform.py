@@ -94,20 +94,24 @@ def weekly_store_sum(
 
 
 def with_display_count(shelf: DataFrame) -> DataFrame:
+    """Replace the four exhibition subtotals by their sum, display_count."""
     return shelf.select(
         "*", (F.col("gaming") + F.col("tablets") + F.col("notebooks") + F.col("desktops")).alias("display_count")
     ).drop("gaming", "tablets", "notebooks", "desktops")
 
 
 def weekly_furniture(own_furniture: DataFrame, master: DataFrame) -> DataFrame:
+    """Own furniture counts per known store and week ending on Monday."""
     return weekly_store_sum(own_furniture, master, "furniture_count")
 
 
 def weekly_branding(own_branding: DataFrame, master: DataFrame) -> DataFrame:
+    """Own branding counts per known store and week ending on Monday."""
     return weekly_store_sum(own_branding, master, "branding_count")
 
 
 def weekly_shelf(own_shelf: DataFrame, master: DataFrame) -> DataFrame:
+    """Own exhibition totals per known store and week ending on Monday."""
     return weekly_store_sum(with_display_count(own_shelf), master, "display_count")
 
 
@@ -118,18 +122,21 @@ def _tracked(df: DataFrame, rivals: Sequence[str]) -> DataFrame:
 def weekly_rival_furniture(
     rival_furniture: DataFrame, master: DataFrame, rivals: Sequence[str] = TRACKED_RIVALS
 ) -> DataFrame:
+    """Tracked rivals' furniture counts per known store and week ending on Monday."""
     return weekly_store_sum(_tracked(rival_furniture, rivals), master, "furniture_count", ["brand"])
 
 
 def weekly_rival_branding(
     rival_branding: DataFrame, master: DataFrame, rivals: Sequence[str] = TRACKED_RIVALS
 ) -> DataFrame:
+    """Tracked rivals' branding counts per known store and week ending on Monday."""
     return weekly_store_sum(_tracked(rival_branding, rivals), master, "branding_count", ["brand"])
 
 
 def weekly_rival_shelf(
     rival_shelf: DataFrame, master: DataFrame, rivals: Sequence[str] = TRACKED_RIVALS
 ) -> DataFrame:
+    """Tracked rivals' exhibition totals per known store and week ending on Monday."""
     return weekly_store_sum(with_display_count(_tracked(rival_shelf, rivals)), master, "display_count", ["brand"])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def average_rank(col: str, part: Sequence[str]) -> F.Column:
+    """Rank within the partition, ties given their average rank."""
     w = Window.partitionBy(*part).orderBy(col)
     ties = F.count(F.lit(1)).over(Window.partitionBy(*part, col))
     return F.rank().over(w) + (ties - 1) / 2.0

@@ -39,10 +39,12 @@ def null_safe_total(cols: Sequence[str]) -> Column:
 
 
 def own_brand(c: str) -> Column:
+    """The own brand: exactly one of its accepted spellings."""
     return F.col(c).isin(*OWN_BRAND_SPELLINGS)
 
 
 def rival_brand(c: str) -> Column:
+    """Any non-null brand other than the own brand's spellings (and its trailing-space variant)."""
     return F.col(c).isNotNull() & ~F.col(c).isin(*NOT_RIVAL_SPELLINGS)
 
 

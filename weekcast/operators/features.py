@@ -69,6 +69,7 @@ def ewm_history(z: str = "z") -> Column:
 
 
 def calendar_columns(ds: Column) -> dict[str, Column]:
+    """ISO week, month, quarter and calendar year of a date."""
     return {
         "week_of_year": F.weekofyear(ds).cast("int"),
         "month": F.month(ds).cast("int"),

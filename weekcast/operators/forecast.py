@@ -320,6 +320,7 @@ def raw_metrics(best_raw: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def winners(test: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Winning preset per series by mean absolute percentage error over the first holdout weeks."""
     errors = test.select(*KEYS, "model", "ds", "error_pct")
     return E.best_model(errors, PRESETS, settings.score_weeks)
 

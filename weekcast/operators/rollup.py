@@ -168,6 +168,7 @@ def series_eligibility(
 
 
 def series_window(*order: str) -> Window:
+    """Window over one series, ordered by week unless other columns are given."""
     return Window.partitionBy(*SERIES_KEYS).orderBy(*(order or ("ds",)))
 
 

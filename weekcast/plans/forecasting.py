@@ -46,34 +46,41 @@ def prepared_series(spark: SparkSession, base_dir: str, settings: ForecastSettin
 
 
 def difference_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lag-1 and lag-12 differenced target per prepared series, standardised with its training rows."""
     prepared, _ = prepared_series(spark, base_dir)
     return FT.difference_standardize(prepared).select(*KEYS, "ds", "d", "z")
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows of the boosted-tree forecaster: target lags, rolling, seasonal and EWM statistics, calendar and exogenous columns."""
     prepared, _ = prepared_series(spark, base_dir)
     return FT.training_matrix(M.featured_series(prepared))
 
 
 def project_exog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exogenous columns of each prepared series projected 8 weeks ahead by a recursive order-8 autoregression."""
     prepared, _ = prepared_series(spark, base_dir)
     return long_exog(_project(prepared, steps=_FS.horizon))
 
 
 def naive_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw holdout predictions of the three naive forecasters (last value, mean of three, same week a season ago)."""
     prepared, _ = prepared_series(spark, base_dir)
     return E.naive_predictions(prepared)
 
 
 def prediction_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer predictions and signed percentage errors of the naive forecasters on the holdout weeks."""
     return E.prediction_errors(naive_raw(spark, base_dir))
 
 
 def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MAE and MAPE per series and naive forecaster on raw holdout predictions."""
     return E.forecast_metrics(naive_raw(spark, base_dir))
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Winning naive forecaster per series by mean absolute percentage error over the first four holdout weeks."""
     return E.best_model(prediction_errors(spark, base_dir))
 
 
@@ -132,6 +139,7 @@ def per_series_fit(spark: SparkSession, base_dir: str, settings: ForecastSetting
 
 
 def future_forecast(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> DataFrame:
+    """Each series' winning boosted-tree candidate refitted on all history and run 8 weeks ahead."""
     prepared, _, trials, _, cands, _, test = _backtest(spark, base_dir, settings)
     win = M.winners(test, settings)
     rows, _, _ = M.future_forecast(prepared, win, trials, cands, settings)
@@ -232,6 +240,7 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry rows of a forecast run: fitted winning model, parameters and scaler per series."""
     out = run_forecast(spark, base_dir)
     reg = out["model_registry"]
     return reg.drop("run_label") if reg is not None else reg

@@ -95,31 +95,38 @@ def _job(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def family_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Additive and multiplicative seasonal decomposition of weekly own units per family; written and returned."""
     return _job(spark, decomposition(Feeds(spark, base_dir).sell_out, "family"), "family_decomposition")
 
 
 def subfamily_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seasonal decomposition per canonical subfamily; written and returned."""
     return _job(spark, decomposition(Feeds(spark, base_dir).sell_out, "subfamily"), "subfamily_decomposition")
 
 
 def chain_family_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seasonal decomposition per chain and family over the weeks each series has; written and returned."""
     return _job(spark, decomposition(Feeds(spark, base_dir).sell_out, "chain_family"), "chain_family_decomposition")
 
 
 def family_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spearman correlation of units, price, FX and campaign with weekly units per family; written and returned."""
     return _job(spark, driver_correlation(Feeds(spark, base_dir), "family", _B.date_from), "family_correlation")
 
 
 def subfamily_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand-driver Spearman correlations per subfamily; written and returned."""
     return _job(spark, driver_correlation(Feeds(spark, base_dir), "subfamily", _B.date_from), "subfamily_correlation")
 
 
 def chain_family_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand-driver Spearman correlations per chain and family from 2019-07-08; written and returned."""
     df = driver_correlation(Feeds(spark, base_dir), "chain_family", dt.date(2019, 7, 8))
     return _job(spark, df, "chain_family_correlation")
 
 
 def keys_of(kind: str) -> Sequence[str]:
+    """Names of the key columns of a series kind."""
     return list(_key_columns(kind))
 
 

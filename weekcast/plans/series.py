@@ -24,17 +24,20 @@ _FS = ForecastSettings()
 
 
 def scoped_sales(feeds: Feeds, settings: ForecastSettings = _FS) -> DataFrame:
+    """Conformed own sales in forecasting scope, with Monday weeks and absolute units."""
     sales = C.conform_sales(X.own_sales_extract(feeds.sell_out))
     return R.scope_filter(sales, settings.start, settings.excluded_chains)
 
 
 def week_context(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """(weekly FX, one campaign per week) tables, each one row per calendar week."""
     fx = X.weekly_fx(feeds.fx_daily)
     campaigns = C.campaign_of_week(C.campaign_backcast(X.campaign_starts(feeds.campaign_calendar)))
     return fx, campaigns
 
 
 def rollup_levels(feeds: Feeds, levels: tuple[str, ...], settings: ForecastSettings = _FS) -> DataFrame:
+    """Hierarchy roll-up of the scoped sales for the given levels, checkpointed for reuse."""
     fx, campaigns = week_context(feeds)
     rolled = R.hierarchy_rollup(scoped_sales(feeds, settings), fx, campaigns, {lv: R.LEVELS[lv] for lv in levels})
     # One row per level, series and week: later steps read it several times.
@@ -42,53 +45,65 @@ def rollup_levels(feeds: Feeds, levels: tuple[str, ...], settings: ForecastSetti
 
 
 def scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Own sales rows in forecasting scope: from the start date, outside excluded chains and the catch-all family."""
     return scoped_sales(Feeds(spark, base_dir))
 
 
 def hierarchy_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly own units, exchange rate and campaign per family (level F)."""
     return rollup_levels(Feeds(spark, base_dir), ("F",))
 
 
 def all_levels_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hierarchy roll-up for all seven levels in one pass."""
     return rollup_levels(Feeds(spark, base_dir), tuple(R.LEVELS))
 
 
 def complete_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every family series on every observed week, with null measures where it had no row."""
     return cut_lineage(R.complete_grid(hierarchy_rollup(spark, base_dir)))
 
 
 def series_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accept or reject each completed family series by its share of gaps and zeros and presence at the latest week."""
     return R.series_eligibility(complete_grid(spark, base_dir))
 
 
 def cubic_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interior gaps of each family series filled from a not-a-knot cubic spline through its known points."""
     return _spline_fill(complete_grid(spark, base_dir)).select("level", "series_id", "ds", "units_filled")
 
 
 def clean_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer weekly target per series: spline-filled, remaining gaps zero, absolute, rounded half to even."""
     return S.clean_target(cubic_gap_fill(spark, base_dir)).select("level", "series_id", "ds", "y")
 
 
 def trim_leading_zeros(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each series from its first positive target on."""
     return S.trim_leading_zeros(clean_target(spark, base_dir))
 
 
 def rolling_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks more than two sample standard deviations from the mean of the last 12 weeks."""
     t = trim_leading_zeros(spark, base_dir)
     return t.select("level", "series_id", "ds", S.rolling_peak_flag().alias("is_peak"))
 
 
 def seasonal_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks deviating from the same season a year of 12 weeks earlier by more than 1.5 standard deviations."""
     t = trim_leading_zeros(spark, base_dir)
     return t.select("level", "series_id", "ds", S.seasonal_peak_flag().alias("seasonal_peak"))
 
 
 def derivative_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks whose absolute week-on-week change is unusually large for the whole series."""
     t = S.add_peak_flags(trim_leading_zeros(spark, base_dir))
     return t.select("level", "series_id", "ds", "derivative_peak")
 
 
 def local_maxima(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interior local maxima of each series, the tallest kept within 12 rows."""
     t = S.local_maxima(trim_leading_zeros(spark, base_dir))
     return t.select("level", "series_id", "ds", "is_local_max")
 
@@ -135,4 +150,5 @@ def prepare_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_reindex(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every Monday between each chain-family series' first and last week, inserted weeks copying the next existing one."""
     return R.weekly_reindex(rollup_levels(Feeds(spark, base_dir), ("CF",)))
