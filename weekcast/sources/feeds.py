@@ -9,6 +9,7 @@ query built on top.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,8 +164,17 @@ def feed_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_feeds(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
-    """Write every checked feed as a Parquet table under target_dir; return the report."""
+    """Write every checked feed as a Parquet table under target_dir; return the report.
+
+    The eleven writes are independent jobs and are submitted from parallel
+    threads, so small feeds do not wait for the large ones.
+    """
     feeds = Feeds(spark, base_dir)
-    for name in FEED_SCHEMAS:
-        feeds.get(name).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}.parquet")
+    checked = {name: feeds.get(name) for name in FEED_SCHEMAS}
+
+    def land(name: str) -> None:
+        checked[name].write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}.parquet")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(land, checked))
     return feed_load_report(spark, target_dir)
