@@ -26,7 +26,9 @@ def edge_fill(col: str, keys: Sequence[str]) -> Column:
 
 
 def centred_trend(y: str, keys: Sequence[str], period: int) -> Column:
-    """Centred moving average of period + 1 rows with half-weight ends (even period) or of period rows (odd)."""
+    """Centred moving average of period + 1 rows with half-weight ends (even period) or of period rows
+    (odd).
+    """
     w = Window.partitionBy(*keys).orderBy("ds")
     half = period // 2
     if period % 2 == 0:

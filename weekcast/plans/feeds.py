@@ -13,7 +13,9 @@ from weekcast.sources.sinks import output_root
 
 
 def own_sales_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily own sales per chain, store, raw family, subfamily and model from 2019-01-07: total absolute units and mean absolute price."""
+    """Daily own sales per chain, store, raw family, subfamily and model from 2019-01-07: total
+    absolute units and mean absolute price.
+    """
     return X.own_sales_extract(Feeds(spark, base_dir).sell_out)
 
 
@@ -59,7 +61,9 @@ def campaign_starts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rival_sales_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly market sales of every non-own brand per chain, store, family and subfamily: units and mean per-row unit price."""
+    """Weekly market sales of every non-own brand per chain, store, family and subfamily: units and
+    mean per-row unit price.
+    """
     return X.rival_sales_extract(Feeds(spark, base_dir).market_sell_out)
 
 
@@ -74,13 +78,17 @@ def rival_branding_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rival_shelf_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rival exhibition subtotals per day, brand and store code (distinct union over banners and store labels)."""
+    """Rival exhibition subtotals per day, brand and store code (distinct union over banners and store
+    labels).
+    """
     f = Feeds(spark, base_dir)
     return X.rival_shelf_extract(f.shelf_audit, f.gaming_shelf_audit, f.display_audit)
 
 
 def conform_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Own sales extract with placeholder subfamilies repaired and family and subfamily recoded to canonical values."""
+    """Own sales extract with placeholder subfamilies repaired and family and subfamily recoded to
+    canonical values.
+    """
     return C.conform_sales(own_sales_extract(spark, base_dir))
 
 
@@ -90,7 +98,9 @@ def conform_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_staffing_to_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly shift totals per store, repeated on each Monday of the month, with the store dimension attached."""
+    """Monthly shift totals per store, repeated on each Monday of the month, with the store dimension
+    attached.
+    """
     return C.monthly_staffing_to_weeks(daily_staffing(spark, base_dir), store_master(spark, base_dir))
 
 
@@ -135,7 +145,9 @@ def weekly_rival_shelf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def brand_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tracked rivals' weekly units and price per store, family and subfamily, one column per brand and measure."""
+    """Tracked rivals' weekly units and price per store, family and subfamily, one column per brand and
+    measure.
+    """
     return C.brand_pivot(conform_rival_sales(spark, base_dir))
 
 

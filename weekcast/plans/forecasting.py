@@ -52,19 +52,25 @@ def difference_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows of the boosted-tree forecaster: target lags, rolling, seasonal and EWM statistics, calendar and exogenous columns."""
+    """Feature rows of the boosted-tree forecaster: target lags, rolling, seasonal and EWM statistics,
+    calendar and exogenous columns.
+    """
     prepared, _ = prepared_series(spark, base_dir)
     return FT.training_matrix(M.featured_series(prepared))
 
 
 def project_exog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exogenous columns of each prepared series projected 8 weeks ahead by a recursive order-8 autoregression."""
+    """Exogenous columns of each prepared series projected 8 weeks ahead by a recursive order-8
+    autoregression.
+    """
     prepared, _ = prepared_series(spark, base_dir)
     return long_exog(_project(prepared, steps=_FS.horizon))
 
 
 def naive_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw holdout predictions of the three naive forecasters (last value, mean of three, same week a season ago)."""
+    """Raw holdout predictions of the three naive forecasters (last value, mean of three, same week a
+    season ago).
+    """
     prepared, _ = prepared_series(spark, base_dir)
     return E.naive_predictions(prepared)
 
@@ -80,7 +86,9 @@ def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Winning naive forecaster per series by mean absolute percentage error over the first four holdout weeks."""
+    """Winning naive forecaster per series by mean absolute percentage error over the first four
+    holdout weeks.
+    """
     return E.best_model(prediction_errors(spark, base_dir))
 
 

@@ -95,7 +95,9 @@ def _job(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def family_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Additive and multiplicative seasonal decomposition of weekly own units per family; written and returned."""
+    """Additive and multiplicative seasonal decomposition of weekly own units per family; written and
+    returned.
+    """
     return _job(spark, decomposition(Feeds(spark, base_dir).sell_out, "family"), "family_decomposition")
 
 
@@ -105,12 +107,16 @@ def subfamily_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chain_family_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seasonal decomposition per chain and family over the weeks each series has; written and returned."""
+    """The seasonal decomposition per chain and family over the weeks each series has; written and
+    returned.
+    """
     return _job(spark, decomposition(Feeds(spark, base_dir).sell_out, "chain_family"), "chain_family_decomposition")
 
 
 def family_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spearman correlation of units, price, FX and campaign with weekly units per family; written and returned."""
+    """Spearman correlation of units, price, FX and campaign with weekly units per family; written and
+    returned.
+    """
     return _job(spark, driver_correlation(Feeds(spark, base_dir), "family", _B.date_from), "family_correlation")
 
 

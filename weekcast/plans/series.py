@@ -45,7 +45,9 @@ def rollup_levels(feeds: Feeds, levels: tuple[str, ...], settings: ForecastSetti
 
 
 def scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Own sales rows in forecasting scope: from the start date, outside excluded chains and the catch-all family."""
+    """Own sales rows in forecasting scope: from the start date, outside excluded chains and the catch-
+    all family.
+    """
     return scoped_sales(Feeds(spark, base_dir))
 
 
@@ -65,7 +67,9 @@ def complete_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accept or reject each completed family series by its share of gaps and zeros and presence at the latest week."""
+    """Accept or reject each completed family series by its share of gaps and zeros and presence at the
+    latest week.
+    """
     return R.series_eligibility(complete_grid(spark, base_dir))
 
 
@@ -75,7 +79,9 @@ def cubic_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_target(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Integer weekly target per series: spline-filled, remaining gaps zero, absolute, rounded half to even."""
+    """Integer weekly target per series: spline-filled, remaining gaps zero, absolute, rounded half to
+    even.
+    """
     return S.clean_target(cubic_gap_fill(spark, base_dir)).select("level", "series_id", "ds", "y")
 
 
@@ -91,7 +97,9 @@ def rolling_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seasonal_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weeks deviating from the same season a year of 12 weeks earlier by more than 1.5 standard deviations."""
+    """Weeks deviating from the same season a year of 12 weeks earlier by more than 1.5 standard
+    deviations.
+    """
     t = trim_leading_zeros(spark, base_dir)
     return t.select("level", "series_id", "ds", S.seasonal_peak_flag().alias("seasonal_peak"))
 
@@ -150,5 +158,7 @@ def prepare_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_reindex(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every Monday between each chain-family series' first and last week, inserted weeks copying the next existing one."""
+    """Every Monday between each chain-family series' first and last week, inserted weeks copying the
+    next existing one.
+    """
     return R.weekly_reindex(rollup_levels(Feeds(spark, base_dir), ("CF",)))
