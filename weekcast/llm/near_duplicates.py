@@ -22,7 +22,9 @@ BANDS, ROWS = 40, 6
 #: Base of the register scale, and the exponent that register 0 stands for.
 BASE, TOP = 1.08, 3.5
 #: A pair is given up when every similarity that would do is this much less likely (natural logarithm) than the best estimate.
-DOUBT = 12.0
+DOUBT = 6.0
+#: Members of a bucket that are compared with as many others in one piece of work.
+PART = 1000
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,7 +99,7 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _possible(similarity: float):
-    """A function of two sketches and their set sizes: False where at least `similarity` is all but impossible."""
+    """A function of rows of registers and their set sizes: False where at least `similarity` is all but impossible."""
     grid = np.append(np.linspace(0, 1, 101), similarity)
     enough = grid >= similarity
 
@@ -105,17 +107,13 @@ def _possible(similarity: float):
         """Chance that a register of one set exceeds the other's, x being the share of items that only the first has."""
         return np.clip(-np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE), 1e-9, 1)
 
-    def possible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        if a.empty:
-            return pd.Series([], dtype=bool)
-        x = np.frombuffer(b"".join(a), np.uint8).reshape(len(a), -1)
-        y = np.frombuffer(b"".join(b), np.uint8).reshape(len(b), -1)
+    def possible(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray) -> np.ndarray:
         over, under = (x > y).sum(axis=1)[:, None], (x < y).sum(axis=1)[:, None]
-        share = (n_a / (n_a + n_b)).to_numpy()[:, None]
+        share = (n_x / (n_x + n_y))[:, None]
         first, second = larger(share - (1 - share) * grid), larger((1 - share) - share * grid)
         same = np.clip(1 - first - second, 1e-9, 1)
         fit = over * np.log(first) + under * np.log(second) + (x.shape[1] - over - under) * np.log(same)
-        return pd.Series(fit[:, enough].max(axis=1) >= fit.max(axis=1) - DOUBT)
+        return fit[:, enough].max(axis=1, initial=-np.inf) >= fit.max(axis=1, initial=-np.inf) - DOUBT
 
     return possible
 
@@ -147,7 +145,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * ROWS + 1, F.lit(ROWS)))
     )
-    members = distinct.select("id", "n", F.explode(bands).alias("band"))
+    members = distinct.select("id", F.posexplode(bands).alias("k", "band"))
     pivots = members.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = cut_lineage(members.join(pivots.select("band", "pivot"), "band"))
 
@@ -160,20 +158,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     counts = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = (
         counts.groupBy("band")
-        .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
+        .agg(
+            F.max_by("component", F.struct("size", "component")).alias("largest"),
+            F.count("*").alias("components"),
+            F.ceil(F.sum("size") / PART).cast("int").alias("parts"),
+        )
         .where("components > 1")
-        .select("band", "largest")
-    )
-    open_members = cut_lineage(labelled.join(largest, "band").select("band", "largest", "id", "n", "component"))
-    one = open_members.where("component != largest").select("band", F.col("id").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("c_x"))
-    near_size = F.least("n", "n_x") >= F.greatest("n", "n_x") * F.lit(similarity) - 1e-9
-    second = (
-        one.join(open_members, "band")
-        .where((F.col("component") != F.col("c_x")) & near_size)
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .select("band", "largest", "parts")
     )
+    open_members = labelled.join(largest, "band").select("band", "k", "parts", "largest", "id", "component")
+    second = _across_components(open_members, distinct, similarity).join(first, ["a", "b"], "left_anti")
     more = cut_lineage(_confirmed(texts, distinct, cut_lineage(second), similarity))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
@@ -189,9 +183,52 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     )
 
 
+def _across_components(members: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs (a, b) of a bucket whose documents are in different components so far.
+
+    A large bucket is cut into parts of about PART members, and each two parts
+    are compared in a task of their own. Sketches are compared there, so that
+    only pairs which may reach the similarity leave it, each from the first
+    band that both documents share.
+    """
+    possible = _possible(similarity)
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        ids, n, component, part = (block[c].to_numpy() for c in ("id", "n", "component", "part"))
+        registers = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), BANDS * ROWS)
+        bands = registers.reshape(len(block), BANDS, ROWS)
+        k, largest, within = block["k"].iloc[0], block["largest"].iloc[0], block["i"].iloc[0] == block["j"].iloc[0]
+        found = []
+        for x in np.flatnonzero(component != largest):
+            # Of two documents outside the largest component, the one with the smaller id asks.
+            other = (component != component[x]) & ((component == largest) | (ids > ids[x]))
+            other &= np.minimum(n, n[x]) >= similarity * np.maximum(n, n[x]) - 1e-9
+            y = np.flatnonzero(other if within else other & (part != part[x]))
+            y = y[~(bands[y, :k] == bands[x, :k]).all(axis=2).any(axis=1)]
+            y = y[possible(registers[np.full(len(y), x)], registers[y], n[np.full(len(y), x)], n[y])]
+            found += [(min(ids[x], i), max(ids[x], i)) for i in ids[y]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    blocks = (
+        members.withColumn("part", part)
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("i", F.least("part", "with"))
+        .withColumn("j", F.greatest("part", "with"))
+        .join(distinct.select("id", "n", "sketch"), "id")
+    )
+    return blocks.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    possible = F.pandas_udf(_possible(similarity), "boolean")
+    likely_rows = _possible(similarity)
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), BANDS * ROWS) for s in (a, b))
+        return pd.Series(likely_rows(x, y, n_a.to_numpy(), n_b.to_numpy()))
+
     side = {k: distinct.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"}
     near_size = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(similarity) - 1e-9
     likely = cut_lineage(
