@@ -126,7 +126,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
 def identify_language(
     docs: DataFrame, model: LanguageModel | None, text: str = "text", reject_below: float = 0.5
 ) -> DataFrame:
-    """`docs` with lang_pred and score, the calibrated probability of the best language.
+    """`docs` with lang_pred and score, the calibrated probability of the best language, in place of columns so named.
 
     lang_pred is 'und' for a null text, one without a letter, and one whose
     score is below reject_below; without a model every text is. The score of
@@ -146,4 +146,5 @@ def identify_language(
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
     found: Column = predict(F.col(text))
-    return docs.withColumn("_found", found).select(*docs.columns, "_found.lang_pred", "_found.score")
+    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.withColumn("_found", found).select(*others, "_found.lang_pred", "_found.score")

@@ -45,20 +45,20 @@ def share_budget(nodes: DataFrame, parent: str, node: str) -> DataFrame:
 
 
 def leaf_budgets(
-    leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, float], budget_share: float, max_epochs: float
+    leaves: DataFrame, depth: int, weights: Mapping[str, float], budget_share: float, max_epochs: float
 ) -> DataFrame:
-    """Token budgets of the leaves (rows with `levels` and their `tokens`), from the root down.
+    """Token budgets of the leaves (rows with the paths _node0, _node1, ... and `tokens`), from the root down.
 
     A node's capacity is what its leaves hold over max_epochs passes. As each
     parent first learns how much its subtree can take, a shortage is made up
     by siblings, and only what a whole family lacks reaches its ancestors.
     """
     table = F.create_map(*[F.lit(x) for kv in ({"": 1.0} | dict(weights)).items() for x in kv])
-    leaves = leaves.select("*", *_paths(levels)).withColumn("capacity", F.col("tokens") * float(max_epochs))
+    leaves = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     leaves = leaves.withColumn("budget", F.lit(float(min(budget_share, max_epochs) * total)))
     parent = F.lit("")
-    for i in range(len(levels)):
+    for i in range(depth):
         node = f"_node{i}"
         nodes = (
             leaves.groupBy(parent.alias("_parent"), node)
@@ -68,7 +68,7 @@ def leaf_budgets(
         shared = share_budget(nodes, "_parent", node).select(node, "budget")
         leaves = leaves.drop("budget").join(shared, node)
         parent = F.col(node)
-    return leaves.withColumnRenamed(f"_node{len(levels) - 1}", "_leaf").select("_leaf", "tokens", "budget")
+    return leaves.withColumnRenamed(f"_node{depth - 1}", "_leaf").select("_leaf", "tokens", "budget")
 
 
 def mix_sources(
@@ -101,11 +101,11 @@ def mix_sources(
     """
     leaf = _paths(levels)[-1].alias("_leaf")
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0))
-    counted = cut_lineage(docs.select(F.col(doc_id).alias("_id"), *levels, leaf, words.cast("long").alias("tokens")))
-    leaves = counted.groupBy(*levels, "_leaf").agg(F.sum("tokens").alias("tokens")).drop("_leaf")
+    counted = cut_lineage(docs.select(F.col(doc_id).alias("_id"), *_paths(levels), leaf, words.cast("long").alias("tokens")))
+    leaves = counted.groupBy(*[f"_node{i}" for i in range(len(levels))]).agg(F.sum("tokens").alias("tokens"))
     full = F.floor(F.try_divide("budget", "tokens") + 1e-9)
     plan = broadcast_if_small(
-        leaf_budgets(leaves, levels, weights, budget_share, max_epochs).select(
+        leaf_budgets(leaves, len(levels), weights, budget_share, max_epochs).select(
             "_leaf",
             F.coalesce(full, F.lit(0)).alias("_full"),
             (F.col("budget") - F.coalesce(full, F.lit(0)) * F.col("tokens")).alias("_left"),

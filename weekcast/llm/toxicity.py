@@ -110,7 +110,9 @@ def words_of(text: str | None, restorer: Restorer, memory: dict[str, list[str]])
             memory[token] = words
         found.update(words)
     for spaced in _SPACED.findall(low):
-        found.add(restorer.restore(re.sub(r"[ .\-_*]", "", spaced)))
+        # The first letter may be a word of its own, as in 'a s p a c e d word'.
+        joined = re.sub(r"[ .\-_*]", "", spaced)
+        found.update((restorer.restore(joined), restorer.restore(joined[1:])))
     return found
 
 
@@ -165,7 +167,7 @@ def choose_marks(documents: list[np.ndarray], toxic: np.ndarray, doubt: float =
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> ToxicityModel:
     """Learn from at most about sample_rows labelled documents; the character model counts all documents.
 
@@ -202,7 +204,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """`docs` with score, the chance (0 to 1) that a text is toxic, and evidence, the word that speaks most for it.
 
-    A null or empty text has no evidence and the score of a text without marks.
+    Columns so named are replaced. A null or empty text has no evidence and
+    the score of a text without marks.
     """
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -224,4 +227,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             yield pd.DataFrame(out, columns=["score", "evidence"])
 
     found = F.pandas_udf(score, "score double, evidence string", F.PandasUDFType.SCALAR_ITER)(F.col(text))
-    return docs.withColumn("_found", found).select(*docs.columns, "_found.score", "_found.evidence")
+    others = [c for c in docs.columns if c not in ("score", "evidence")]
+    return docs.withColumn("_found", found).select(*others, "_found.score", "_found.evidence")
