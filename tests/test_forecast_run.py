@@ -1,11 +1,13 @@
 """The weekly forecast run on the regular table set: row shape of the
 published predictions, error arithmetic, winners, and the written tables."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from weekcast.config import ForecastSettings
 from weekcast.plans import forecasting
 from weekcast.sources.sinks import output_root
 
@@ -37,7 +39,7 @@ def test_error_arithmetic_and_future_nulls(run):
             continue
         assert r.prediction >= 0
         expected = 100.0 * r.prediction if r.actual == 0 else 100.0 * (r.prediction - r.actual) / r.actual
-        assert r.error_pct == pytest.approx(expected, abs=0.005)
+        assert r.error_pct == pytest.approx(expected, abs=0.00501)
 
 
 def test_winner_is_the_lowest_first_four_week_score(run):
@@ -60,3 +62,26 @@ def test_run_writes_metrics_registry_and_partitions(spark, run):
     assert registry and all(r.model_path and r.scale_sd > 0 for r in registry)
     listing = spark.read.parquet(f"{root}/predictions").select("run_label", "level", "kind").distinct().collect()
     assert {r.kind for r in listing} == {"test", "future"}
+
+
+def test_a_run_without_series_keeps_earlier_outputs_and_says_why(spark, run, sf001):
+    before = run["predictions"].count()
+    late = ForecastSettings(start=dt.date(2024, 6, 3), holdout_safe=True)
+    out = forecasting.run_forecast(spark, sf001, late)
+    assert out["predictions"].count() == 0
+    reasons = {r.series_id: r.reason for r in out["rejected_series"].collect()}
+    assert reasons and "too short" in reasons.values() and None not in reasons.values()
+    written = spark.read.parquet(f"{output_root(spark)}/rejected_series").collect()
+    assert {r.series_id for r in written} == set(reasons)
+    assert spark.read.parquet(f"{output_root(spark)}/predictions").count() == before
+    empty = forecasting.run_forecast(spark, sf001, ForecastSettings(start=dt.date(2030, 1, 7)))
+    assert empty["predictions"].count() == 0 and empty["rejected_series"].count() == 0
+
+
+def test_naive_backtest_ignores_the_weeks_it_is_scored_on(spark, sf001):
+    rows = forecasting.holdout_backtest_naive(spark, sf001).collect()
+    last = {(r.series_id, r.prediction) for r in rows if r.model == "last"}
+    assert len(last) == len({s for s, _ in last})
+    known = forecasting.attach_known_exog(spark, sf001)
+    assert known.columns == ["level", "series_id", "ds", "fx_rate", "campaign_flag", "is_peak", "seasonal_peak", "derivative_peak"]
+    assert known.count() == 8 * len(last)

@@ -1,7 +1,6 @@
-"""Forecasting on a made-up, exactly seasonal series: the step features of
-the recursive forecast equal the window features of the training matrix,
-and both the per-series regressor and the pooled boosted trees continue
-the series exactly, since its differenced target is constant."""
+"""Forecasting on a made-up, exactly seasonal series: a forecast row is
+described like a training row of the same week, the per-series regressor
+continues the series exactly, and boosted trees beat its last value."""
 
 import datetime as dt
 
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from weekcast.config import ForecastSettings
 from weekcast.operators import forecast as M
+from weekcast.operators import per_series as PS
 from weekcast.operators.exog import project_exog
-from weekcast.operators.features import EXOG, FEATURES, state_features
 
 START = dt.date(2020, 1, 6)
 N = 100
@@ -35,27 +34,27 @@ def prepared(spark, n=N, sid="A"):
     return spark.createDataFrame(rows, schema)
 
 
-def test_step_features_equal_window_features(spark):
+def test_forecast_rows_equal_training_rows_of_the_same_week(spark):
     prep = prepared(spark)
-    featured = M.featured_series(prep)
+    every = M.described(prep, F.lit(True))
+    matrix = M.direct_matrix(every, HOLDOUT, F.lit(True))
     cut = START + dt.timedelta(days=7 * 79)
-    history = featured.where(F.col("ds") <= F.lit(cut))
-    exog = project_exog(history, steps=HOLDOUT)
-    state = M.forecast_state(history, exog)
-    ds_next = F.date_add("last_ds", 7)
-    feats = state_features(F.col("zs"), F.col("es"), 1, ds_next)
-    target_names = [c for c in FEATURES if c not in EXOG]
-    got = state.select(*[feats[c].cast("double").alias(c) for c in target_names]).first().asDict()
-    row = featured.where(F.col("ds") == F.lit(cut + dt.timedelta(days=7))).first().asDict()
-    for c in target_names:
-        assert got[c] == pytest.approx(float(row[c]), abs=1e-9), c
+    ahead = prep.where(F.col("ds") > F.lit(cut)).orderBy("ds").limit(HOLDOUT)
+    got = M.forecast_rows(every.where(F.col("ds") <= F.lit(cut)), ahead).select(*M.DIRECT_FEATURES).collect()
+    want = matrix.where(F.col("ds") == F.lit(cut)).select(*M.DIRECT_FEATURES).collect()
+    assert len(want) == HOLDOUT
+    assert np.allclose(sorted(map(tuple, got)), sorted(map(tuple, want)))
+    row = matrix.where((F.col("ds") == F.lit(cut)) & (F.col("ahead") == 5)).first()
+    sd = np.std([round(seasonal(t)) for t in range(N)])
+    assert row.label == pytest.approx((round(seasonal(84)) - round(seasonal(79))) / sd)
+    assert row.season12 == pytest.approx((round(seasonal(72)) - round(seasonal(79))) / sd)
 
 
 def test_per_series_least_squares_continues_the_series(spark):
     prep = prepared(spark).unionByName(prepared(spark, sid="B"))
-    featured = M.featured_series(prep)
+    featured = PS.featured_series(prep)
     history = featured.where(F.col("split") == "train")
-    raw = M.per_series_fit(featured, project_exog(history, steps=HOLDOUT), HOLDOUT)
+    raw = PS.per_series_fit(featured, project_exog(history, steps=HOLDOUT), HOLDOUT)
     got = sorted((r.series_id, r.ds, r.raw) for r in raw.collect())
     assert len(got) == 2 * HOLDOUT
     for sid, ds, value in got:
@@ -63,28 +62,41 @@ def test_per_series_least_squares_continues_the_series(spark):
         assert value == pytest.approx(round(seasonal(t)), abs=1e-6), (sid, ds)
 
 
-def test_boosted_trees_continue_the_series(spark):
-    settings = ForecastSettings(max_iter_cap=5, max_depth_cap=3)
-    matrix, state, actual = M.holdout_inputs(prepared(spark), HOLDOUT)
-    cands = M.fit_candidates(matrix, settings, [0], presets=("gbt_plain",))
-    raw = M.recursive_forecast(state, cands, HOLDOUT)
-    rows = M.test_rows(raw, actual).collect()
-    assert len(rows) == HOLDOUT
-    assert all(r.prediction == r.actual for r in rows)
-    assert np.allclose([r.error_pct for r in rows], 0.0)
+def test_boosted_trees_beat_the_last_value_on_a_seasonal_series(spark):
+    matrix, rows, actual = M.holdout_inputs(prepared(spark), HOLDOUT)
+    cands = M.fit_candidates(matrix, ForecastSettings(), [0], presets=("gbt_sampled",))
+    got = M.test_rows(M.predict(rows, cands), actual).collect()
+    assert len(got) == HOLDOUT
+    last = round(seasonal(N - HOLDOUT - 1))
+    assert sum(abs(r.prediction - r.actual) for r in got) < sum(abs(last - r.actual) for r in got)
 
 
-def test_levels_are_modelled_independently(spark):
-    settings = ForecastSettings(max_iter_cap=3, max_depth_cap=2, levels=("F", "S"))
+def test_levels_are_modelled_independently_and_empty_ones_skipped(spark):
+    settings = ForecastSettings(levels=("F", "S", "CF"))
     both = prepared(spark).unionByName(prepared(spark, sid="B").withColumn("level", F.lit("S")))
-    matrix, state, _ = M.holdout_inputs(both, HOLDOUT)
-    cands = M.fit_candidates(matrix, settings, [0], presets=("gbt_plain",))
+    matrix, rows, _ = M.holdout_inputs(both, HOLDOUT)
+    cands = M.fit_candidates(matrix, settings, [0], presets=("gbt_sampled",))
     assert sorted(c.level for c in cands) == ["F", "S"]
-    raw = M.recursive_forecast(state, cands, HOLDOUT).collect()
+    raw = M.predict(rows, cands).collect()
     assert len(raw) == 2 * HOLDOUT
     assert {(r.level, r.series_id) for r in raw} == {("F", "A"), ("S", "B")}
 
 
+def test_known_exogenous_values_are_taken_as_seen(spark):
+    seen = {r.ds: r.fx_rate for r in prepared(spark).where("split = 'test'").collect()}
+    known = M.holdout_inputs(prepared(spark), HOLDOUT, known_exog=True)[1].collect()
+    assert {r.ds: r.fx_rate for r in known} == seen
+    changed = prepared(spark).withColumn("fx_rate", F.when(F.col("split") == "test", 99.0).otherwise(F.col("fx_rate")))
+    assert all(r.fx_rate < 10 for r in M.holdout_inputs(changed, HOLDOUT)[1].collect())
+
+
+def test_trials_are_kept_up_to_the_first_good_one(spark):
+    scores = [(0, 20.0, 0.1), (1, 9.0, 0.1), (2, 1.0, 0.01)]
+    df = spark.createDataFrame([("F", "A", "m", *s) for s in scores], "level string, series_id string, model string, trial int, mae double, mape double")
+    got = {r.trial: (r.kept, r.best) for r in M.select_trials(df, ForecastSettings()).collect()}
+    assert got == {0: (True, False), 1: (True, True), 2: (False, False)}
+
+
 def test_holdout_safe_preparation_ignores_holdout_values(spark):
     from weekcast.plans.series import prepare_from_grid
 

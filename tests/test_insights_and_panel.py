@@ -106,6 +106,7 @@ def test_rival_panel_has_every_brand_measure(spark, sf001):
 
 def test_feature_prep_writes_frequent_keys_only(spark, sf001):
     out = prep.feature_prep(spark, sf001)
+    assert out.count() > 0
     assert out.where(F.col("series_key").isNull()).count() == 0
     assert out.where(F.col("units").isNull() | F.col("KESTREL_units").isNull()).count() == 0
     assert set(r.split for r in out.select("split").distinct().collect()) <= {"train", "test"}
@@ -125,3 +126,22 @@ def test_rollup_by_role(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.units, r.avg_price, r.staff_count, r.campaign) == (2.0, 15.0, None, "X")
+
+
+def test_family_panel_adds_every_measure_up_once(spark, sf001):
+    panel = feeds.family_panel_rollup(spark, sf001).toPandas()
+    assert not panel.duplicated(["week", "family"]).any()
+    by_week = panel.drop_duplicates("week")
+    weeks = spark.createDataFrame([(w,) for w in by_week["week"]], "week date")
+
+    def total(df, measure):
+        return df.join(weeks, "week", "left_semi").agg(F.sum(measure)).first()[0]
+
+    assert by_week["staff_count"].sum() == total(feeds.monthly_staffing_to_weeks(spark, sf001), "staff_count")
+    assert by_week["furniture_count"].sum() == total(feeds.weekly_furniture(spark, sf001), "furniture_count")
+    rival = feeds.weekly_rival_furniture(spark, sf001).where("brand = 'KESTREL'")
+    assert by_week["KESTREL_furniture_count"].sum() == total(rival, "furniture_count")
+    sold = feeds.conform_rival_sales(spark, sf001).where("brand = 'KESTREL' and family = 'NOTEBOOK'")
+    assert panel.query("family == 'NOTEBOOK'")["KESTREL_units"].sum() == sold.agg(F.sum("units")).first()[0]
+    own = feeds.conform_sales(spark, sf001).where("family is not null")
+    assert panel["units"].sum() == own.agg(F.sum("units")).first()[0]

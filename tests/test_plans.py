@@ -4,8 +4,11 @@ functions of spline filling, exogenous projection and per-series fitting,
 and no window runs without a partition over feed rows."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from weekcast.plans import feeds, insights, prep, series
 
@@ -52,8 +55,28 @@ JVM_ONLY = {
 def test_relational_jobs_stay_in_the_jvm(spark, sf001, name):
     plan = plan_of(JVM_ONLY[name](spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES), name
-    # A window spec with an empty partition list would pull all rows into one task.
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), name
+    assert not single_task_windows(plan), name
+
+
+def single_task_windows(plan: str) -> list[str]:
+    """Windows without a partition: their input is gathered into one task."""
+    return re.findall(r"Exchange SinglePartition[^\n]*\n", plan) if re.search(r"\bWindow \[", plan) else []
+
+
+def test_unpartitioned_windows_are_recognised(spark):
+    rows = spark.range(10)
+    everything = rows.select(F.row_number().over(Window.orderBy("id")))
+    assert single_task_windows(plan_of(everything))
+    assert not single_task_windows(plan_of(rows.select(F.row_number().over(Window.partitionBy("id").orderBy("id")))))
+
+
+def test_the_panel_reads_each_feed_once(spark, sf001):
+    plan = plan_of(feeds.panel_rows(spark, sf001))
+    scans = Counter(re.findall(r"FileScan parquet [^\n]*?/(\w+)\.parquet", plan))
+    assert scans["sell_out"] == scans["price_survey"] == scans["staff_planning"] == scans["market_sell_out"] == 1
+    # Own and rival rows are filtered apart in each audit.
+    audits = ("furniture_audit", "branding_audit", "shelf_audit", "gaming_shelf_audit", "display_audit")
+    assert all(scans[a] == 2 for a in audits), scans
 
 
 def test_python_only_in_the_spline_of_series_preparation(spark, sf001):

@@ -13,12 +13,27 @@ def test_empty_result_leaves_table_untouched(spark, scratch):
     assert [r.a for r in spark.read.parquet(path).collect()] == [1]
 
 
-def test_dynamic_overwrite_replaces_only_its_partition(spark, scratch):
-    path = f"{scratch}/runs"
-    write_table(spark.createDataFrame([("r1", 1), ("r2", 2)], "run_label string, v int"), path, ["run_label"], True)
-    write_table(spark.createDataFrame([("r2", 20)], "run_label string, v int"), path, ["run_label"], True)
-    got = {r.run_label: r.v for r in spark.read.parquet(path).collect()}
-    assert got == {"r1": 1, "r2": 20}
+def test_a_run_replaces_its_whole_label_and_no_other(spark, scratch):
+    from weekcast.plans.forecasting import publish_run
+
+    schema = "level string, kind string, v int"
+
+    def run(label, rows):
+        df = spark.createDataFrame(rows, schema)
+        return publish_run(spark, label, df, df, df, df, root=scratch)
+
+    def published(table):
+        return sorted((r.run_label, r.level, r.v) for r in spark.read.parquet(f"{scratch}/{table}").collect())
+
+    assert run("Y1", [("F", "test", 1), ("F", "future", 2)])
+    assert run("Y2", [("F", "test", 3)])
+    assert run("Y1", [("CM", "test", 4)])
+    for table in ("predictions", "metrics", "model_registry", "rejected_series"):
+        assert published(table) == [("Y1", "CM", 4), ("Y2", "F", 3)], table
+    none = spark.createDataFrame([], schema)
+    assert not publish_run(spark, "Y2", none, none, none, spark.createDataFrame([("S", "test", 9)], schema), root=scratch)
+    assert published("predictions") == [("Y1", "CM", 4), ("Y2", "F", 3)]
+    assert ("Y2", "S", 9) in published("rejected_series")
 
 
 def test_csv_files_with_different_headers_stack_by_name(spark, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.dates import week_floor
 from weekcast.sources.feeds import FEED_SCHEMAS
-from weekcast.streaming.upsert import read_weekly_table, start_weekly_upsert, table_dir_for
+from weekcast.streaming.upsert import read_weekly_table, row_digest, start_weekly_upsert, table_dir_for
 
 SCHEMA = FEED_SCHEMAS["sell_out"]
 
@@ -68,3 +68,14 @@ def test_upsert_handles_repeats_late_rows_and_restart(spark, scratch):
     q = start_weekly_upsert(spark, f"{src}/*", tdir)  # nothing new: no change
     q.awaitTermination(300)
     assert table(spark, tdir) == got
+
+
+def test_rows_apart_by_microseconds_count_and_signs_of_zero_do_not(spark):
+    t = dt.datetime(2023, 5, 3, 8, 0, 0, 100)
+    mon = dt.date(2023, 5, 1)
+    rows = [row(mon, "P1", "M1", 2.0, t), row(mon, "P1", "M1", 2.0, t + dt.timedelta(microseconds=800))]
+    rows += [row(mon, "P2", "M1", 0.0, t), row(mon, "P2", "M1", -0.0, t)]
+    digests = spark.createDataFrame(rows, SCHEMA)
+    digests = [bytes(r[0]) for r in digests.select(row_digest(digests)).collect()]
+    assert digests[0] != digests[1] and digests[2] == digests[3]
+    assert spark.createDataFrame(rows, SCHEMA).distinct().count() == len(set(digests))

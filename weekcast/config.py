@@ -36,11 +36,11 @@ class ForecastSettings:
 
     horizon is both the holdout length and the number of future weeks.
     trials is the number of seeded hyperparameter draws per candidate.
-    The search ranges are 50-400 trees and depths up to 12; max_iter_cap
-    and max_depth_cap, when set, bound the drawn size of every fit
-    (INTERACTIVE sets them for quick runs on small clusters).
+    The search ranges are 50-400 trees and depths up to 12.
     holdout_safe keeps the holdout weeks out of the training rows' gap
-    filling and peak statistics; by default both use the whole series.
+    filling and peak statistics; by default both use the whole
+    series. known_exog lets a backtest take the holdout weeks'
+    exogenous values as known instead of projecting them.
     """
 
     start: dt.date = dt.date(2021, 1, 1)
@@ -49,14 +49,10 @@ class ForecastSettings:
     season_length: int = 12
     seed: int = 42
     trials: int = 1
-    max_iter_cap: int | None = None
-    max_depth_cap: int | None = None
     stop_mae: float = 10.0
     stop_mape: float = 0.15
     score_weeks: int = 4
     levels: tuple[str, ...] = ("F",)
     holdout_safe: bool = False
+    known_exog: bool = False
 
-
-# Quick runs: at most 20 trees of depth 5 per fit, the other settings as shipped.
-INTERACTIVE = ForecastSettings(max_iter_cap=20, max_depth_cap=5)

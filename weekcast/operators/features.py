@@ -116,20 +116,3 @@ def training_matrix(featured: DataFrame, rows: Column | None = None) -> DataFram
         F.col("fx_rate").cast("double"), *[F.col(c).cast("int") for c in EXOG[1:]],
     )
     return out.dropna()
-
-
-def state_features(zs: Column, es: Column, h: Column | int, ds: Column) -> dict[str, Column]:
-    """Features for step h (1-based) from the state arrays (state form).
-
-    zs holds z up to the previous step (history, then predictions); es
-    holds the EWM of the last EWM_LAG history rows, so the EWM feature of
-    step h is es[h] (1-based) as long as h <= EWM_LAG.
-    """
-    h = F.lit(h) if isinstance(h, int) else h
-
-    def lag(k: int) -> Column:
-        return F.element_at(zs, -k)
-
-    cols = _z_features(lag, F.element_at(es, h))
-    cols.update(calendar_columns(ds))
-    return cols

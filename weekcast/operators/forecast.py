@@ -1,11 +1,14 @@
-"""Boosted-tree candidates, seeded tuning, recursive forecasts and backtests.
-
-Models are MLlib gradient-boosted trees trained on the pooled training
-matrix of a level (every series at once, on per-series scaled targets), so
-the work is distributed over rows, not looped over series. Winners are
-still chosen per series. The recursive forecast keeps one state row per
-series and model and advances all of them together, one step per round;
-lineage is cut between rounds.
+"""Boosted-tree candidates: seeded tuning, backtests and forecasts of every horizon week directly.
+
+Models are MLlib gradient-boosted trees trained on the pooled rows of a
+level (every series at once), so the work is distributed over rows, not
+looped over series. Winners are still chosen per series.
+
+Each horizon week is predicted straight from the last known week: a row
+describes a series as it stood in one week, how many weeks ahead the target
+lies and what is known or projected of the target week; the label is the
+change from the last value, in units of the series' own spread. Errors of
+one forecast week never feed the next.
 """
 
 from __future__ import annotations
@@ -13,43 +16,42 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weekcast.config import ForecastSettings
 from weekcast.operators import evaluation as E
-from weekcast.operators.exog import project_exog
-from weekcast.operators.features import (
-    CALENDAR,
-    DIFF_LAGS,
-    EWM_ALPHA,
-    EWM_LAG,
-    EXOG,
-    FEATURE_LAGS,
-    FEATURES,
-    ROLL_LAGS,
-    SEAS_MAX_LAGS,
-    SEAS_MEAN_LAGS,
-    difference_standardize,
-    ewm_history,
-    state_features,
-    training_matrix,
-    window_features,
-)
+from weekcast.operators.exog import attach_known_exog, project_exog
+from weekcast.operators.features import EXOG
 from weekcast.session import cut_lineage
 
 KEYS = ("level", "series_id")
 PRESETS = ("gbt_plain", "gbt_sampled", "gbt_binned")
-MIN_HISTORY = EWM_LAG + max(DIFF_LAGS) + 1
+RAW_SCHEMA = "level string, series_id string, model string, trial int, ds date, raw double"
+PREDICTION_SCHEMA = (
+    "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string"
+)
+#: Weeks before the last known one whose values a row describes.
+PAST_LAGS = (1, 2, 3, 4, 8, 12)
+PAST_MEANS = (4, 8, 12, 26)
+SEASONS = (12, 52)
+#: A series with fewer known weeks is too short to be described.
+MIN_HISTORY = max(PAST_LAGS) + 1
+#: Last training weeks of a series that a fit is checked on: trees are added only while these get better.
+CHECK_WEEKS = 12
+#: Training rows that one partition holds; boosting runs many small steps, so small levels use few partitions.
+PARTITION_ROWS = 50_000
+DIRECT_FEATURES = (
+    "ahead", "week_of_year", "month", *[f"past{k}" for k in PAST_LAGS], *[f"mean{k}" for k in PAST_MEANS], "spread",
+    *[f"season{k}" for k in SEASONS], *EXOG,
+)
 
 
 def draw_params(preset: str, trial: int, settings: ForecastSettings) -> dict:
@@ -80,22 +82,23 @@ def draw_params(preset: str, trial: int, settings: ForecastSettings) -> dict:
         )
     else:
         raise ValueError(f"unknown preset {preset}")
-    if settings.max_iter_cap is not None:
-        p["maxIter"] = min(p["maxIter"], settings.max_iter_cap)
-    if settings.max_depth_cap is not None:
-        p["maxDepth"] = min(p["maxDepth"], settings.max_depth_cap)
     return p
 
 
 def assembler() -> VectorAssembler:
-    """Feature vector of FEATURES; nulls are kept as NaN."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    """Feature vector of DIRECT_FEATURES."""
+    return VectorAssembler(inputCols=list(DIRECT_FEATURES), outputCol="features")
 
 
 def fit_gbt(matrix: DataFrame, params: dict, seed: int) -> GBTRegressionModel:
-    """Fit one boosted-tree regressor on an (assembled or raw) training matrix."""
-    data = matrix if "features" in matrix.columns else assembler().transform(matrix)
-    return GBTRegressor(featuresCol="features", labelCol="label", seed=seed, **params).fit(data)
+    """Fit one boosted-tree regressor on an assembled training matrix.
+
+    Up to params['maxIter'] trees are added, as long as the error on the
+    `recent` rows falls.
+    """
+    return GBTRegressor(
+        featuresCol="features", labelCol="label", validationIndicatorCol="recent", validationTol=0.001, seed=seed, **params
+    ).fit(matrix)
 
 
 @dataclass
@@ -114,110 +117,116 @@ class Candidate:
         return json.dumps(self.params, sort_keys=True)
 
 
-def featured_series(prepared: DataFrame, scaler_rows: Column | None = None) -> DataFrame:
-    """Prepared series with d, z, scaler and every window feature."""
-    scaled = difference_standardize(prepared, scaler_rows)
-    return window_features(scaled).withColumn("_ewm_now", ewm_history("z"))
+def described(prepared: DataFrame, scaler_rows: Column) -> DataFrame:
+    """Every week of a series with its last year of values and the series' spread over the scaler rows."""
+    w = Window.partitionBy(*KEYS).orderBy("ds")
+    spread = F.stddev_pop(F.when(scaler_rows, F.col("y"))).over(Window.partitionBy(*KEYS))
+    y = F.col("y").cast("double")
+    return prepared.withColumns(
+        {
+            "past": F.collect_list(y).over(w.rowsBetween(-max(SEASONS), 0)),
+            "scale_sd": F.when(spread > 0, spread).otherwise(1.0),
+            "known_weeks": F.row_number().over(w),
+        }
+    )
+
+
+def direct_features(ahead: Column, target: Column) -> dict[str, Column]:
+    """Features of the week `target` (a struct with ds and the exogenous values), `ahead` weeks after a described row."""
+    last, past = F.try_element_at("past", F.lit(-1)), F.col("past")
 
+    def change(value: Column) -> Column:
+        return (value - last) / F.col("scale_sd")
 
-def forecast_state(history: DataFrame, future_exog: DataFrame) -> DataFrame:
-    """One row per series: z, EWM and y tails, scaler and the projected exog path."""
-    g = history.groupBy(*KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("ds", "z", "_ewm_now", F.col("y").cast("double").alias("y")))).alias("_h"),
-        F.first("scale_mean").alias("scale_mean"),
-        F.first("scale_sd").alias("scale_sd"),
-        F.max("ds").alias("last_ds"),
-        F.count(F.lit(1)).alias("_n"),
-    ).where(F.col("_n") >= MIN_HISTORY)
-    ex = future_exog.groupBy(*KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("ds", *[F.col(c) for c in EXOG]))).alias("exog")
+    def mean(k: int) -> Column:
+        recent = F.slice(past, -F.least(F.lit(k), F.size(past)), F.lit(k))
+        return F.aggregate(recent, F.lit(0.0), lambda a, x: a + x) / F.size(recent)
+
+    recent = F.slice(past, -F.least(F.lit(12), F.size(past)), F.lit(12))
+    squares = F.aggregate(recent, F.lit(0.0), lambda a, x: a + (x - mean(12)) * (x - mean(12))) / F.size(recent)
+    f = {"ahead": ahead, "week_of_year": F.weekofyear(target["ds"]), "month": F.month(target["ds"])}
+    f |= {f"past{k}": change(F.try_element_at(past, F.lit(-k - 1))) for k in PAST_LAGS}
+    f |= {f"mean{k}": change(mean(k)) for k in PAST_MEANS}
+    f["spread"] = F.sqrt(squares) / F.col("scale_sd")
+    # The same week one season earlier; the recent mean stands in where a series does not reach back that far.
+    f |= {f"season{k}": change(F.coalesce(F.try_element_at(past, (ahead - k - 1).cast("int")), mean(12))) for k in SEASONS}
+    f |= {c: F.coalesce(target[c].cast("double"), F.lit(0.0)) for c in EXOG}
+    return {k: v.cast("double") for k, v in f.items()}
+
+
+def direct_matrix(rows: DataFrame, horizon: int, known: Column) -> DataFrame:
+    """Training rows: each described week with each of the `horizon` weeks after it, as far as both are known.
+
+    `recent` marks the targets in the last CHECK_WEEKS weeks of a series.
+    """
+    w = Window.partitionBy(*KEYS).orderBy("ds")
+    target = F.struct("ds", "y", *EXOG, known.alias("known"))
+    ahead = F.array(*[F.struct(F.lit(h).alias("h"), F.lead(target, h).over(w).alias("t")) for h in range(1, horizon + 1)])
+    pairs = rows.withColumn("_a", ahead).where(known & (F.col("known_weeks") >= MIN_HISTORY))
+    pairs = pairs.select(*KEYS, "ds", "past", "scale_sd", F.explode("_a").alias("_a")).where("_a.t.known")
+    label = (F.col("_a.t.y") - F.try_element_at("past", F.lit(-1))) / F.col("scale_sd")
+    series = Window.partitionBy(*KEYS)
+    weeks = F.datediff(F.max("_a.t.ds").over(series), F.min("_a.t.ds").over(series)) / 7
+    recent = (weeks >= 4 * CHECK_WEEKS) & (F.col("_a.t.ds") > F.date_sub(F.max("_a.t.ds").over(series), 7 * CHECK_WEEKS))
+    return pairs.withColumn("recent", recent).select(
+        *KEYS, "ds", label.alias("label"), "recent", *[c.alias(k) for k, c in direct_features(F.col("_a.h"), F.col("_a.t")).items()]
     )
-    return g.join(ex, list(KEYS), "left").select(
-        *KEYS, "scale_mean", "scale_sd", "last_ds", "exog",
-        F.transform("_h", lambda x: x["z"]).alias("zs"),
-        F.transform(F.slice("_h", -EWM_LAG, EWM_LAG), lambda x: x["_ewm_now"]).alias("es"),
-        F.transform(F.slice("_h", -(max(DIFF_LAGS) + 1), max(DIFF_LAGS) + 1), lambda x: x["y"]).alias("ys"),
-        F.array().cast("array<struct<ds:date,raw:double>>").alias("out"),
+
+
+def forecast_rows(history: DataFrame, exog: DataFrame) -> DataFrame:
+    """One row per series and week of `exog`, described as of the series' last row in `history`."""
+    last = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.desc("ds")))
+    origin = history.withColumn("_r", last).where((F.col("_r") == 1) & (F.col("known_weeks") >= MIN_HISTORY))
+    origin = origin.select(*KEYS, F.col("ds").alias("_from"), "past", "scale_sd")
+    joined = origin.join(exog.select(*KEYS, F.struct("ds", *EXOG).alias("_t")), list(KEYS))
+    ahead = (F.datediff("_t.ds", "_from") / 7).cast("int")
+    features = direct_features(ahead, F.col("_t"))
+    return joined.select(
+        *KEYS, "_t.ds", F.try_element_at("past", F.lit(-1)).alias("last_y"), "scale_sd", *[c.alias(k) for k, c in features.items()]
     )
 
 
-def recursive_forecast(
-    state: DataFrame,
-    candidates: Sequence[Candidate],
-    horizon: int,
-    assignment: DataFrame | None = None,
-    cut_every: int = 4,
-) -> DataFrame:
-    """Advance every (series, candidate) state `horizon` steps; return raw predictions.
-
-    Step h predicts z, appends it to the z history, inverts the scaling and
-    the differencing to units, y = z*sd + mean + y(t-1) + y(t-12) - y(t-13),
-    and appends y. The state is tiny (one row per series and candidate).
-    Every candidate model scores every state row in one chained projection
-    and each row keeps its own candidate's score, so a step is one linear
-    plan (no per-candidate branches to union); lineage is cut every
-    cut_every steps. With an assignment table of (keys, model, trial),
-    each series advances only its assigned candidate.
+def predict(rows: DataFrame, candidates: Sequence[Candidate], assignment: DataFrame | None = None) -> DataFrame:
+    """Raw predictions (keys, model, trial, ds, raw) of each candidate for the forecast rows of its own level.
+
+    With an assignment table of (keys, model, trial), a series is only
+    predicted by the candidate assigned to it.
     """
-    lag1, lag12 = DIFF_LAGS
-    tags = F.array(
-        *[
-            F.struct(F.lit(c.level).alias("level"), F.lit(c.preset).alias("model"), F.lit(c.trial).alias("trial"))
-            for c in candidates
-        ]
-    )
-    # Each state row pairs with the candidates of its own level only.
-    mine = F.filter(tags, lambda t: t["level"] == F.col("level"))
-    cur = state.select("*", F.explode(mine).alias("_c")).select("*", "_c.model", "_c.trial").drop("_c")
-    if assignment is not None:
-        cur = cur.join(assignment.select(*KEYS, "model", "trial"), [*KEYS, "model", "trial"], "left_semi")
-    models = [c.model.copy().setPredictionCol(f"_p{i}") for i, c in enumerate(candidates)]
-    own = None
-    for i, c in enumerate(candidates):
-        cond = (F.col("level") == F.lit(c.level)) & (F.col("model") == F.lit(c.preset)) & (F.col("trial") == F.lit(c.trial))
-        own = F.when(cond, F.col(f"_p{i}")) if own is None else own.when(cond, F.col(f"_p{i}"))
-    keep = [*KEYS, "model", "trial", "scale_mean", "scale_sd", "last_ds", "exog", "es"]
-    for h in range(1, horizon + 1):
-        ds_t = F.date_add("last_ds", 7 * h)
-        ex = F.element_at("exog", h)
-        feats = state_features(F.col("zs"), F.col("es"), h, ds_t)
-        feats.update({c: ex[c] for c in EXOG})
-        scored = assembler().transform(cur.withColumns({k: v.cast("double") for k, v in feats.items()}))
-        for m in models:
-            scored = m.transform(scored)
-        scored = scored.withColumn("_z", own)
-        y_t = (
-            F.col("_z") * F.col("scale_sd") + F.col("scale_mean")
-            + F.element_at("ys", -lag1) + F.element_at("ys", -lag12) - F.element_at("ys", -(lag12 + 1))
+    data = assembler().transform(rows).select(*KEYS, "ds", "last_y", "scale_sd", "features")
+    parts = []
+    for c in candidates:
+        mine = data.where(F.col("level") == F.lit(c.level))
+        if assignment is not None:
+            chosen = assignment.where((F.col("model") == F.lit(c.preset)) & (F.col("trial") == F.lit(c.trial)))
+            mine = mine.join(chosen.select(*KEYS), list(KEYS), "left_semi")
+        raw = F.col("last_y") + F.col("prediction") * F.col("scale_sd")
+        parts.append(
+            c.model.transform(mine).select(*KEYS, F.lit(c.preset).alias("model"), F.lit(c.trial).alias("trial"), "ds", raw.alias("raw"))
         )
-        cur = scored.select(
-            *keep,
-            F.concat("zs", F.array(F.col("_z"))).alias("zs"),
-            F.concat("ys", F.array(y_t)).alias("ys"),
-            F.concat("out", F.array(F.struct(ds_t.alias("ds"), y_t.alias("raw")))).alias("out"),
-        )
-        if h % cut_every == 0 and h < horizon:
-            cur = cut_lineage(cur)
-    return cur.select(*KEYS, "model", "trial", F.explode("out").alias("_o")).select(
-        *KEYS, "model", "trial", "_o.ds", "_o.raw"
-    )
+    return reduce(DataFrame.unionByName, parts)
+
 
+def holdout_inputs(prepared: DataFrame, horizon: int, known_exog: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(training matrix, forecast rows of the holdout weeks, actuals of test rows).
 
-def holdout_inputs(prepared: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(training matrix, forecast state at the holdout origin, actuals of test rows)."""
-    featured = featured_series(prepared)
-    matrix = training_matrix(featured)
-    history = featured.where(F.col("split") == "train")
-    exog = project_exog(history, steps=horizon)
+    The exogenous values of the holdout weeks are projected from the training
+    rows, or with known_exog those that were really seen.
+    """
+    train = F.col("split") == "train"
+    rows = described(prepared, train)
+    history = rows.where(train)
+    exog = attach_known_exog(prepared, horizon) if known_exog else project_exog(history, steps=horizon)
     actual = prepared.where(F.col("split") == "test").select(*KEYS, "ds", F.col("y").alias("actual"))
-    return matrix, forecast_state(history, exog), actual
+    return direct_matrix(rows, horizon, train), forecast_rows(history, exog), actual
 
 
 def fit_candidates(
     matrix: DataFrame, settings: ForecastSettings, trials: Sequence[int], presets: Sequence[str] = PRESETS
 ) -> list[Candidate]:
-    """Fit every preset for each trial and each configured level."""
-    jobs = [(lv, p, t, draw_params(p, t, settings)) for lv in settings.levels for t in trials for p in presets]
+    """Fit every preset for each trial and each configured level that has training rows."""
+    filled = {r["level"] for r in matrix.select("level").distinct().collect()}
+    levels = [lv for lv in settings.levels if lv in filled]
+    jobs = [(lv, p, t, draw_params(p, t, settings)) for lv in levels for t in trials for p in presets]
     return fit_many(matrix, jobs, settings.seed)
 
 
@@ -229,11 +238,13 @@ def fit_many(matrix: DataFrame, jobs: Sequence[tuple[str, str, int, dict]], seed
     parallel threads lets the scheduler interleave them, as MLlib's model
     selection does with its parallelism setting.
     """
-    data = assembler().transform(matrix).select("level", "features", "label").persist()
+    rows = {r["level"]: r["count"] for r in matrix.groupBy("level").count().collect()}
+    data = assembler().transform(matrix).select("level", "features", "label", "recent").persist()
     try:
         def fit(job):
             level, _, _, params = job
-            return fit_gbt(data.where(F.col("level") == F.lit(level)), params, seed)
+            mine = data.where(F.col("level") == F.lit(level)).coalesce(1 + rows.get(level, 0) // PARTITION_ROWS)
+            return fit_gbt(mine, params, seed)
 
         with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 4))) as pool:
             models = list(pool.map(fit, jobs))
@@ -273,16 +284,16 @@ def tune(
     Trials stop early once every series has met the stop rule for every
     preset; a series ignores trials after the first one that met it.
     """
-    matrix, state, actual = holdout_inputs(prepared, settings.horizon)
-    matrix = cut_lineage(matrix)
-    state = cut_lineage(state)
+    matrix, rows, actual = holdout_inputs(prepared, settings.horizon, settings.known_exog)
+    matrix, rows = cut_lineage(matrix), cut_lineage(rows)
     candidates: list[Candidate] = []
-    raws: DataFrame | None = None
+    raws = prepared.sparkSession.createDataFrame([], RAW_SCHEMA)
     for t in range(settings.trials):
         new = fit_candidates(matrix, settings, [t])
+        if not new:
+            break
         candidates += new
-        raw = cut_lineage(recursive_forecast(state, new, settings.horizon))
-        raws = raw if raws is None else raws.unionByName(raw)
+        raws = raws.unionByName(cut_lineage(predict(rows, new)))
         if t + 1 < settings.trials:
             scores = score_trials(raws, actual)
             met = scores.where((F.col("mae") < settings.stop_mae) & (F.col("mape") < settings.stop_mape))
@@ -341,113 +352,17 @@ def future_forecast(
     configs = {
         (r["level"], r["model"], r["trial"]) for r in chosen.select("level", "model", "trial").distinct().collect()
     }
-    featured = featured_series(prepared, F.lit(True))
-    matrix = cut_lineage(training_matrix(featured, F.lit(True)))
-    exog = project_exog(featured, steps=settings.horizon)
-    state = cut_lineage(forecast_state(featured, exog))
+    rows = described(prepared, F.lit(True))
+    scaler = rows.groupBy(*KEYS).agg(F.first("scale_sd").alias("scale_sd"))
+    if not configs:
+        return spark.createDataFrame([], PREDICTION_SCHEMA), [], scaler
+    matrix = cut_lineage(direct_matrix(rows, settings.horizon, F.lit(True)))
+    ahead = forecast_rows(rows, project_exog(rows, steps=settings.horizon))
     by_key = {(c.level, c.preset, c.trial): c for c in candidates}
     refits = fit_many(matrix, [(lv, p, t, by_key[(lv, p, t)].params) for lv, p, t in sorted(configs)], settings.seed)
-    if not refits:
-        empty = spark.createDataFrame([], "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string")
-        return empty, [], featured.select(*KEYS, "scale_mean", "scale_sd").distinct()
-    raw = recursive_forecast(state, refits, settings.horizon, chosen)
-    rows = raw.select(
+    raw = predict(cut_lineage(ahead), refits, cut_lineage(chosen))
+    future = raw.select(
         "ds", F.lit(None).cast("long").alias("actual"), E.to_units("raw").alias("prediction"),
         F.lit(None).cast("double").alias("error_pct"), "model", "level", "series_id", F.lit("future").alias("kind"),
     )
-    scaler = featured.groupBy(*KEYS).agg(F.first("scale_mean").alias("scale_mean"), F.first("scale_sd").alias("scale_sd"))
-    return rows, refits, scaler
-
-
-# Per-series fitting with any regressor, inside a grouped pandas function.
-
-
-class LeastSquares:
-    """Ordinary least squares with intercept (minimum-norm); the default regressor."""
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> "LeastSquares":
-        a = np.column_stack([np.ones(len(x)), x])
-        self.coef_, *_ = np.linalg.lstsq(a, y, rcond=None)
-        return self
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(x)), x]) @ self.coef_
-
-
-def numpy_step_features(zs: list[float], es: Sequence[float], h: int, ds: pd.Timestamp, exog: Sequence[float]) -> list[float]:
-    """State-form features of step h in the order of FEATURES (NumPy form)."""
-
-    def lag(k: int) -> float:
-        return zs[-k] if len(zs) >= k and zs[-k] is not None else float("nan")
-
-    f = [lag(k) for k in FEATURE_LAGS]
-    r = np.array([lag(k) for k in ROLL_LAGS])
-    f += [r.mean(), r.std(ddof=1)]
-    f.append(float(np.mean([lag(k) for k in SEAS_MEAN_LAGS])))
-    f.append(float(np.max([lag(k) for k in SEAS_MAX_LAGS])))
-    f.append(es[h - 1])
-    iso = ds.isocalendar()
-    f += [iso[1], ds.month, (ds.month - 1) // 3 + 1, ds.year]
-    return f + list(exog)
-
-
-def per_series_fit(
-    featured: DataFrame,
-    future_exog: DataFrame,
-    horizon: int,
-    factory: Callable[[], object] = LeastSquares,
-    name: str = "per_series_ls",
-    train_rows: str = "train",
-) -> DataFrame:
-    """Fit factory() separately on each series' training rows and forecast recursively.
-
-    featured: output of featured_series; rows with split == train_rows form
-    the training set and the history. Returns (keys, model, ds, raw).
-    """
-    cols = [*KEYS, "ds", "split", "y", "z", "_ewm_now", "scale_mean", "scale_sd", *FEATURES]
-    hist = featured.select(*[F.col(c).cast("double") if c in FEATURES else F.col(c) for c in cols]).withColumn(
-        "_future", F.lit(False)
-    )
-    fut = future_exog.select(
-        *KEYS, "ds", *[F.lit(None).cast(t).alias(c) for c, t in (("split", "string"), ("y", "long"), ("z", "double"), ("_ewm_now", "double"), ("scale_mean", "double"), ("scale_sd", "double"))],
-        *[F.col(c).cast("double") if c in EXOG else F.lit(None).cast("double").alias(c) for c in FEATURES],
-        F.lit(True).alias("_future"),
-    ).select(*cols, "_future")
-    both = hist.unionByName(fut)
-    schema = T.StructType(
-        [T.StructField(k, T.StringType()) for k in KEYS]
-        + [T.StructField("model", T.StringType()), T.StructField("ds", T.DateType()), T.StructField("raw", T.DoubleType())]
-    )
-    lag1, lag12 = DIFF_LAGS
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        h_rows = pdf[(~pdf["_future"]) & (pdf["split"] == train_rows)] if train_rows != "*" else pdf[~pdf["_future"]]
-        fut_rows = pdf[pdf["_future"]].head(horizon)
-        train = h_rows.dropna(subset=list(FEATURES) + ["z"])
-        if len(train) == 0 or len(h_rows) < MIN_HISTORY or len(fut_rows) == 0:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        model = factory().fit(train[list(FEATURES)].to_numpy(dtype="float64"), train["z"].to_numpy(dtype="float64"))
-        zs = [None if pd.isna(v) else float(v) for v in h_rows["z"]]
-        es = [float(v) for v in h_rows["_ewm_now"].to_numpy()[-EWM_LAG:]]
-        ys = [float(v) for v in h_rows["y"]]
-        mean, sd = float(h_rows["scale_mean"].iloc[-1]), float(h_rows["scale_sd"].iloc[-1])
-        out = []
-        for h, (_, row) in enumerate(fut_rows.iterrows(), start=1):
-            ds = pd.Timestamp(row["ds"])
-            x = numpy_step_features(zs, es, h, ds, [row[c] for c in EXOG])
-            p = float(model.predict(np.array([x], dtype="float64"))[0])
-            y_t = p * sd + mean + ys[-lag1] + ys[-lag12] - ys[-(lag12 + 1)]
-            zs.append(p)
-            ys.append(y_t)
-            out.append((row["level"], row["series_id"], name, row["ds"], y_t))
-        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
-
-    return both.groupBy(*KEYS).applyInPandas(run, schema)
-
-
-__all__ = [
-    "PRESETS", "Candidate", "draw_params", "fit_gbt", "featured_series", "forecast_state", "recursive_forecast",
-    "holdout_inputs", "fit_candidates", "tune", "test_rows", "raw_metrics", "winners", "future_forecast",
-    "per_series_fit", "LeastSquares", "numpy_step_features", "CALENDAR", "EWM_ALPHA",
-]
+    return future, refits, scaler

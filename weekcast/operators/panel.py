@@ -59,27 +59,17 @@ def stack_measures(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     return stacked.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
-def attach_week_context(
-    panel: DataFrame, week_table: DataFrame, week: str = "week", panel_weeks: DataFrame | None = None
-) -> DataFrame:
-    """Full outer attach of a one-row-per-week table.
+def attach_week_context(panel: DataFrame, week_table: DataFrame, week: str = "week") -> DataFrame:
+    """Full outer attach of a one-row-per-week table to a panel that is cheap to read twice.
 
     The week table is broadcast to the panel; its weeks that no panel row
-    has are appended with null panel columns. panel_weeks, when given, is
-    the panel's week set computed from its inputs, so the wide panel is not
-    evaluated a second time just to list its weeks.
+    has are appended with null panel columns.
     """
     matched = panel.join(F.broadcast(week_table), on=week, how="left")
-    weeks = panel_weeks if panel_weeks is not None else panel.select(week)
-    missing = week_table.join(weeks.distinct(), on=week, how="left_anti")
+    missing = week_table.join(panel.select(week).distinct(), on=week, how="left_anti")
     return matched.unionByName(missing, allowMissingColumns=True)
 
 
-def weeks_of(*parts: DataFrame, week: str = "week") -> DataFrame:
-    """The distinct weeks of several tables."""
-    return reduce(lambda a, b: a.unionByName(b), [p.select(week) for p in parts]).distinct()
-
-
 def weekly_own_sales(conformed_sales: DataFrame) -> DataFrame:
     """Own sales per Monday week (on or before the day) and product key:
     total units and the mean of the daily mean prices."""
@@ -126,31 +116,55 @@ def rival_panel(
     return rows.groupBy("week", *STORE_KEYS, "family", "subfamily").pivot("brand", list(rivals)).agg(*aggs)
 
 
-def retail_panel(
+def panel_rows(
     sales: DataFrame,
     prices: DataFrame,
     staffing: DataFrame,
     furniture: DataFrame,
     branding: DataFrame,
     shelf: DataFrame,
-    fx: DataFrame,
-    campaigns: DataFrame,
     rivals: DataFrame,
 ) -> DataFrame:
-    """The wide weekly own-brand panel.
+    """The wide weekly own-brand panel, still without what holds for a whole week.
 
     sales are weekly own sales (weekly_own_sales), prices the weekly shelf
     prices, staffing / furniture / branding / shelf the weekly store
-    measures, fx and campaigns one row per week, rivals the rival_panel.
-    Store measures repeat on each product row of the store and week, and
-    rival measures on each own model of the store, family and subfamily.
+    measures, rivals the rival_panel. Store measures repeat on each product
+    row of the store and week, and rival measures on each own model of the
+    store, family and subfamily.
     """
     product = stack_measures([sales, prices], ["week", *STORE_KEYS, *PRODUCT_KEYS])
     store = stack_measures([staffing, furniture, branding, shelf], ["week", *STORE_KEYS])
     panel = null_safe_full_join(product, store, ["week", *STORE_KEYS])
-    panel = null_safe_full_join(panel, rivals, ["week", *STORE_KEYS, "family", "subfamily"])
-    week_table = null_safe_full_join(fx, campaigns, ["week"])
-    return attach_week_context(panel, week_table, panel_weeks=weeks_of(product, store, rivals))
+    return null_safe_full_join(panel, rivals, ["week", *STORE_KEYS, "family", "subfamily"])
+
+
+def family_panel(
+    product: Sequence[DataFrame],
+    store: Sequence[DataFrame],
+    rival_sales: DataFrame,
+    rival_audits: Sequence[DataFrame],
+    week_table: DataFrame,
+    rivals: Sequence[str] = TRACKED_RIVALS,
+) -> DataFrame:
+    """One row per week and family: units and counts summed, prices averaged, with the week's rate and campaign.
+
+    Every measure is added up at the grain it is recorded at before anything
+    is joined. Store measures (staff, furniture, displays) belong to no
+    family: each family's row carries their total over all stores in the week.
+    """
+    keys = ["week", "family"]
+    sold = rival_sales.withColumn("week", week_floor("date")).dropna(subset=keys)
+    sold = sold.groupBy(*keys).pivot("brand", list(rivals)).agg(F.sum("units").alias("units"), F.avg("avg_price").alias("price"))
+    seen = []
+    for audit in rival_audits:
+        (measure,) = [c for c in audit.columns if c in RIVAL_MEASURES]
+        totals = audit.groupBy("week").pivot("brand", list(rivals)).agg(F.sum(measure))
+        seen.append(totals.withColumnsRenamed({b: f"{b}_{measure}" for b in rivals}))
+    by_family = stack_measures([*[rollup_by_role(t, keys, measure_roles(t.columns), []) for t in product], sold], keys)
+    by_week = stack_measures([*[rollup_by_role(t, ["week"], measure_roles(t.columns), []) for t in store], *seen], ["week"])
+    # Both tables below have one row per calendar week.
+    return by_family.join(F.broadcast(by_week), "week", "left").join(F.broadcast(week_table), "week", "left")
 
 
 def measure_roles(columns: Sequence[str]) -> dict[str, str]:

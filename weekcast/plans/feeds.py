@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import panel as P
-from weekcast.session import cut_lineage
+from weekcast.session import cut_lineage, stage
 from weekcast.sources.feeds import Feeds, land_feeds
 from weekcast.sources.sinks import output_root
 
@@ -157,14 +157,17 @@ def feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_feeds(spark, base_dir, f"{output_root(spark)}/feeds")
 
 
-def _rival_panel(f: Feeds, master: DataFrame | None = None) -> DataFrame:
-    master = master if master is not None else cut_lineage(X.store_master(f.sell_out))
-    return P.rival_panel(
-        C.conform_rival_sales(X.rival_sales_extract(f.market_sell_out)),
+def _rival_audits(f: Feeds, master: DataFrame) -> list[DataFrame]:
+    return [
         C.weekly_rival_furniture(X.rival_furniture_extract(f.furniture_audit), master),
         C.weekly_rival_branding(X.rival_branding_extract(f.branding_audit), master),
         C.weekly_rival_shelf(X.rival_shelf_extract(f.shelf_audit, f.gaming_shelf_audit, f.display_audit), master),
-    )
+    ]
+
+
+def _rival_panel(f: Feeds, master: DataFrame | None = None) -> DataFrame:
+    master = master if master is not None else cut_lineage(X.store_master(f.sell_out))
+    return P.rival_panel(C.conform_rival_sales(X.rival_sales_extract(f.market_sell_out)), *_rival_audits(f, master))
 
 
 def rival_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,29 +176,47 @@ def rival_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rival_panel(Feeds(spark, base_dir))
 
 
-def retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The weekly own-brand panel with week context and rival columns."""
-    f = Feeds(spark, base_dir)
-    # The store dimension joins seven feeds: computed once, read by each.
-    master = cut_lineage(X.store_master(f.sell_out))
-    return P.retail_panel(
+def _own_inputs(f: Feeds, master: DataFrame) -> dict[str, DataFrame]:
+    return dict(
         sales=P.weekly_own_sales(C.conform_sales(X.own_sales_extract(f.sell_out))),
         prices=C.conform_prices(X.own_prices_extract(f.price_survey)),
         staffing=C.monthly_staffing_to_weeks(X.daily_staffing(f.staff_planning), master),
         furniture=C.weekly_furniture(X.own_furniture_extract(f.furniture_audit), master),
         branding=C.weekly_branding(X.own_branding_extract(f.branding_audit), master),
         shelf=C.weekly_shelf(X.own_shelf_extract(f.shelf_audit, f.gaming_shelf_audit, f.display_audit), master),
-        fx=X.weekly_fx(f.fx_daily),
-        campaigns=C.campaign_of_week(C.campaign_backcast(X.campaign_starts(f.campaign_calendar))),
-        rivals=_rival_panel(f, master),
     )
 
 
+def _week_table(f: Feeds) -> DataFrame:
+    """Exchange rate and campaign, one row per week."""
+    campaigns = C.campaign_of_week(C.campaign_backcast(X.campaign_starts(f.campaign_calendar)))
+    return P.null_safe_full_join(X.weekly_fx(f.fx_daily), campaigns, ["week"])
+
+
+def panel_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The own-brand panel with store and rival measures, before the week context is attached."""
+    f = Feeds(spark, base_dir)
+    # The store dimension joins seven feeds: computed once, read by each.
+    master = cut_lineage(X.store_master(f.sell_out))
+    return P.panel_rows(**_own_inputs(f, master), rivals=_rival_panel(f, master))
+
+
+def retail_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly own-brand panel with week context and rival columns."""
+    return P.attach_week_context(stage(panel_rows(spark, base_dir)), _week_table(Feeds(spark, base_dir)))
+
+
 def family_panel_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The weekly panel rolled up per week and canonical family: counts and
-    units summed (rival columns included), prices and rates averaged, the
-    week's campaign kept; rows without a family dropped."""
-    panel = retail_panel(spark, base_dir)
-    roles = P.measure_roles(panel.columns)
-    order = ["chain", "store_name", "store_id", "subfamily", "product_model"]
-    return P.rollup_by_role(panel, ["week", "family"], roles, order)
+    """Every measure of the panel per week and canonical family, each added up
+    at its own grain: own and rival units per family, store counts over all
+    stores of the week, prices and rates averaged, and the week's campaign."""
+    f = Feeds(spark, base_dir)
+    master = cut_lineage(X.store_master(f.sell_out))
+    own = _own_inputs(f, master)
+    return P.family_panel(
+        product=[own["sales"], own["prices"]],
+        store=[own[k] for k in ("staffing", "furniture", "branding", "shelf")],
+        rival_sales=C.conform_rival_sales(X.rival_sales_extract(f.market_sell_out)),
+        rival_audits=_rival_audits(f, master),
+        week_table=_week_table(f),
+    )

@@ -12,27 +12,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.config import INTERACTIVE, ForecastSettings
+from weekcast.config import ForecastSettings
 from weekcast.functions.dates import run_label as run_label_expr
 from weekcast.functions.dates import week_floor
 from weekcast.operators import evaluation as E
 from weekcast.operators import features as FT
 from weekcast.operators import forecast as M
+from weekcast.operators import per_series as PS
+from weekcast.operators.exog import attach_known_exog as _known
 from weekcast.operators.exog import long_exog
 from weekcast.operators.exog import project_exog as _project
 from weekcast.plans import series as SP
 from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
-from weekcast.sources.sinks import output_root, write_table
+from weekcast.sources.sinks import output_root, write_label, write_table
 
-# The registered jobs run the interactive preset (bounded trees); pass
-# ForecastSettings() for the full search ranges.
-_FS = INTERACTIVE
+_FS = ForecastSettings()
+# Jobs that train models keep the holdout weeks out of the training rows.
+_MODELS = ForecastSettings(holdout_safe=True)
 KEYS = ("level", "series_id")
-PREDICTION_COLUMNS = ("ds", "actual", "prediction", "error_pct", "model", "level", "series_id", "kind")
-PREDICTION_SCHEMA = (
-    "ds date, actual long, prediction long, error_pct double, model string, level string, series_id string, kind string"
+FIT_SCHEMA = (
+    "level string, model string, trial int, params string, trees int, train_rows long, train_mae double, train_rmse double"
 )
+PREDICTION_COLUMNS = ("ds", "actual", "prediction", "error_pct", "model", "level", "series_id", "kind")
 
 
 def prepared_series(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +58,7 @@ def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     calendar and exogenous columns.
     """
     prepared, _ = prepared_series(spark, base_dir)
-    return FT.training_matrix(M.featured_series(prepared))
+    return FT.training_matrix(PS.featured_series(prepared))
 
 
 def project_exog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +69,14 @@ def project_exog(spark: SparkSession, base_dir: str) -> DataFrame:
     return long_exog(_project(prepared, steps=_FS.horizon))
 
 
+def attach_known_exog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exogenous values really seen in the 8 Mondays after each series' last training week, for a
+    backtest that takes them as known.
+    """
+    prepared, _ = prepared_series(spark, base_dir)
+    return _known(prepared, _FS.horizon)
+
+
 def naive_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw holdout predictions of the three naive forecasters (last value, mean of three, same week a
     season ago).
@@ -85,6 +95,18 @@ def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.forecast_metrics(naive_raw(spark, base_dir))
 
 
+def holdout_backtest_naive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout rows of the three naive forecasters, the yardstick for the trained candidates; their
+    metrics and each series' best model are written.
+    """
+    raw = cut_lineage(naive_raw(spark, base_dir))
+    errors = E.prediction_errors(raw)
+    root = output_root(spark)
+    write_table(E.forecast_metrics(raw.where("raw is not null")), f"{root}/naive_metrics")
+    write_table(E.best_model(errors), f"{root}/naive_best_model")
+    return errors.withColumn("kind", F.lit("test")).select(*PREDICTION_COLUMNS)
+
+
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Winning naive forecaster per series by mean absolute percentage error over the first four
     holdout weeks.
@@ -92,14 +114,14 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.best_model(prediction_errors(spark, base_dir))
 
 
-def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> DataFrame:
+def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS) -> DataFrame:
     """Fit the three presets (first trial) on the pooled training matrix of
     each configured level; report each fit on its training rows."""
     prepared, _ = prepared_series(spark, base_dir, settings)
-    matrix = cut_lineage(FT.training_matrix(M.featured_series(prepared)))
+    matrix = cut_lineage(M.holdout_inputs(prepared, settings.horizon)[0])
     cands = M.fit_candidates(matrix, settings, [0])
     data = M.assembler().transform(matrix)
-    out = None
+    out = spark.createDataFrame([], FIT_SCHEMA)
     for c in cands:
         err = F.col("prediction") - F.col("label")
         part = c.model.transform(data.where(F.col("level") == F.lit(c.level))).agg(
@@ -110,11 +132,11 @@ def boosted_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings =
             F.lit(c.trial).alias("trial"), F.lit(c.params_json).alias("params"),
             F.lit(c.model.getNumTrees).alias("trees"), "train_rows", "train_mae", "train_rmse",
         )
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(part)
     return out
 
 
-def tune_trials(spark: SparkSession, base_dir: str, settings: ForecastSettings = replace(INTERACTIVE, trials=2)) -> DataFrame:
+def tune_trials(spark: SparkSession, base_dir: str, settings: ForecastSettings = replace(_MODELS, trials=2)) -> DataFrame:
     """Seeded trials per preset with per-series stop rule; one row per series, model and trial."""
     prepared, _ = prepared_series(spark, base_dir, settings)
     trials, _, _, _ = M.tune(prepared, settings)
@@ -128,25 +150,25 @@ def _backtest(spark: SparkSession, base_dir: str, settings: ForecastSettings):
     return prepared, elig, trials, best_raw, cands, actual, test
 
 
-def holdout_backtest(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> DataFrame:
+def holdout_backtest(spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS) -> DataFrame:
     """Holdout predictions of each preset per eligible series; metrics are written."""
     _, _, _, best_raw, _, actual, test = _backtest(spark, base_dir, settings)
     write_table(M.raw_metrics(best_raw, actual), f"{output_root(spark)}/backtest_metrics")
     return test
 
 
-def per_series_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> DataFrame:
+def per_series_fit(spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS) -> DataFrame:
     """Least squares fitted separately per series on its training rows; holdout rows."""
     prepared, _ = prepared_series(spark, base_dir, settings)
-    featured = M.featured_series(prepared)
+    featured = PS.featured_series(prepared)
     history = featured.where(F.col("split") == "train")
     exog = _project(history, steps=settings.horizon)
-    raw = M.per_series_fit(featured, exog, settings.horizon)
+    raw = PS.per_series_fit(featured, exog, settings.horizon)
     actual = prepared.where(F.col("split") == "test").select(*KEYS, "ds", F.col("y").alias("actual"))
     return M.test_rows(raw.withColumn("trial", F.lit(0)), actual)
 
 
-def future_forecast(spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS) -> DataFrame:
+def future_forecast(spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS) -> DataFrame:
     """Each series' winning boosted-tree candidate refitted on all history and run 8 weeks ahead."""
     prepared, _, trials, _, cands, _, test = _backtest(spark, base_dir, settings)
     win = M.winners(test, settings)
@@ -175,20 +197,21 @@ def publish_run(
     rejected: DataFrame | None = None,
     root: str | None = None,
 ) -> bool:
-    """Publish one run under its label, replacing only that label's partitions.
+    """Publish one run under its label: each table's folder of that label is replaced whole, others stay.
 
-    An empty prediction set publishes nothing and leaves every table as it was.
+    A run without predictions publishes none and leaves earlier ones as they
+    were; its rejected series are written all the same.
     """
     root = root or output_root(spark)
-    preds = predictions.withColumn("run_label", F.lit(label))
-    if preds.isEmpty():
+    if rejected is not None:
+        write_label(rejected, f"{root}/rejected_series", label)
+    predictions = cut_lineage(predictions)
+    if predictions.isEmpty():
         return False
-    write_table(preds, f"{root}/predictions", ("run_label", "level", "kind"), replace_partitions=True)
-    write_table(metrics.withColumn("run_label", F.lit(label)), f"{root}/metrics", ("run_label", "level"), replace_partitions=True)
+    write_label(predictions, f"{root}/predictions", label, ("level", "kind"))
+    write_label(metrics, f"{root}/metrics", label, ("level",))
     if registry is not None:
-        write_table(registry.withColumn("run_label", F.lit(label)), f"{root}/model_registry", ("run_label",), replace_partitions=True)
-    if rejected is not None:
-        write_table(rejected.withColumn("run_label", F.lit(label)), f"{root}/rejected_series", ("run_label",), replace_partitions=True)
+        write_label(registry, f"{root}/model_registry", label)
     return True
 
 
@@ -206,12 +229,12 @@ def register_models(
     models = spark.createDataFrame(paths, "level string, model string, trial int, params string, model_path string")
     chosen = winners_df.join(trials.where("best").select(*KEYS, "model", "trial"), [*KEYS, "model"])
     return chosen.join(F.broadcast(models), ["level", "model", "trial"]).join(scaler, list(KEYS)).select(
-        *KEYS, "model", "trial", "params", "scale_mean", "scale_sd", "model_path"
+        *KEYS, "model", "trial", "params", "scale_sd", "model_path"
     )
 
 
 def run_forecast(
-    spark: SparkSession, base_dir: str, settings: ForecastSettings = _FS, run_date: dt.date | None = None
+    spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS, run_date: dt.date | None = None
 ) -> dict[str, DataFrame]:
     """The weekly forecast: backtest, choose, refit, forecast and publish.
 
@@ -224,34 +247,34 @@ def run_forecast(
     fut, refits, scaler = M.future_forecast(prepared, win, trials, cands, settings)
     preds = test.unionByName(fut).select(*PREDICTION_COLUMNS)
     registry = register_models(spark, label, refits, win, trials, scaler)
-    rejected = elig.where(~F.col("accepted")).select(*KEYS, "null_share", "zero_share", "reason")
+    rejected = rejected_series(elig, test)
     root = output_root(spark)
-    publish_run(spark, label, preds, metrics, registry, rejected, root)
-    read = spark.read.parquet
-    out = {}
-    for name in ("predictions", "metrics", "model_registry"):
-        try:
-            out[name] = read(f"{root}/{name}").where(F.col("run_label") == label)
-        except Exception:
-            out[name] = None
-    out["rejected_series"] = rejected
-    return out
+    if publish_run(spark, label, preds, metrics, registry, rejected, root):
+        names = ("predictions", "metrics", "model_registry")
+        out = {n: spark.read.parquet(f"{root}/{n}").where(F.col("run_label") == label) for n in names}
+    else:
+        out = {"predictions": preds, "metrics": metrics, "model_registry": registry}
+    return out | {"rejected_series": rejected}
+
+
+def rejected_series(eligibility: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Series without a forecast and why: the reason of their eligibility check, or 'too short' for those that passed it."""
+    kept = F.col("accepted")
+    return (
+        eligibility.join(forecast.select(*KEYS).distinct(), list(KEYS), "left_anti")
+        .withColumn("reason", F.when(kept, "too short").otherwise(F.col("reason")))
+        .select(*KEYS, "null_share", "zero_share", "reason")
+    )
 
 
 def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published predictions of this run (test rows of every preset, future rows of the winner)."""
-    out = run_forecast(spark, base_dir)
-    preds = out["predictions"]
-    if preds is None:
-        return spark.createDataFrame([], PREDICTION_SCHEMA)
-    return preds.select(*PREDICTION_COLUMNS)
+    return run_forecast(spark, base_dir)["predictions"].select(*PREDICTION_COLUMNS)
 
 
 def model_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry rows of a forecast run: fitted winning model, parameters and scaler per series."""
-    out = run_forecast(spark, base_dir)
-    reg = out["model_registry"]
-    return reg.drop("run_label") if reg is not None else reg
+    return run_forecast(spark, base_dir)["model_registry"].drop("run_label")
 
 
 def run_publish(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -264,11 +287,9 @@ def run_publish(spark: SparkSession, base_dir: str, run_date: dt.date | None = N
     metrics = E.forecast_metrics(raw).select("model", "mae", "mape", "series_id", "level")
     label = _label(run_date)
     root = output_root(spark) + "/baseline"
-    publish_run(spark, label, preds, metrics, root=root)
-    try:
+    if publish_run(spark, label, preds, metrics, root=root):
         return spark.read.parquet(f"{root}/predictions").where(F.col("run_label") == label)
-    except Exception:
-        return preds.withColumn("run_label", F.lit(label))
+    return preds.withColumn("run_label", F.lit(label))
 
 
 # Reference SQL (DuckDB): the run label of every sales week.

@@ -15,7 +15,7 @@ from weekcast.operators import cleaning as K
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import panel as P
-from weekcast.session import cut_lineage
+from weekcast.session import stage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, write_table
 
@@ -90,13 +90,12 @@ def modelling_table(
         sales, rivals, ["week", "chain", "store_name", "store_id", "family", "subfamily"]
     )
     week_table = P.null_safe_full_join(fx, campaigns, ["week"])
-    panel = P.attach_week_context(panel, week_table, panel_weeks=P.weeks_of(sales, rivals))
-    # The imputation reads the panel twice (group statistics, then the rows).
-    panel = cut_lineage(panel)
+    # The week list and the imputation's group statistics read a few columns, the rest reads the rows.
+    panel = P.attach_week_context(stage(panel), week_table)
     panel = K.non_finite_to_null(panel).withColumn("year", F.year("week"))
     measures = K.numeric_columns(panel, exclude=("year",))
     # The imputed panel feeds two code tables and the frequency count.
-    panel = cut_lineage(K.group_mean_impute(panel, measures, ["store_id", "year"], min_share))
+    panel = stage(K.group_mean_impute(panel, measures, ["store_id", "year"], min_share))
     chain_codes = K.label_codes(panel, "chain", "chain_code")
     campaign_codes = K.label_codes(panel, "campaign", "campaign_code")
     # Code tables have one row per distinct chain or campaign name; adaptive

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,6 +49,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     from weekcast.sources.sinks import output_root
 
     d = f"{output_root(spark)}/_checkpoints"
+    # Only a local master can share a folder of this machine with its executors.
+    if not spark.sparkContext.master.startswith("local") and (d.startswith("file:") or "://" not in d and d.startswith("/")):
+        raise ValueError(f"{d} is on this machine; set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(d)
     return d
 
@@ -61,3 +66,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise df as a columnar table in the session's checkpoint folder.
+
+    For wide tables of which later steps read a few columns at a time.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekcast.session import cut_lineage
+
 OUTPUT_CONF = "weekcast.output.dir"
 
 
@@ -18,29 +20,24 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/weekcast"
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    replace_partitions: bool = False,
-) -> bool:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Overwrite a Parquet table at path; an empty input leaves it untouched.
 
-    With replace_partitions, only the partitions present in df are replaced
-    (dynamic partition overwrite); other partitions stay as they were.
-    Returns whether anything was written.
+    The rows are materialised once, so finding out whether there are any does
+    not run the plan a second time. Returns whether anything was written.
     """
+    df = cut_lineage(df)
     if df.isEmpty():
         return False
-    writer = df.write.mode("overwrite")
-    if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return True
 
 
+def write_label(df: DataFrame, path: str, label: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace everything that the table at path holds under a run label; other labels stay."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/run_label={label}")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV folder with a header row."""
     df.write.mode("overwrite").option("header", True).csv(path)
@@ -71,13 +68,13 @@ def read_csv_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return out
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(df: DataFrame, path: str) -> DataFrame:
     """Write df as the table at path and return the table as written.
 
     Reading the written table back means callers that go on to use the
     result do not recompute the plan. An empty result leaves an existing
     table untouched and is returned as is.
     """
-    if write_table(df, path, partition_by):
+    if write_table(df, path):
         return df.sparkSession.read.parquet(path)
     return df

@@ -35,9 +35,16 @@ KEYS = ("week", "store_id", "product_model")
 
 
 def row_digest(rows: DataFrame) -> Column:
-    """SHA-256 of the whole row (its JSON form), 32 bytes: the deduplication
-    state keeps this digest per distinct row instead of the row itself."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256))
+    """SHA-256 of the whole row, 32 bytes: the deduplication state keeps this
+    digest per distinct row instead of the row itself.
+
+    Values enter as text in full precision (load times down to microseconds),
+    and 0.0 and -0.0 are one value, as in a batch DISTINCT.
+    """
+    exact = [
+        (F.col(c) + F.lit(0.0) if kind in ("double", "float") else F.col(c)).cast("string").alias(c) for c, kind in rows.dtypes
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
 
 
 def weekly_units_stream(rows: DataFrame) -> DataFrame:
