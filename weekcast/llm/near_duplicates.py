@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
 
     first = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     first = cut_lineage(first)
-    links = cut_lineage(_confirmed(texts, distinct, first, similarity))
+    links = cut_lineage(_confirmed(texts, _likely(distinct, first, similarity), similarity))
     labels = connected_components(links)
 
     labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     )
     open_members = labelled.join(largest, "band").select("band", "k", "parts", "largest", "id", "component")
     second = _across_components(open_members, distinct, similarity).join(first, ["a", "b"], "left_anti")
-    more = cut_lineage(_confirmed(texts, distinct, cut_lineage(second), similarity))
+    more = cut_lineage(_confirmed(texts, cut_lineage(second), similarity))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
@@ -220,8 +220,8 @@ def _across_components(members: DataFrame, distinct: DataFrame, similarity: floa
     return blocks.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+def _likely(distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule the similarity out."""
     likely_rows = _possible(similarity)
 
     @F.pandas_udf("boolean")
@@ -231,15 +231,20 @@ def _confirmed(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similari
 
     side = {k: distinct.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"}
     near_size = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(similarity) - 1e-9
-    likely = cut_lineage(
-        pairs.join(side["a"], "a").join(side["b"], "b").where(near_size).where(possible("s_a", "s_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
+    return cut_lineage(
+        pairs.join(side["a"], "a").join(side["b"], "b").where(near_size).where(possible("s_a", "s_b", "n_a", "n_b")).select("a", "b")
     )
-    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = cut_lineage(keep_buckets(texts, ids, "doc_id").mapInPandas(_sets, "id long, items array<long>"))
     common = F.size(F.array_intersect("items_a", "items_b"))
+    either = F.size("items_a") + F.size("items_b") - common
     return (
-        likely.join(sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")), "b")
-        .where(common >= F.lit(similarity) * (F.col("n_a") + F.col("n_b") - common) - 1e-9)
+        .where(common >= F.lit(similarity) * either - 1e-9)
         .select("a", "b")
     )
