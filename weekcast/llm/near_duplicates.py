@@ -23,6 +23,8 @@ BANDS, ROWS = 40, 6
 BASE, TOP = 1.08, 3.5
 #: A pair is given up when every similarity that would do is this much less likely (natural logarithm) than the best estimate.
 DOUBT = 6.0
+#: Bins of the sample that is taken of a set's items where sketches alone leave many pairs open.
+BINS = 1024
 #: Members of a bucket that are compared with as many others in one piece of work.
 PART = 1000
 
@@ -73,6 +75,14 @@ def sketch(items: np.ndarray) -> np.ndarray:
     return np.clip((TOP - np.log(variate)) / np.log(BASE), 0, 255).astype(np.uint8)
 
 
+def sample(items: np.ndarray) -> np.ndarray:
+    """One byte for each of BINS equal ranges of hashes: a digest (1 to 255) of the set's least item there, 0 for none."""
+    bins, first = np.unique(items >> np.uint64(64 - BINS.bit_length() + 1), return_index=True)
+    out = np.zeros(BINS, np.uint8)
+    out[bins.astype(np.int64)] = items[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
 
@@ -98,6 +108,27 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["doc_id"], "items": items})
 
 
+def _samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes = _WordHashes()
+    for batch in batches:
+        samples = [sample(shingles(_words(t), hashes)).tobytes() for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["doc_id"], "sample": samples})
+
+
+def sample_allows(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, similarity: float) -> np.ndarray:
+    """For rows of samples and their set sizes: False where at least `similarity` is all but impossible.
+
+    The bins that either set fills are a sample, without replacement, of the
+    union. The more of the union it covers, the less chance is left in it, so
+    sets of few items are told apart almost exactly.
+    """
+    filled = ((x | y) > 0).sum(axis=1)
+    share = np.clip(((x == y) & (x > 0)).sum(axis=1) / np.maximum(filled, 1), 1e-9, 1 - 1e-9)
+    left = 1 - np.minimum(filled * (1 + similarity) / (n_x + n_y), 0.95)
+    unlikely = share * np.log(share / similarity) + (1 - share) * np.log((1 - share) / max(1 - similarity, 1e-9))
+    return (share >= similarity) | (filled * unlikely / left <= DOUBT)
+
+
 def _possible(similarity: float):
     """A function of rows of registers and their set sizes: False where at least `similarity` is all but impossible."""
     grid = np.append(np.linspace(0, 1, 101), similarity)
@@ -167,7 +198,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
         .select("band", "largest", "parts")
     )
     open_members = labelled.join(largest, "band").select("band", "k", "parts", "largest", "id", "component")
-    second = _across_components(open_members, distinct, similarity).join(first, ["a", "b"], "left_anti")
+    second = _across_components(open_members, distinct, texts, similarity).join(first, ["a", "b"], "left_anti")
     more = cut_lineage(_confirmed(texts, cut_lineage(second), similarity))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
@@ -183,19 +214,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     )
 
 
-def _across_components(members: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+def _across_components(members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Likely pairs (a, b) of a bucket whose documents are in different components so far.
 
     A large bucket is cut into parts of about PART members, and each two parts
-    are compared in a task of their own. Sketches are compared there, so that
-    only pairs which may reach the similarity leave it, each from the first
-    band that both documents share.
+    are compared in a task of their own. Sketches, then samples of the sets, are
+    compared there, so that only pairs which may reach the similarity leave it,
+    each from the first band that both documents share.
     """
     possible = _possible(similarity)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         ids, n, component, part = (block[c].to_numpy() for c in ("id", "n", "component", "part"))
         registers = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), BANDS * ROWS)
+        samples = np.frombuffer(b"".join(block["sample"]), np.uint8).reshape(len(block), BINS)
         bands = registers.reshape(len(block), BANDS, ROWS)
         k, largest, within = block["k"].iloc[0], block["largest"].iloc[0], block["i"].iloc[0] == block["j"].iloc[0]
         found = []
@@ -206,16 +238,19 @@ def _across_components(members: DataFrame, distinct: DataFrame, similarity: floa
             y = np.flatnonzero(other if within else other & (part != part[x]))
             y = y[~(bands[y, :k] == bands[x, :k]).all(axis=2).any(axis=1)]
             y = y[possible(registers[np.full(len(y), x)], registers[y], n[np.full(len(y), x)], n[y])]
+            y = y[sample_allows(samples[x], samples[y], n[x], n[y], similarity)]
             found += [(min(ids[x], i), max(ids[x], i)) for i in ids[y]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
+    members = cut_lineage(members)
+    samples = keep_buckets(texts, members.select(F.col("id").alias("doc_id")), "doc_id").mapInPandas(_samples, "id long, sample binary")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     blocks = (
         members.withColumn("part", part)
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("i", F.least("part", "with"))
         .withColumn("j", F.greatest("part", "with"))
-        .join(distinct.select("id", "n", "sketch"), "id")
+        .join(distinct.select("id", "n", "sketch").join(samples, "id"), "id")
     )
     return blocks.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
 
