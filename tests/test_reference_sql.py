@@ -8,6 +8,7 @@ from tests.oracle import compare, duck
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import rollup as R
+from weekcast.operators.recode_gaps import RECODE_GAPS_SQL
 from weekcast.plans import feeds, forecasting, insights, prep, series
 
 CASES = {
@@ -46,6 +47,7 @@ CASES = {
     "subfamily_correlation": (insights.subfamily_correlation, insights.SUBFAMILY_CORRELATION_SQL),
     "chain_family_correlation": (insights.chain_family_correlation, insights.CHAIN_FAMILY_CORRELATION_SQL),
     "sparse_column_prune": (prep.sparse_column_prune, prep.SPARSE_COLUMN_PRUNE_SQL),
+    "recode_gaps": (prep.recode_gaps, RECODE_GAPS_SQL),
     "label_encode": (prep.label_encode, prep.LABEL_ENCODE_SQL),
     "date_split": (prep.date_split, prep.DATE_SPLIT_SQL),
     "frequent_series_filter": (prep.frequent_series_filter, prep.FREQUENT_SERIES_FILTER_SQL),

@@ -69,17 +69,21 @@ def attach_stores(df: DataFrame, master: DataFrame, how: str = "inner") -> DataF
     return df.join(m, on="store_id", how=how)
 
 
-def monthly_staffing_to_weeks(staffing: DataFrame, master: DataFrame, bounds: Bounds = _B) -> DataFrame:
-    """Monthly shift totals per store repeated on each Monday of the month."""
+def weekly_staffing(staffing: DataFrame, bounds: Bounds = _B) -> DataFrame:
+    """Monthly shift totals per store code repeated on each Monday of the month."""
     monthly = (
         staffing.where(F.col("store_id").isNotNull())
         .groupBy(F.trunc("date", "month").alias("month"), "store_id")
         .agg(F.sum("staff_count").cast("long").alias("staff_count"))
     )
-    weekly = monthly.select(
+    return monthly.select(
         F.explode(mondays_of_month("month")).alias("week"), "store_id", "staff_count"
     ).where(F.col("week") < F.lit(bounds.date_until))
-    return attach_stores(weekly, master, how="left").select("week", *STORE_KEYS, "staff_count")
+
+
+def monthly_staffing_to_weeks(staffing: DataFrame, master: DataFrame, bounds: Bounds = _B) -> DataFrame:
+    """The weekly staffing with the store dimension attached."""
+    return attach_stores(weekly_staffing(staffing, bounds), master, how="left").select("week", *STORE_KEYS, "staff_count")
 
 
 def weekly_store_sum(

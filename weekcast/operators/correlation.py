@@ -24,7 +24,7 @@ def average_rank(col: str, part: Sequence[str]) -> F.Column:
 def spearman_drivers(
     weekly: DataFrame, target: str, variables: Sequence[str], keys: Sequence[str] = ("series_id",)
 ) -> DataFrame:
-    """One row per series and variable: Spearman correlation with the target."""
+    """One row per series and variable: Spearman correlation with the target, and the number of pairs behind it."""
     keys = list(keys)
     stack = weekly.select(
         *keys,
@@ -39,8 +39,11 @@ def spearman_drivers(
     corr = ranked.groupBy(*part).agg(
         F.try_divide(
             F.covar_samp("_rx", "_rt"), F.stddev_samp("_rx") * F.stddev_samp("_rt")
-        ).alias("correlation")
+        ).alias("correlation"),
+        F.count("*").alias("pairs"),
     )
     # Variables without any complete pair still get a row with a null correlation.
     combos = stack.select(*part).distinct()
-    return combos.join(corr, part, "left").select(*keys, "variable", F.col("correlation").cast("double"))
+    return combos.join(corr, part, "left").select(
+        *keys, "variable", F.col("correlation").cast("double"), F.coalesce("pairs", F.lit(0)).alias("pairs")
+    )

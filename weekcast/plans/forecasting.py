@@ -22,6 +22,7 @@ from weekcast.operators import per_series as PS
 from weekcast.operators.exog import attach_known_exog as _known
 from weekcast.operators.exog import long_exog
 from weekcast.operators.exog import project_exog as _project
+from weekcast.operators.store_split import split_over_stores, store_shares
 from weekcast.plans import series as SP
 from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
@@ -168,12 +169,22 @@ def per_series_fit(spark: SparkSession, base_dir: str, settings: ForecastSetting
     return M.test_rows(raw.withColumn("trial", F.lit(0)), actual)
 
 
-def future_forecast(spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS) -> DataFrame:
-    """Each series' winning boosted-tree candidate refitted on all history and run 8 weeks ahead."""
+def _future(spark: SparkSession, base_dir: str, settings: ForecastSettings) -> tuple[DataFrame, DataFrame]:
     prepared, _, trials, _, cands, _, test = _backtest(spark, base_dir, settings)
     win = M.winners(test, settings)
     rows, _, _ = M.future_forecast(prepared, win, trials, cands, settings)
-    return rows
+    return prepared, rows
+
+
+def future_forecast(spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS) -> DataFrame:
+    """Each series' winning boosted-tree candidate refitted on all history and run 8 weeks ahead."""
+    return _future(spark, base_dir, settings)[1]
+
+
+def store_demand_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each family's 8-week forecast split over its stores by their units in the family's last 12 weeks."""
+    prepared, forecast = _future(spark, base_dir, _MODELS)
+    return split_over_stores(forecast, store_shares(SP.scope_filter(spark, base_dir), prepared))
 
 
 def _label(run_date: dt.date | None) -> str:

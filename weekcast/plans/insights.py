@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.config import Bounds
-from weekcast.functions.dates import week_floor, week_next
+from weekcast.config import TRACKED_RIVALS, Bounds
+from weekcast.functions.dates import week_ceil, week_floor, week_next
 from weekcast.functions.recode import CAMPAIGN_ORDINAL, FAMILY_MAP, SUBFAMILY_MAP, recode, repair_placeholder
+from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators.correlation import spearman_drivers
 from weekcast.operators.decompose import gate_fill_decompose
+from weekcast.operators.panel import stack_measures
 from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, publish
@@ -87,7 +89,52 @@ def driver_correlation(feeds: Feeds, kind: str, since: dt.date) -> DataFrame:
     camp = campaign_ordinal_by_week(feeds.campaign_calendar)
     # Both week tables have one row per calendar week: broadcast is size-bounded.
     joined = weekly.join(F.broadcast(fx), "ds", "left").join(F.broadcast(camp), "ds", "left")
-    return spearman_drivers(joined, "units", DRIVERS, ["series_id"])
+    return spearman_drivers(joined, "units", DRIVERS, ["series_id"]).drop("pairs")
+
+
+def panel_driver_weeks(feeds: Feeds, since: dt.date, rivals: Sequence[str] = TRACKED_RIVALS) -> DataFrame:
+    """One row per family and week of own sales with every measure that may drive its units.
+
+    Prices and rival sales belong to the family. Staff, furniture, branding
+    and displays are totals over all store codes of the week, and so the same
+    for every family. Means are rounded, so that equal ones rank as ties.
+    """
+    keys = ["series_id", "ds"]
+    own = weekly_units(feeds.sell_out, "family", since).select(*keys, F.col("y").alias("units"), F.round("price", 6).alias("price"))
+    survey = C.conform_prices(X.own_prices_extract(feeds.price_survey)).groupBy(
+        F.col("family").alias("series_id"), F.col("week").alias("ds")
+    ).agg(F.round(F.avg("avg_price"), 6).alias("survey_price"))
+    sold = (
+        C.conform_rival_sales(X.rival_sales_extract(feeds.market_sell_out), rivals)
+        .groupBy(F.col("family").alias("series_id"), week_floor("date").alias("ds"))
+        .pivot("brand", list(rivals))
+        .agg(F.sum("units").alias("units"), F.round(F.avg("avg_price"), 6).alias("price"))
+    )
+    shelves = (feeds.shelf_audit, feeds.gaming_shelf_audit, feeds.display_audit)
+    own_audits = {
+        "furniture_count": X.own_furniture_extract(feeds.furniture_audit),
+        "branding_count": X.own_branding_extract(feeds.branding_audit),
+        "display_count": C.with_display_count(X.own_shelf_extract(*shelves)),
+    }
+    rival_audits = {
+        "furniture_count": X.rival_furniture_extract(feeds.furniture_audit),
+        "branding_count": X.rival_branding_extract(feeds.branding_audit),
+        "display_count": C.with_display_count(X.rival_shelf_extract(*shelves)),
+    }
+    weekly = [
+        C.weekly_staffing(X.daily_staffing(feeds.staff_planning)).groupBy(F.col("week").alias("ds")).agg(F.sum("staff_count").alias("staff_count")),
+        X.weekly_fx(feeds.fx_daily).select(F.col("week").alias("ds"), F.round("fx_rate", 6).alias("fx_rate")),
+        campaign_ordinal_by_week(feeds.campaign_calendar),
+    ]
+    for measure, audit in own_audits.items():
+        by_week = audit.where("store_id is not null").groupBy(week_ceil("date").alias("ds"))
+        weekly.append(by_week.agg(F.sum(measure).alias(measure)))
+    for measure, audit in rival_audits.items():
+        by_week = audit.where("store_id is not null").groupBy(week_ceil("date").alias("ds")).pivot("brand", list(rivals))
+        weekly.append(by_week.agg(F.sum(measure)).withColumnsRenamed({b: f"{b}_{measure}" for b in rivals}))
+    context = stack_measures(weekly, ["ds"])
+    # The context has one row per calendar week: broadcast is size-bounded.
+    return own.join(survey, keys, "left").join(sold, keys, "left").join(F.broadcast(context), "ds", "left")
 
 
 def _job(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -120,6 +167,16 @@ def family_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, driver_correlation(Feeds(spark, base_dir), "family", _B.date_from), "family_correlation")
 
 
+def panel_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spearman correlation of every panel measure with weekly units per family, and the weeks behind it;
+    written and returned.
+    """
+    weeks = cut_lineage(panel_driver_weeks(Feeds(spark, base_dir), _B.date_from))
+    measures = [c for c in weeks.columns if c not in ("series_id", "ds")]
+    found = spearman_drivers(weeks, "units", measures, ["series_id"]).withColumnRenamed("pairs", "weeks")
+    return _job(spark, found, "panel_drivers")
+
+
 def subfamily_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Demand-driver Spearman correlations per subfamily; written and returned."""
     return _job(spark, driver_correlation(Feeds(spark, base_dir), "subfamily", _B.date_from), "subfamily_correlation")

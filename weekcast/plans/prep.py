@@ -15,6 +15,7 @@ from weekcast.operators import cleaning as K
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import panel as P
+from weekcast.operators import recode_gaps as G
 from weekcast.session import stage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, write_table
@@ -35,6 +36,12 @@ def sparse_column_prune(
     return K.filled_share_report(Feeds(spark, base_dir).sell_out, threshold, keep)
 
 
+def recode_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw categories and brands that no recode table knows, with the rows and units that drop out because of them."""
+    feeds = Feeds(spark, base_dir)
+    return G.recode_gaps({name: feeds.get(name) for name in G.RECODED})
+
+
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Integer codes of the chain names of own sales."""
     chains = Feeds(spark, base_dir).sell_out.select(F.col("cadena").alias("chain"))
