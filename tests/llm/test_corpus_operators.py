@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from weekcast.llm.contamination import find_benchmark_passages
 from weekcast.llm.exact import exact_duplicates
 from weekcast.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
 from weekcast.llm.mixing import mix_sources
-from weekcast.llm.near_duplicates import near_duplicates
+from weekcast.llm.near_duplicates import near_duplicates, sample, sample_allows
 
 WORDS = [a + b for a in "ka lo mi ne ru so ti va".split() for b in "ba de fi go hu ja ke li mo nu".split()]
 #: Null, empty, blank, long, non-ASCII and odd-spaced texts.
@@ -150,3 +151,18 @@ def test_operators_take_empty_tables_and_repeated_rows(spark):
         assert find_benchmark_passages(table, tests).count() == rows
         assert mix_sources(table, ["band", "hash"], {}, budget_share=1.0).count() == rows
     assert find_benchmark_passages(docs, tests.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_samples_rule_out_only_pairs_below_the_similarity():
+    rng = np.random.default_rng(5)
+    for n in (1, 8, 200, 3000):
+        for share, keep in ((0.76, True), (0.75, True), (1.0, True), (0.4, False)):
+            common = round(2 * n * share / (1 + share))
+            pool = rng.integers(0, 2**63, 2 * n - common, dtype=np.uint64) * np.uint64(2)
+            x, y = np.sort(pool[:n]), np.sort(pool[n - common :])
+            exact = common / len(pool)
+            got = sample_allows(sample(x)[None], sample(y)[None], np.array([n]), np.array([n]), 0.75)[0]
+            if exact >= 0.75:
+                assert got
+            elif not keep and n >= 200:
+                assert not got
