@@ -22,6 +22,7 @@ from weekcast.operators import per_series as PS
 from weekcast.operators.exog import attach_known_exog as _known
 from weekcast.operators.exog import long_exog
 from weekcast.operators.exog import project_exog as _project
+from weekcast.operators.rollup import LEVELS
 from weekcast.operators.store_split import split_over_stores, store_shares
 from weekcast.plans import series as SP
 from weekcast.session import cut_lineage
@@ -283,6 +284,15 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_forecast(spark, base_dir)["predictions"].select(*PREDICTION_COLUMNS)
 
 
+def all_levels_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published predictions of a run over all seven hierarchy levels, each with models of its own.
+
+    A level without series to train on is passed over.
+    """
+    settings = replace(_MODELS, levels=tuple(LEVELS))
+    return run_forecast(spark, base_dir, settings)["predictions"].select(*PREDICTION_COLUMNS)
+
+
 def model_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry rows of a forecast run: fitted winning model, parameters and scaler per series."""
     return run_forecast(spark, base_dir)["model_registry"].drop("run_label")
