@@ -60,8 +60,7 @@ def draw_params(preset: str, trial: int, settings: ForecastSettings) -> dict:
     Ranges: trees 50-400 for all; plain: learning rate 0.01-0.2, depth 4-12;
     sampled: rate 0.001-0.3, depth 4-12, row and feature sampling 0.5-1,
     leaf size 1-100; binned: rate 1e-5-0.1 (log), depth 4-10, leaf size
-    1-50, bins 32-255, absolute or squared loss. max_iter_cap and
-    max_depth_cap bound the drawn size of a fit.
+    1-50, bins 32-255, absolute or squared loss.
     """
     rng = random.Random(f"{settings.seed}:{preset}:{trial}")
     p: dict = {"maxIter": rng.randint(50, 400)}
