@@ -6,7 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from weekcast.config import ForecastSettings
 from weekcast.operators import forecast as M
@@ -71,6 +73,17 @@ def test_boosted_trees_beat_the_last_value_on_a_seasonal_series(spark):
     assert sum(abs(r.prediction - r.actual) for r in got) < sum(abs(last - r.actual) for r in got)
 
 
+def test_a_fit_learns_from_the_newest_weeks_too(spark):
+    rows = [(Vectors.dense(float(t)), 5.0 if t >= 88 else 0.0, t >= 88) for t in range(100)]
+    schema = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()), StructField("recent", BooleanType())])
+    matrix = spark.createDataFrame(rows, schema)
+    params = {"maxIter": 3, "maxDepth": 2}
+    got = M.fit_gbt(matrix, params, 1)
+    assert got.predict(Vectors.dense(95.0)) == pytest.approx(5.0, abs=0.5)
+    short = M.fit_gbt(matrix.withColumn("recent", F.lit(False)), params, 1)
+    assert short.getNumTrees == 3
+
+
 def test_levels_are_modelled_independently_and_empty_ones_skipped(spark):
     settings = ForecastSettings(levels=("F", "S", "CF"))
     both = prepared(spark).unionByName(prepared(spark, sid="B").withColumn("level", F.lit("S")))

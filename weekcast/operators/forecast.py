@@ -44,7 +44,7 @@ PAST_MEANS = (4, 8, 12, 26)
 SEASONS = (12, 52)
 #: A series with fewer known weeks is too short to be described.
 MIN_HISTORY = max(PAST_LAGS) + 1
-#: Last training weeks of a series that a fit is checked on: trees are added only while these get better.
+#: Last training weeks of a series that set the number of trees: as many as make a fit without these weeks predict them better.
 CHECK_WEEKS = 12
 #: Training rows that one partition holds; boosting runs many small steps, so small levels use few partitions.
 PARTITION_ROWS = 50_000
@@ -90,14 +90,18 @@ def assembler() -> VectorAssembler:
 
 
 def fit_gbt(matrix: DataFrame, params: dict, seed: int) -> GBTRegressionModel:
-    """Fit one boosted-tree regressor on an assembled training matrix.
+    """Fit one boosted-tree regressor on all rows of an assembled training matrix.
 
-    Up to params['maxIter'] trees are added, as long as the error on the
-    `recent` rows falls.
+    A first fit leaves the `recent` rows out and adds up to params['maxIter']
+    trees, as long as the error on those rows falls. The model returned has
+    that many trees, trained on every row; without `recent` rows it has
+    params['maxIter'].
     """
-    return GBTRegressor(
-        featuresCol="features", labelCol="label", validationIndicatorCol="recent", validationTol=0.001, seed=seed, **params
-    ).fit(matrix)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", seed=seed, **params)
+    if matrix.where("recent").isEmpty():
+        return gbt.fit(matrix)
+    checked = gbt.fit(matrix, {gbt.validationIndicatorCol: "recent", gbt.validationTol: 0.001})
+    return gbt.fit(matrix, {gbt.maxIter: checked.getNumTrees})
 
 
 @dataclass
