@@ -11,7 +11,7 @@ from weekcast.llm.language import fit_language_model, identify_language
 from weekcast.llm.pages import extract_main_text
 from weekcast.llm.resampling import kth_largest, resample
 from weekcast.llm.tokens import PATTERN, count_tokens, load_ranks
-from weekcast.llm.toxicity import Restorer, fit_toxicity, letter_triples, score_toxicity
+from weekcast.llm.toxicity import Restorer, fit_toxicity, letter_triples, score_toxicity, words_of
 
 ODD = [None, "", " \n ", "12 + 3", "x" * 30_000, "Ünï çødé", "\x00 ퟿", "🙂🙂 !!"]
 SYLLABLES = {"aa": "ka lo mi ne ru".split(), "bb": "sch ung eit ber ich".split(), "cc": "que eau oux ais ent".split()}
@@ -79,6 +79,15 @@ def test_disguised_words_are_restored(spark):
     assert [restorer.restore(w) for w in ("1d10t", "idiooooot", "s.t.u.p.1.d", "l0$er")] == ["idiot", "idiot", "stupid", "loser"]
 
 
+def test_disguised_words_are_found_in_tokens_of_any_length(spark):
+    text = "the idiot said a stupid word and the loser was angry about that stupid idiot " * 20
+    restorer = Restorer(letter_triples(spark.createDataFrame([(text,)], "text string")))
+    # Insults and texts without white space, made up for the test.
+    tokens = ["idi" + "o" * 100 + "t", "well,1d10t", "so,it,was,said," * 10 + "you,1d10t,there", "stop!" * 20 + "1d10t!now",
+              "one.more.word." * 10 + "1d10t", "go,on," * 20 + "id-10t,now", "1a,3," * 20_000 + "1d10t", "a" + "1" * 100_000 + ",1d10t"]
+    assert [t[:20] for t in tokens if "idiot" not in words_of(t, restorer, {})] == []
+
+
 def test_toxic_documents_are_found_when_spelled_differently(spark):
     rng = random.Random(3)
     rows = []

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[a-z].*[0-9@$!|+].*[a-z]|[0-9@$!|+][a-z]{2}|([^\W\d_])\1\1|[a-z][.\-_*][a-z][.\-_*][a-z]")
+_DISGUISED = re.compile(r"[a-z](?=[^a-z]*[a-z])[^a-z]*[0-9@$!|+]|[0-9@$!|+][a-z]{2}|([^\W\d_])\1\1|[a-z][.\-_*][a-z][.\-_*][a-z]")
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){3,}(?!\w)")
+#: Where words can meet inside a token: at signs that neither join nor stand for letters, at those that join too, and at any sign.
+_CUTS = (re.compile(r"[^\w@$!|+.\-*]+"), re.compile(r"(?:[^\w@$!|+]|_)+"), re.compile(r"[\W_]+"))
 #: Lengths of word beginnings that can mark a document, beside whole words.
 STEMS = (4, 5, 6, 7, 8)
 
@@ -79,10 +81,11 @@ class Restorer:
                 times = (1, 2) if run - i > 2 else (run - i,)
                 steps.append([x * n for x in letters for n in times])
             i = run
-        paths = {(0, 0): (0.0, "")}
+        # A path links to the one before it, so that long words take time in proportion to their length.
+        paths = {(0, 0): (0.0, None)}
         for options in [*steps, [" "]]:
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, before) in paths.items():
                 for option in options:
                     x, y, s = a, b, score
                     for c in option:
@@ -90,9 +93,25 @@ class Restorer:
                         s += self.log[x][y][z]
                         x, y = y, z
                     if (x, y) not in ahead or s > ahead[x, y][0]:
-                        ahead[x, y] = (s, text + option)
+                        ahead[x, y] = (s, (before, option))
             paths = ahead
-        return max(paths.values())[1].strip()
+        best = max(score for score, _ in paths.values())
+        return max(self.spelled(path) for score, path in paths.values() if score == best).strip()
+
+    @staticmethod
+    def spelled(path: tuple | None) -> str:
+        parts = []
+        while path:
+            path, option = path
+            parts.append(option)
+        return "".join(reversed(parts))
+
+    def plain(self, token: str) -> set[str]:
+        """Plain spellings of a token and of the words that signs part in it, as far as they are disguised."""
+        if not _DISGUISED.search(token):
+            return set()
+        parts = {token, *(part for cut in _CUTS for part in cut.split(token))}
+        return {self.restore(part) for part in parts if _DISGUISED.search(part)}
 
 
 def words_of(text: str | None, restorer: Restorer, memory: dict[str, list[str]]) -> set[str]:
@@ -104,10 +123,7 @@ def words_of(text: str | None, restorer: Restorer, memory: dict[str, list[str]])
         if words is None:
             if len(memory) > 300_000:
                 memory.clear()
-            words = _WORD.findall(token)
-            if len(token) <= 60 and _DISGUISED.search(token):
-                words.append(restorer.restore(token))
-            memory[token] = words
+            words = memory[token] = [*_WORD.findall(token), *restorer.plain(token)]
         found.update(words)
     for spaced in _SPACED.findall(low):
         # The first letter may be a word of its own, as in 'a s p a c e d word'.
