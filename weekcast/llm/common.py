@@ -52,3 +52,24 @@ def broadcast_if_small(small: DataFrame, most_rows: int = 100_000) -> DataFrame:
     small = cut_lineage(small)
     return F.broadcast(small) if small.count() <= most_rows else small
 
+
+
+def join_spread(rows: DataFrame, table: DataFrame, on: list[str], n: str, spread: Column) -> DataFrame:
+    """Left join of `rows` with `table`, which has one row per key and in `n` about how many rows carry that key.
+
+    A key that more than a thousandth of all rows carry would fill a task of
+    its own. There are fewer than a thousand such keys, so they are broadcast,
+    and their rows are dealt over all tasks by `spread`, which should differ
+    from row to row.
+    """
+    table = cut_lineage(table)
+    total = table.agg(F.sum(n)).first()[0] or 0
+    is_hot = F.col(n) * 1000 > F.lit(total)
+    values = F.struct(*[c for c in table.columns if c not in on])
+    hot = table.where(is_hot).select(*on, values.alias("_hot"))
+    cold = table.where(~is_hot).select(*on, F.lit(0).cast("long").alias("_deal"), values.alias("_cold"))
+    dealt = rows.join(F.broadcast(hot), on, "left").withColumn("_deal", F.when(F.col("_hot").isNull(), 0).otherwise(spread.bitwiseOR(F.lit(1))))
+    found = F.coalesce("_hot", "_cold")
+    return dealt.join(cold, [*on, "_deal"], "left").select(
+        *rows.columns, *[found[c].alias(c) for c in table.columns if c not in on]
+    )

@@ -16,6 +16,7 @@ from weekcast.llm.mixing import mix_sources
 from weekcast.llm.near_duplicates import near_duplicates
 from weekcast.llm.pages import extract_main_text
 from weekcast.llm.resampling import resample
+from weekcast.llm.simhash import simhash_groups
 from weekcast.llm.tokens import count_tokens
 from weekcast.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -115,3 +116,9 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out("doc_id")))
     found = identify_language(docs.select("doc_id", "text"), model, reject_below=0.0)
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash of every document, in hexadecimal, and the group of documents at most two bits apart from one another."""
+    groups = simhash_groups(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
