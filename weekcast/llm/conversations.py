@@ -262,7 +262,8 @@ def prefix_tree(
     start = cut_lineage(start)
 
     small, settled = split_components(start, prefixes, piece)
-    work = small.withColumn("is_top", F.col("node") == F.col("top"))
+    # First turns have no parent yet. A null would turn the ids of a task into floating-point numbers.
+    work = small.withColumn("is_top", F.col("node") == F.col("top")).withColumn("parent_conv", F.coalesce("parent_conv", "conv"))
     weight = work.where("is_top").agg(F.sum("weight")).first()[0] or 0
     task = F.pmod(F.xxhash64("top"), F.lit(weight // piece + 1)).alias("task")
     sums = work.groupBy(task).applyInPandas(_add_up, "conv long, depth long, leaves long, saved long")
