@@ -108,7 +108,8 @@ def mix_sources(
         leaf_budgets(leaves, len(levels), weights, budget_share, max_epochs).select(
             "_leaf",
             F.coalesce(full, F.lit(0)).alias("_full"),
-            (F.col("budget") - F.coalesce(full, F.lit(0)) * F.col("tokens")).alias("_left"),
+            # Rounding may put a budget of whole epochs a trace below them.
+            F.greatest(F.col("budget") - F.coalesce(full, F.lit(0)) * F.col("tokens"), F.lit(0.0)).alias("_left"),
         )
     )
 
@@ -136,7 +137,7 @@ def mix_sources(
     )
     # With no document of the last part inside the budget, the prefix ends where that part begins.
     begins = F.expr(f"shiftleft(_part, {64 - CUT_PARTS_BITS})") - F.when(F.col("_part") > -(1 << (CUT_PARTS_BITS - 1)), 1).otherwise(0)
-    cuts = broadcast_if_small(plan.join(cuts.withColumn("_cut", F.coalesce("_cut", begins)), "_leaf").select("_leaf", "_full", "_cut"))
+    cuts = broadcast_if_small(plan.join(cuts.withColumn("_cut", F.coalesce("_cut", begins)), "_leaf", "left").select("_leaf", "_full", "_cut"))
     epochs = F.col("_full") + F.when(place(F.col(doc_id)) <= F.col("_cut"), 1).otherwise(0)
     return (
         docs.withColumn("_leaf", leaf)
