@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekcast.session import cut_lineage, stage
+
 #: Benchmark text that one search pass holds, in bytes; more is searched in further passes.
 PASS_BYTES = 4 << 20
 
@@ -19,7 +21,7 @@ _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b in _WORD else 32 for b in range(256)
 )
 
-HITS = "doc_id long, n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
+HITS = "n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -103,15 +105,21 @@ def find_benchmark_passages(
     texts have no words. An item without an id marks words but is not listed.
 
     Documents are searched where they are read. The benchmark goes to the
-    executors in passes of at most PASS_BYTES of text, so memory stays
-    bounded however many test sets there are; only with several passes are
-    their findings, without the texts, brought together by doc_id (rows that
-    share an id then become one).
+    executors in passes of at most PASS_BYTES of text, one at a time, so memory
+    stays bounded however many test sets there are. With several passes the
+    findings, without the texts, are brought together row by row. Rows that share
+    an id, or have none, stay apart.
     """
     spark = docs.sparkSession
     tests = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
+    # Ids travel as text: next to a null, numbers would become floating-point ones in Python.
+    rows_in = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    if passes > 1:
+        rows_in = stage(rows_in.withColumn("row", F.monotonically_increasing_id()))
+    else:
+        rows_in = rows_in.withColumn("row", F.lit(0).cast("long"))
     found = []
     for k in range(passes):
         part = tests.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k) if passes > 1 else tests
@@ -121,27 +129,31 @@ def find_benchmark_passages(
             searches = build_searches(shared.value, window)
             for batch in batches:
                 rows = []
-                for i, t in zip(batch["doc_id"], batch["text"]):
+                for row, i, t in zip(batch["row"], batch["doc_id"], batch["text"]):
                     words = words_of(t)
                     spans, items = search_words(words, searches)
-                    rows.append((i, len(words), [{"start": a, "stop": b} for a, b in spans], sorted(items)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "spans", "items"])
-
-        schema = HITS.replace("doc_id long", f"doc_id {docs.schema[doc_id].dataType.simpleString()}")
-        found.append(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(search, schema))
+                    rows.append((row, i, len(words), [{"start": a, "stop": b} for a, b in spans], sorted(items)))
+                yield pd.DataFrame(rows, columns=["row", "doc_id", "n_words", "spans", "items"])
+
+        hits = rows_in.mapInPandas(search, "row long, doc_id string, " + HITS)
+        if passes > 1:
+            hits = cut_lineage(hits)
+            shared.destroy()
+        found.append(hits)
     if passes == 1:
         hits = found[0]
     else:
         together = found[0]
         for more in found[1:]:
             together = together.unionByName(more)
-        hits = together.groupBy("doc_id").agg(
+        hits = together.groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             _merge(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", "items")
+    return hits.select(F.col("doc_id").cast(docs.schema[doc_id].dataType).alias("doc_id"), "n_words", n_hit.alias("n_hit"), "spans", "items")
 
 
 def _merge(spans):
