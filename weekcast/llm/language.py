@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 
 BUCKET_BITS, WIDTH = 12, 16
+#: Fewest texts that a language is learned from where it has them.
+LEAST_TEXTS = 20
 _BUCKETS = 1 << BUCKET_BITS
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Runs are taken over lower-case letters and spaces: ASCII digits and punctuation say nothing of the language.
 _KEEP = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b"\t\n\x0b\f\r" else b for b in range(256))
 _DROP = bytes(b for b in range(128) if not (65 <= b <= 90 or 97 <= b <= 122 or b in b" \t\n\x0b\f\r"))
@@ -93,17 +93,20 @@ def train(profiles: np.ndarray, languages: list[str], epochs: int = 30, rate: fl
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 3000) -> LanguageModel | None:
-    """Learn from about sample_rows distinct texts, spread evenly over the languages; None without labelled texts.
+    """Learn from about sample_rows distinct texts, spread evenly over all languages; None without labelled texts.
+
+    With very many languages there are more texts, as each language has LEAST_TEXTS if that many are labelled.
 
     Texts are drawn by their own hash, so a text that many rows copy is drawn
     once. Only their profiles reach the driver (16 KB each).
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(500).collect()}
+    counts = {r[0]: r[1] for r in known.groupBy(lang).count().orderBy(lang).collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, sample_rows / len(counts) / n))])
-    place = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
+    each = max(sample_rows / len(counts), LEAST_TEXTS)
+    shares = known.sparkSession.createDataFrame([(k, min(1.0, each / n)) for k, n in counts.items()], "lang string, _share double")
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -111,10 +114,11 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
 
     drawn = (
         known.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-        .where(place < F.try_element_at(share, F.col("lang")))
+        .join(F.broadcast(shares), "lang")
+        .where(place < F.col("_share"))
         .dropDuplicates(["text"])
         .mapInPandas(profiles, "lang string, profile binary")
-        .limit(2 * sample_rows)
+        .limit(int(2 * each * len(counts)))
         .toPandas()
         .sort_values(["lang", "profile"])
     )
@@ -137,7 +141,7 @@ def identify_language(
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = []
         for t in texts:
-            if model is None or not t or not _LETTER.search(t):
+            if model is None or not any(map(str.isalpha, t or "")):
                 out.append((UNKNOWN, 0.0))
                 continue
             p = model.probabilities(profile(t)[None, :])[0]
