@@ -123,3 +123,13 @@ def test_the_kth_largest_is_found_by_narrowing(spark, k):
     values = np.round(np.random.default_rng(5).normal(size=1000) ** 3, 2)
     rows = spark.createDataFrame([(float(v),) for v in values], "v double")
     assert kth_largest(rows, "v", k, most_rows=20) == sorted(values)[-k]
+
+
+def test_every_language_is_learned_and_fractions_are_no_letters(spark):
+    """Six hundred made-up languages, each with a letter pair of its own."""
+    pairs = [a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"][:600]
+    rows = [(f"{p} {p * k}", p) for p in pairs for k in (2, 3)]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == sorted(pairs)
+    odd = spark.createDataFrame([("½ ² 12",), (None,), ("",)], "text string")
+    assert {r.lang_pred for r in identify_language(odd, model).collect()} == {"und"}

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from weekcast.llm import contamination
+from weekcast.llm import near_duplicates as near
 from weekcast.llm.components import connected_components
 from weekcast.llm.contamination import find_benchmark_passages
 from weekcast.llm.exact import exact_duplicates
@@ -166,3 +168,73 @@ def test_samples_rule_out_only_pairs_below_the_similarity():
                 assert got
             elif not keep and n >= 200:
                 assert not got
+
+
+@pytest.mark.parametrize("pass_bytes", [4 << 20, 300])
+def test_contamination_keeps_rows_and_ids_apart(spark, monkeypatch, pass_bytes):
+    """Rows with one id, or none, stay apart however many passes the benchmark takes, and large ids stay exact."""
+    monkeypatch.setattr(contamination, "PASS_BYTES", pass_bytes)
+    rng = random.Random(9)
+    items = [some_text(rng, 14) for _ in range(12)]
+    docs = [(2**60 + 1, items[0]), (2**60 + 1, "clean"), (None, items[1]), (None, f"so {items[2]} {items[3]}"), (2**60 + 3, None)]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), tests).collect()
+    rows = sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in got)
+    assert rows == [(0, 14, 14, ["1"]), (0, 29, 28, ["2", "3"]), (2**60 + 1, 1, 0, []), (2**60 + 1, 14, 14, ["0"]), (2**60 + 3, 0, 0, [])]
+
+
+def plain_budgets(leaves, weights, budget, epochs, path=()):
+    """Token budgets per leaf: weights among children, what a child can't take going to its siblings."""
+    if path in leaves:
+        return {path: min(budget, leaves[path] * epochs)}
+    children = {leaf[: len(path) + 1] for leaf in leaves if leaf[: len(path)] == path}
+    room = {c: sum(n for leaf, n in leaves.items() if leaf[: len(c)] == c) * epochs for c in children}
+    share, free = {}, set(children)
+    while free:
+        left, weight = budget - sum(share.values()), sum(weights.get("/".join(c), 1.0) for c in free)
+        full = {c for c in free if room[c] <= left * weights.get("/".join(c), 1.0) / weight}
+        share |= {c: room[c] if full else left * weights.get("/".join(c), 1.0) / weight for c in (full or free)}
+        free -= full or free
+    return {leaf: n for c in children for leaf, n in plain_budgets(leaves, weights, share[c], epochs, c).items()}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_spends_the_budgets_of_a_plain_division(spark, seed):
+    rng = random.Random(seed)
+    domains = ["one"] if seed == 0 else ["web", "books", "code"]
+    rows = [(i, rng.choice(domains), rng.choice("ab"), " ".join("w" * rng.randrange(1, 9))) for i in range(116 if seed == 0 else 400)]
+    if seed == 0:
+        rows = [(i, d, "a", t) for i, d, _, t in rows]
+    weights = {"one": 0.55} if seed == 0 else {d: rng.random() for d in domains} | {f"{d}/a": rng.random() for d in domains}
+    share, epochs = (1.0, 2.0) if seed == 0 else (rng.uniform(0.3, 1.5), rng.choice([1.0, 2.0, 2.5]))
+    leaves, longest = Counter(), Counter()
+    for _, d, s, t in rows:
+        leaves[d, s] += len(t.split())
+        longest[d, s] = max(longest[d, s], len(t.split()))
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, source string, text string")
+    spent = Counter()
+    for r in mix_sources(docs, ["domain", "source"], weights, budget_share=share, max_epochs=epochs).collect():
+        spent[r.domain, r.source] += r.epochs * len(r.text.split())
+    budgets = plain_budgets(leaves, weights, min(share, epochs) * sum(leaves.values()), epochs)
+    for leaf, budget in budgets.items():
+        assert budget - longest[leaf] < spent[leaf] + 1e-6 and spent[leaf] <= budget + 1e-6, (leaf, budget)
+
+
+def test_one_outsider_in_a_large_bucket_and_ids_beside_a_null(spark, monkeypatch):
+    """Parts of ten documents give the same groups as one part, and ids above 2^53 survive beside a null."""
+    rng = random.Random(11)
+    base = some_text(rng, 200).split()
+    texts = [base] + [[*base[:i], "x", *base[i + 1 :]] for i in range(0, 200, 4)] + [base[:150] + some_text(rng, 40).split(), base[70:]]
+    rows = [(2**60 + i, " ".join(t)) for i, t in enumerate(texts)] + [(None, " ".join(base))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect())
+    monkeypatch.setattr(near, "PART", 10)
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect()) == whole
+    sets = {i: {tuple(t[k : k + 5]) for k in range(len(t) - 4)} for i, t in enumerate(texts)}
+    group = {i: i for i in sets}
+    for _ in sets:
+        for i in sets:
+            for j in sets:
+                if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                    group[i] = group[j] = min(group[i], group[j])
+    assert [x for x in whole if x[0]] == [(2**60 + i, 2**60 + g) for i, g in group.items()]

@@ -165,8 +165,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     many copies never makes all its pairs. Every link is confirmed on full sets.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    # Ids travel as text: next to a null, numbers would become floating-point ones in Python.
     known = cut_lineage(
-        texts.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, sketch binary")
+        texts.withColumn("doc_id", F.col("doc_id").cast("string"))
+        .mapInPandas(_sketches, "doc_id string, n_shingles long, same binary, sketch binary")
+        .withColumn("doc_id", F.col("doc_id").cast("long"))
     )
     distinct = cut_lineage(
         known.where("same is not null and doc_id is not null")
@@ -192,12 +195,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
         .agg(
             F.max_by("component", F.struct("size", "component")).alias("largest"),
             F.count("*").alias("components"),
-            F.ceil(F.sum("size") / PART).cast("int").alias("parts"),
+            F.ceil(F.sum("size") / PART).cast("int").alias("asked_parts"),
+            F.ceil((F.sum("size") - F.max("size")) / PART).cast("int").alias("asking_parts"),
         )
         .where("components > 1")
-        .select("band", "largest", "parts")
+        .select("band", "largest", "asked_parts", "asking_parts")
     )
-    open_members = labelled.join(largest, "band").select("band", "k", "parts", "largest", "id", "component")
+    open_members = labelled.join(largest, "band").select("band", "k", "asked_parts", "asking_parts", "largest", "id", "component")
     second = _across_components(open_members, distinct, texts, similarity).join(first, ["a", "b"], "left_anti")
     more = cut_lineage(_confirmed(texts, cut_lineage(second), similarity))
     if not more.isEmpty():
@@ -217,25 +221,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
 def _across_components(members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Likely pairs (a, b) of a bucket whose documents are in different components so far.
 
-    A large bucket is cut into parts of about PART members, and each two parts
-    are compared in a task of their own. Sketches, then samples of the sets, are
-    compared there, so that only pairs which may reach the similarity leave it,
-    each from the first band that both documents share.
+    Members outside the bucket's largest component ask, all members are asked.
+    Both are cut into parts of about PART documents, and each part that asks
+    meets each part that is asked in a task of its own. A bucket with few
+    documents outside the largest component is thus copied a few times only,
+    however large it is. Sketches, then samples of the sets, are compared there,
+    so that only pairs which may reach the similarity leave it, each from the
+    first band that both documents share.
     """
     possible = _possible(similarity)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        ids, n, component, part = (block[c].to_numpy() for c in ("id", "n", "component", "part"))
+        ids, n, component, asks = (block[c].to_numpy() for c in ("id", "n", "component", "asks"))
         registers = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), BANDS * ROWS)
         samples = np.frombuffer(b"".join(block["sample"]), np.uint8).reshape(len(block), BINS)
         bands = registers.reshape(len(block), BANDS, ROWS)
-        k, largest, within = block["k"].iloc[0], block["largest"].iloc[0], block["i"].iloc[0] == block["j"].iloc[0]
+        k, largest = block["k"].iloc[0], block["largest"].iloc[0]
         found = []
-        for x in np.flatnonzero(component != largest):
+        for x in np.flatnonzero(asks):
             # Of two documents outside the largest component, the one with the smaller id asks.
-            other = (component != component[x]) & ((component == largest) | (ids > ids[x]))
-            other &= np.minimum(n, n[x]) >= similarity * np.maximum(n, n[x]) - 1e-9
-            y = np.flatnonzero(other if within else other & (part != part[x]))
+            other = ~asks & (component != component[x]) & ((component == largest) | (ids > ids[x]))
+            y = np.flatnonzero(other & (np.minimum(n, n[x]) >= similarity * np.maximum(n, n[x]) - 1e-9))
             y = y[~(bands[y, :k] == bands[x, :k]).all(axis=2).any(axis=1)]
             y = y[possible(registers[np.full(len(y), x)], registers[y], n[np.full(len(y), x)], n[y])]
             y = y[sample_allows(samples[x], samples[y], n[x], n[y], similarity)]
@@ -244,15 +250,16 @@ def _across_components(members: DataFrame, distinct: DataFrame, texts: DataFrame
 
     members = cut_lineage(members)
     samples = keep_buckets(texts, members.select(F.col("id").alias("doc_id")), "doc_id").mapInPandas(_samples, "id long, sample binary")
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    blocks = (
-        members.withColumn("part", part)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("i", F.least("part", "with"))
-        .withColumn("j", F.greatest("part", "with"))
-        .join(distinct.select("id", "n", "sketch").join(samples, "id"), "id")
-    )
-    return blocks.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
+
+    def deal(rows: DataFrame, own: str, met: str) -> DataFrame:
+        """Each row in its own part, once for every part that it meets."""
+        part = F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int")
+        return rows.withColumn(own, part).withColumn(met, F.explode(F.sequence(F.lit(0), F.col(f"{met}_parts") - 1)))
+
+    asking = deal(members.where("component != largest"), "asking", "asked").withColumn("asks", F.lit(True))
+    asked = deal(members, "asked", "asking").withColumn("asks", F.lit(False))
+    blocks = asking.unionByName(asked).join(distinct.select("id", "n", "sketch").join(samples, "id"), "id")
+    return blocks.groupBy("band", "asking", "asked").applyInPandas(compare, "a long, b long")
 
 
 def _likely(distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
