@@ -60,14 +60,17 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "campaign_calendar": _schema(("start_date", _F), ("campana", _S)),
 }
 
+# Hand-kept lookup tables beside the feeds: not landed with them.
+LOOKUP_SCHEMAS: dict[str, T.StructType] = {"chain_directory": _schema(("cadena", _S), ("tipo_cadena", _S))}
+
 
 class FeedSchemaError(ValueError):
     """A feed lacks a declared column or delivers it with another type."""
 
 
 def check_schema(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of feed ``name`` or raise FeedSchemaError."""
-    declared = FEED_SCHEMAS[name]
+    """Select the declared columns of feed or lookup table ``name`` or raise FeedSchemaError."""
+    declared = (FEED_SCHEMAS | LOOKUP_SCHEMAS)[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in declared.fields:
@@ -139,6 +142,10 @@ class Feeds:
     def campaign_calendar(self) -> DataFrame:
         return self.get("campaign_calendar")
 
+    @cached_property
+    def chain_directory(self) -> DataFrame:
+        return self.get("chain_directory")
+
 
 def feed_profile(df: DataFrame, name: str) -> DataFrame:
     """One row: feed name, row count and number of null cells, in one scan."""
