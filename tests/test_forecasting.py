@@ -136,3 +136,20 @@ def test_holdout_safe_preparation_ignores_holdout_values(spark):
     assert calm.where("split = 'test'").count() == 8
     leaky, _ = prepare_from_grid(grid([5000.0, 1.0] * 4))
     assert train(leaky) != train(wild)
+
+
+def test_a_level_is_fitted_alike_whichever_levels_run_beside_it(spark, monkeypatch):
+    """Row sampling draws by partition and position, which must not depend on other levels' rows."""
+    monkeypatch.setattr(M, "PARTITION_ROWS", 1500)
+    families = prepared(spark, n=90).unionByName(prepared(spark, n=100, sid="B")).unionByName(prepared(spark, n=95, sid="C"))
+    noisy = families.withColumn("y", F.col("y") + F.pmod(F.xxhash64("series_id", "ds"), F.lit(40)))
+    stores = noisy.withColumn("level", F.lit("CF")).withColumn("series_id", F.concat("series_id", F.lit("_x")))
+    params = {"maxIter": 4, "maxDepth": 4, "subsamplingRate": 0.6, "featureSubsetStrategy": "0.5", "stepSize": 0.3}
+
+    def predictions(rows, levels, partitions):
+        matrix, ahead, _ = M.holdout_inputs(rows.repartition(partitions), HOLDOUT)
+        models = M.fit_many(matrix.repartition(partitions), [(lv, "gbt_sampled", 0, params) for lv in levels], seed=7)
+        return {(r.series_id, r.ds): r.raw for r in M.predict(ahead, models).where("level = 'F'").collect()}
+
+    alone = predictions(noisy, ["F"], 2)
+    assert len(alone) == 3 * HOLDOUT and predictions(stores.unionByName(noisy), ["CF", "F"], 7) == alone

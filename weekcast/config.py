@@ -40,7 +40,8 @@ class ForecastSettings:
     holdout_safe keeps the holdout weeks out of the training rows' gap
     filling and peak statistics; by default both use the whole
     series. known_exog lets a backtest take the holdout weeks'
-    exogenous values as known instead of projecting them.
+    exogenous values as known instead of projecting them. A prepared
+    series of fewer than min_weeks weeks is not forecast.
     """
 
     start: dt.date = dt.date(2021, 1, 1)
@@ -55,4 +56,5 @@ class ForecastSettings:
     levels: tuple[str, ...] = ("F",)
     holdout_safe: bool = False
     known_exog: bool = False
+    min_weeks: int = 0
 

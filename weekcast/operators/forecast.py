@@ -123,7 +123,9 @@ class Candidate:
 def described(prepared: DataFrame, scaler_rows: Column) -> DataFrame:
     """Every week of a series with its last year of values and the series' spread over the scaler rows."""
     w = Window.partitionBy(*KEYS).orderBy("ds")
-    spread = F.stddev_pop(F.when(scaler_rows, F.col("y"))).over(Window.partitionBy(*KEYS))
+    # In order of weeks, so that the last digits don't depend on how rows are laid out.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spread = F.stddev_pop(F.when(scaler_rows, F.col("y"))).over(whole)
     y = F.col("y").cast("double")
     return prepared.withColumns(
         {
@@ -240,14 +242,19 @@ def fit_many(matrix: DataFrame, jobs: Sequence[tuple[str, str, int, dict]], seed
     Each fit is a sequence of small distributed jobs; running the fits from
     parallel threads lets the scheduler interleave them, as MLlib's model
     selection does with its parallelism setting.
+
+    Row sampling draws by partition and position. So a level's rows are dealt
+    by series and sorted, in a number of partitions that its own size sets,
+    and its models are the same whichever other levels are fitted.
     """
     rows = {r["level"]: r["count"] for r in matrix.groupBy("level").count().collect()}
-    data = assembler().transform(matrix).select("level", "features", "label", "recent").persist()
+    data = assembler().transform(matrix).select(*KEYS, "ds", "ahead", "features", "label", "recent").persist()
     try:
         def fit(job):
             level, _, _, params = job
-            mine = data.where(F.col("level") == F.lit(level)).coalesce(1 + rows.get(level, 0) // PARTITION_ROWS)
-            return fit_gbt(mine, params, seed)
+            parts = 1 + rows.get(level, 0) // PARTITION_ROWS
+            mine = data.where(F.col("level") == F.lit(level)).repartition(parts, "series_id")
+            return fit_gbt(mine.sortWithinPartitions("series_id", "ds", "ahead"), params, seed)
 
         with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 4))) as pool:
             models = list(pool.map(fit, jobs))

@@ -31,30 +31,25 @@ LEVELS: dict[str, tuple[str, ...]] = {
 SERIES_KEYS = ("level", "series_id")
 
 
+def in_scope(start: object, excluded_chains: Sequence[str] = EXCLUDED_CHAINS, catch_all: str = "OTROS") -> Column:
+    """True for rows with a week on or after start, a non-null family that does not contain
+    the catch-all text, and a chain that is null or not excluded."""
+    chain_ok = F.col("chain").isNull() | ~F.col("chain").isin(*excluded_chains)
+    in_family = F.col("family").isNotNull() & ~F.col("family").contains(catch_all)
+    return (F.col("week") >= F.lit(start)) & in_family & chain_ok
+
+
 def scope_filter(
     sales: DataFrame,
     start: object,
     excluded_chains: Sequence[str] = EXCLUDED_CHAINS,
     catch_all: str = "OTROS",
 ) -> DataFrame:
-    """Own sales rows in forecasting scope, with weeks and absolute units.
-
-    Rows need a week on or after start, a non-null family that does not
-    contain the catch-all text, and a chain that is null or not excluded.
-    """
-    chain_ok = F.col("chain").isNull() | ~F.col("chain").isin(*excluded_chains)
-    return (
-        sales.select(
-            week_floor("date").alias("week"), "chain", "store_name", "store_id", "family", "subfamily",
-            "product_model", F.abs("units").alias("units"), "avg_b2b_price",
-        )
-        .where(
-            (F.col("week") >= F.lit(start))
-            & F.col("family").isNotNull()
-            & ~F.col("family").contains(catch_all)
-            & chain_ok
-        )
-    )
+    """Own sales rows in forecasting scope (see in_scope), with weeks and absolute units."""
+    return sales.select(
+        week_floor("date").alias("week"), "chain", "store_name", "store_id", "family", "subfamily",
+        "product_model", F.abs("units").alias("units"), "avg_b2b_price",
+    ).where(in_scope(start, excluded_chains, catch_all))
 
 
 def _with_week_context(rolled: DataFrame, fx: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ from weekcast.sources.sinks import output_root, write_label, write_table
 _FS = ForecastSettings()
 # Jobs that train models keep the holdout weeks out of the training rows.
 _MODELS = ForecastSettings(holdout_safe=True)
+# Below the family level there are many short series; with less than this they aren't forecast.
+ALL_LEVELS_WEEKS = 70
 KEYS = ("level", "series_id")
 FIT_SCHEMA = (
     "level string, model string, trial int, params string, trees int, train_rows long, train_mae double, train_rmse double"
@@ -147,6 +149,9 @@ def tune_trials(spark: SparkSession, base_dir: str, settings: ForecastSettings =
 
 def _backtest(spark: SparkSession, base_dir: str, settings: ForecastSettings):
     prepared, elig = prepared_series(spark, base_dir, settings)
+    if settings.min_weeks:
+        long = prepared.groupBy(*KEYS).count().where(F.col("count") >= settings.min_weeks)
+        prepared = cut_lineage(prepared.join(long, list(KEYS), "left_semi"))
     trials, best_raw, cands, actual = M.tune(prepared, settings)
     test = cut_lineage(M.test_rows(best_raw, actual))
     return prepared, elig, trials, best_raw, cands, actual, test
@@ -246,21 +251,24 @@ def register_models(
 
 
 def run_forecast(
-    spark: SparkSession, base_dir: str, settings: ForecastSettings = _MODELS, run_date: dt.date | None = None
+    spark: SparkSession,
+    base_dir: str,
+    settings: ForecastSettings = _MODELS,
+    run_date: dt.date | None = None,
+    root: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The weekly forecast: backtest, choose, refit, forecast and publish.
+    """The weekly forecast: backtest, choose, refit, forecast and publish under root (default: the output root).
 
     Returns the published predictions, metrics, registry and rejected series.
     """
-    label = _label(run_date)
+    label, root = _label(run_date), root or output_root(spark)
     prepared, elig, trials, best_raw, cands, actual, test = _backtest(spark, base_dir, settings)
     metrics = M.raw_metrics(best_raw, actual)
     win = cut_lineage(M.winners(test, settings))
     fut, refits, scaler = M.future_forecast(prepared, win, trials, cands, settings)
     preds = test.unionByName(fut).select(*PREDICTION_COLUMNS)
-    registry = register_models(spark, label, refits, win, trials, scaler)
+    registry = register_models(spark, label, refits, win, trials, scaler, root)
     rejected = rejected_series(elig, test)
-    root = output_root(spark)
     if publish_run(spark, label, preds, metrics, registry, rejected, root):
         names = ("predictions", "metrics", "model_registry")
         out = {n: spark.read.parquet(f"{root}/{n}").where(F.col("run_label") == label) for n in names}
@@ -287,10 +295,12 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def all_levels_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published predictions of a run over all seven hierarchy levels, each with models of its own.
 
-    A level without series to train on is passed over.
+    A level without series to train on is passed over, as are series of fewer
+    than ALL_LEVELS_WEEKS weeks. Published in a folder of its own, so that a
+    run of the family forecast in the same week replaces none of it.
     """
-    settings = replace(_MODELS, levels=tuple(LEVELS))
-    return run_forecast(spark, base_dir, settings)["predictions"].select(*PREDICTION_COLUMNS)
+    settings = replace(_MODELS, levels=tuple(LEVELS), min_weeks=ALL_LEVELS_WEEKS)
+    return run_forecast(spark, base_dir, settings, root=f"{output_root(spark)}/all_levels")["predictions"].select(*PREDICTION_COLUMNS)
 
 
 def model_registry(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,20 +8,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from weekcast.config import TRACKED_RIVALS
+from weekcast.config import TRACKED_RIVALS, ForecastSettings
 from weekcast.functions.dates import week_floor
 from weekcast.operators import cleaning as K
 from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
-from weekcast.operators import panel as P
 from weekcast.operators import recode_gaps as G
+from weekcast.operators import rollup as R
+from weekcast.operators.panel import PRODUCT_KEYS, RIVAL_MEASURES, STORE_KEYS
+from weekcast.plans.feeds import retail_panel
 from weekcast.session import stage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, write_table
 
 # Competitors whose weekly units a modelling row must have.
 REQUIRED_RIVALS = TRACKED_RIVALS[:3]
+OWN_MEASURES = (
+    "units", "avg_b2b_price", "avg_price", "fx_rate", "staff_count", "furniture_count", "branding_count", "display_count",
+)
+# Panel columns that the forecast reads, however sparse.
+FORECAST_COLUMNS = ("week", *STORE_KEYS, *PRODUCT_KEYS, "units", "fx_rate", "campaign")
+
+_FS = ForecastSettings()
 
 
 def _weekly_conformed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,65 +84,85 @@ def group_mean_impute(spark: SparkSession, base_dir: str, min_share: float = 0.4
     )
 
 
+def ordered_panel(panel: DataFrame, rivals: Sequence[str] = TRACKED_RIVALS) -> DataFrame:
+    """Panel rows with keys first, then own measures, the campaign and the rivals' measures; all numbers as doubles."""
+    numbers = [*OWN_MEASURES, "campaign", *[f"{b}_{m}" for b in rivals for m in RIVAL_MEASURES]]
+    doubles = [F.col(c) if c == "campaign" else F.col(c).cast("double").alias(c) for c in numbers]
+    return panel.select("week", *STORE_KEYS, *PRODUCT_KEYS, *doubles)
+
+
 def modelling_table(
-    sales: DataFrame,
-    rivals: DataFrame,
-    fx: DataFrame,
-    campaigns: DataFrame,
+    panel: DataFrame,
+    chain_types: DataFrame,
     required_rivals: Sequence[str] = REQUIRED_RIVALS,
     min_rows: int = 100,
     min_share: float = 0.40,
 ) -> DataFrame:
-    """The modelling rows of the weekly panel.
-
-    sales: weekly own sales per store and product; rivals: the brand pivot
-    of rival units and prices; fx and campaigns: one row per week. Steps:
-    infinities to null, store-year mean imputation of every numeric
-    measure, series key (store, family, subfamily; null if a part is null)
-    replacing its parts, integer codes for chain and campaign (missing
-    last), rows without own units or any required rival's units dropped,
-    then only keys with more than min_rows rows kept.
+    """The rows of the weekly panel that a model can be trained on, tagged train (2019-2023) or test (2024).
+
+    panel is the retail panel, chain_types the type (tipo_cadena) of each
+    chain (cadena). Infinite and NaN values count as missing. Every numeric
+    measure is filled with its mean of the store and calendar year where
+    enough of them is known. Campaigns and chain types become integer codes
+    over all panel rows, missing last. Rows without own units or any required
+    rival's units go, then those of series (store, family, subfamily) with
+    min_rows rows or fewer, then other years.
     """
-    panel = P.null_safe_full_join(
-        sales, rivals, ["week", "chain", "store_name", "store_id", "family", "subfamily"]
-    )
-    week_table = P.null_safe_full_join(fx, campaigns, ["week"])
-    # The week list and the imputation's group statistics read a few columns, the rest reads the rows.
-    panel = P.attach_week_context(stage(panel), week_table)
-    panel = K.non_finite_to_null(panel).withColumn("year", F.year("week"))
+    panel = K.non_finite_to_null(ordered_panel(panel)).withColumn("year", F.year("week"))
     measures = K.numeric_columns(panel, exclude=("year",))
-    # The imputed panel feeds two code tables and the frequency count.
-    panel = stage(K.group_mean_impute(panel, measures, ["store_id", "year"], min_share))
-    chain_codes = K.label_codes(panel, "chain", "chain_code")
-    campaign_codes = K.label_codes(panel, "campaign", "campaign_code")
-    # Code tables have one row per distinct chain or campaign name; adaptive
-    # execution broadcasts them when they are measured small.
-    coded = panel.join(chain_codes, panel["chain"].eqNullSafe(chain_codes["chain"]), "left").drop(
-        chain_codes["chain"]
-    )
-    coded = coded.join(campaign_codes, coded["campaign"].eqNullSafe(campaign_codes["campaign"]), "left").drop(
-        campaign_codes["campaign"]
-    )
+    types = chain_types.select(F.col("cadena").alias("chain"), F.col("tipo_cadena").alias("chain_type"))
+    filled = K.group_mean_impute(panel, measures, ["store_id", "year"], min_share).join(types, "chain", "left")
+    # Two code tables and the frequency count read the filled panel.
+    filled = stage(filled)
+    for name in ("campaign", "chain_type"):
+        codes = K.label_codes(filled, name, f"{name}_code").withColumnRenamed(name, "_label")
+        filled = filled.join(codes, F.col(name).eqNullSafe(F.col("_label")), "left").drop("_label")
     required = ["units", *[f"{b}_units" for b in required_rivals]]
-    kept = K.frequent_keys(coded, ["store_id", "family", "subfamily"], min_rows, "series_key", require=required)
-    return kept.drop("store_id", "family", "subfamily")
+    kept = K.frequent_keys(filled, ["store_id", "family", "subfamily"], min_rows, "series_key", require=required)
+    names = ["week", "year", "chain", "store_name", "product_model", "series_key", "campaign_code", "chain_type_code"]
+    return K.split_by_date(kept.select(*names, *measures), "week")
 
 
 def feature_prep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the modelling table, split it into train (2019-2023) and test
-    (2024) rows and write it partitioned by split; returns the written rows."""
-    f = Feeds(spark, base_dir)
-    sales = P.weekly_own_sales(C.conform_sales(X.own_sales_extract(f.sell_out)))
-    rivals = C.brand_pivot(C.conform_rival_sales(X.rival_sales_extract(f.market_sell_out)))
-    fx = X.weekly_fx(f.fx_daily)
-    campaigns = C.campaign_of_week(C.campaign_backcast(X.campaign_starts(f.campaign_calendar)))
-    split = K.split_by_date(modelling_table(sales, rivals, fx, campaigns), "week")
-    path = f"{output_root(spark)}/modelling_table"
-    if write_table(split, path, partition_by=["split"]):
-        return spark.read.parquet(path)
-    return split
+    """The modelling table of the whole retail panel, written as two tables, training_rows and test_rows.
+
+    Returns the rows of both. Without any rows, earlier tables stay.
+    """
+    rows = stage(modelling_table(retail_panel(spark, base_dir), Feeds(spark, base_dir).chain_directory))
+    if not rows.isEmpty():
+        for split, table in (("train", "training_rows"), ("test", "test_rows")):
+            rows.where(F.col("split") == split).write.mode("overwrite").parquet(f"{output_root(spark)}/{table}")
+    return rows
 
 
+def usable_panel(
+    panel: DataFrame, settings: ForecastSettings = _FS, threshold: float = 0.80, needed: Sequence[str] = FORECAST_COLUMNS
+) -> tuple[DataFrame, list[str]]:
+    """(panel rows in forecasting scope, columns to keep): those filled in more than `threshold` of all rows, and `needed`.
+
+    A NaN or an empty text doesn't count as filled. The shares are taken over
+    all rows, before any is dropped.
+    """
+    doubles = [f.name for f in panel.schema.fields if isinstance(f.dataType, DoubleType)]
+    known = panel.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
+    report = K.filled_share_report(known, threshold, needed).where("kept").select("column_name").collect()
+    kept = {r[0] for r in report}
+    return panel.where(R.in_scope(settings.start, settings.excluded_chains)), [c for c in panel.columns if c in kept]
+
+
+def forecast_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retail panel cut down to well-filled columns and rows in forecasting scope, written as forecast_panel.
+
+    The written table lacks the sparse columns. The returned rows have them as
+    nulls, so that their columns don't depend on the data.
+    """
+    panel = stage(ordered_panel(retail_panel(spark, base_dir)))
+    rows, kept = usable_panel(panel)
+    path = f"{output_root(spark)}/forecast_panel"
+    if write_table(rows.select(*kept), path):
+        rows = spark.read.parquet(path)
+    return rows.select(*[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name) for f in panel.schema.fields])
+
 
 # Reference SQL (DuckDB) for the preparation jobs, over the raw feeds as views.
 

@@ -25,7 +25,9 @@ _FS = ForecastSettings()
 
 def scoped_sales(feeds: Feeds, settings: ForecastSettings = _FS) -> DataFrame:
     """Conformed own sales in forecasting scope, with Monday weeks and absolute units."""
-    sales = C.conform_sales(X.own_sales_extract(feeds.sell_out))
+    # A week is never later than its days, so older files and rows needn't be read.
+    recent = feeds.sell_out.where(F.col("fecha") >= F.lit(settings.start))
+    sales = C.conform_sales(X.own_sales_extract(recent))
     return R.scope_filter(sales, settings.start, settings.excluded_chains)
 
 
