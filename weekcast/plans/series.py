@@ -15,7 +15,9 @@ from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import rollup as R
 from weekcast.operators import series as S
+from weekcast.operators.breaks import demand_segments
 from weekcast.operators.spline import cubic_gap_fill as _spline_fill
+from weekcast.operators.sporadic import sporadic_demand as _sporadic
 from weekcast.session import cut_lineage
 from weekcast.sources.feeds import Feeds
 from weekcast.sources.sinks import output_root, write_table
@@ -164,3 +166,24 @@ def weekly_reindex(spark: SparkSession, base_dir: str) -> DataFrame:
     next existing one.
     """
     return R.weekly_reindex(rollup_levels(Feeds(spark, base_dir), ("CF",)))
+
+
+def demand_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stretches of weeks over which demand kept one level, for the prepared series of all seven levels."""
+    grid = cut_lineage(R.complete_grid(all_levels_rollup(spark, base_dir)))
+    return demand_segments(prepare_from_grid(grid)[0])
+
+
+def sporadic_demand(spark: SparkSession, base_dir: str, weight: float = 0.1) -> DataFrame:
+    """Weekly demand to expect of each store's product groups that the weekly forecast rejects, and why it does."""
+    keys = R.LEVELS["PFS"]
+    sales = scoped_sales(Feeds(spark, base_dir)).groupBy(*keys, F.col("week").alias("ds"))
+    # Unlike a series name, JSON tells a missing key from any text.
+    name = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    weekly = cut_lineage(sales.agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("units")).withColumn("series_id", name))
+    rolled = weekly.select(F.lit("PFS").alias("level"), "series_id", "ds", "units", *[F.lit(None).alias(c) for c in ("fx_rate", "campaign")])
+    rejected = R.series_eligibility(R.complete_grid(rolled)).where("not accepted").select("series_id", "reason")
+    demand = _sporadic(weekly, ["series_id", *keys], weight)
+    return demand.join(rejected, "series_id").select(
+        *keys, "reason", "sale_weeks", "last_sale", "size", "interval", "units_per_week"
+    )
