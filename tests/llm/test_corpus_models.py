@@ -35,6 +35,16 @@ def test_an_article_is_taken_whole_without_marked_parts(spark):
     assert got["text"] == "A & B\nOne two three four\nFive <5>\nx\ny"
 
 
+def test_names_are_read_whole_and_comment_articles_left_out(spark):
+    html = page(
+        "<article><div class='article-header'><h1>Title</h1></div><p class='share-price'>Up 3 %</p><div class='site-nav top'>Menu</div>",
+        "<p id='comments-section'>Nice!</p><article class='comment'>First!</article></article>",
+        "<article class='comment'>Second!</article><article class='related box'>More</article>",
+    )
+    got = extract_main_text(spark.createDataFrame([(1, "http://h/1", html)], "page_id long, url string, html string")).first()
+    assert got["text"] == "Title\nUp 3 %"
+
+
 def test_parts_that_a_site_repeats_are_deleted_on_its_pages_only(spark):
     bar = "<div><span>Our site</span><p>All rights kept</p></div>"
     rows = [(i, f"https://a.example/{i}", page(bar, f"<div><p>Story {i}</p></div>")) for i in range(12)]
