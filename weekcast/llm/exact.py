@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import FILTER_BUCKETS
+from weekcast.llm.common import FILTER_BUCKETS, join_spread
 from weekcast.session import cut_lineage
 
 #: Code points that the second step hashes.
@@ -64,7 +64,7 @@ def exact_duplicates(
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    joined = hashed.join(groups, "_key", "left")
+    joined = join_spread(hashed, groups, ["_key"], "group_size", spread=F.xxhash64("doc_id"))
     keep = F.coalesce("keep_id", "doc_id")
     return joined.select(
         "doc_id",

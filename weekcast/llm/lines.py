@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import SPACE, lower_ascii
+from weekcast.llm.common import SPACE, join_spread, lower_ascii
 from weekcast.session import cut_lineage
 
 
@@ -55,7 +55,8 @@ def line_keep_bitmaps(
         .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "pos")).alias("first"))
         .where(F.col("n_docs") >= min_docs)
     )
-    dropped = lines.join(repeated, ["h1", "h2"])
+    # A line that very many documents share is not joined in one task.
+    dropped = join_spread(lines, repeated, ["h1", "h2"], "n_docs", spread=F.xxhash64("doc_id", "pos")).where("n_docs is not null")
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", "pos") != F.col("first"))
     words = dropped.groupBy("doc_id", F.shiftright("pos", 6).alias("word")).agg(
