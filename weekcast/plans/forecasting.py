@@ -147,11 +147,16 @@ def tune_trials(spark: SparkSession, base_dir: str, settings: ForecastSettings =
     return trials.select(*KEYS, "model", "trial", "params", "mae", "mape", "kept", "best")
 
 
+def long_enough(prepared: DataFrame, min_weeks: int) -> DataFrame:
+    """The prepared series of at least min_weeks weeks."""
+    long = prepared.groupBy(*KEYS).count().where(F.col("count") >= min_weeks)
+    return prepared.join(long, list(KEYS), "left_semi")
+
+
 def _backtest(spark: SparkSession, base_dir: str, settings: ForecastSettings):
     prepared, elig = prepared_series(spark, base_dir, settings)
     if settings.min_weeks:
-        long = prepared.groupBy(*KEYS).count().where(F.col("count") >= settings.min_weeks)
-        prepared = cut_lineage(prepared.join(long, list(KEYS), "left_semi"))
+        prepared = cut_lineage(long_enough(prepared, settings.min_weeks))
     trials, best_raw, cands, actual = M.tune(prepared, settings)
     test = cut_lineage(M.test_rows(best_raw, actual))
     return prepared, elig, trials, best_raw, cands, actual, test
