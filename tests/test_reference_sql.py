@@ -9,7 +9,7 @@ from weekcast.operators import conform as C
 from weekcast.operators import extracts as X
 from weekcast.operators import rollup as R
 from weekcast.operators.recode_gaps import RECODE_GAPS_SQL
-from weekcast.plans import feeds, forecasting, insights, prep, series
+from weekcast.plans import feeds, forecasting, insights, market, prep, series
 
 CASES = {
     "own_sales_extract": (feeds.own_sales_extract, X.OWN_SALES_EXTRACT_SQL),
@@ -53,6 +53,8 @@ CASES = {
     "frequent_series_filter": (prep.frequent_series_filter, prep.FREQUENT_SERIES_FILTER_SQL),
     "group_mean_impute": (prep.group_mean_impute, prep.GROUP_MEAN_IMPUTE_SQL),
     "run_label": (forecasting.run_label, forecasting.RUN_LABEL_SQL),
+    "shelf_share": (market.shelf_share, market.SHELF_SHARE_SQL),
+    "campaign_uplift": (market.campaign_uplift, market.CAMPAIGN_UPLIFT_SQL),
 }
 
 
