@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weekcast.plans import feeds, insights, prep, series
+from weekcast.sources.feeds import Feeds
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -32,6 +33,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "partial_sum" in plan
 
 
+def test_roll_ups_shuffle_sales_once_and_read_no_older_days(spark, sf001):
+    sales = series.scoped_sales(Feeds(spark, sf001))
+    plan = plan_of(sales.groupBy("week", "family").agg(F.sum("units")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "GreaterThanOrEqual(fecha,2021-01-01)" in plan
+    scan = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "precio" not in scan and "codigo_pdv_b2b" not in scan
+
+
 def test_audit_extract_pushes_its_date_window(spark, sf001):
     plan = plan_of(feeds.own_furniture_extract(spark, sf001))
     assert "GreaterThanOrEqual(fecha,2019-01-07)" in plan and "LessThan(fecha,2024-08-05)" in plan

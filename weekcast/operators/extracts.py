@@ -63,6 +63,21 @@ def own_sales_extract(sell_out: DataFrame, bounds: Bounds = _B) -> DataFrame:
     )
 
 
+def own_sales_rows(sell_out: DataFrame, bounds: Bounds = _B) -> DataFrame:
+    """The rows behind own_sales_extract under its column names, not grouped.
+
+    For jobs that group by keys of their own: adding up daily totals first
+    would shuffle nearly every row for nothing.
+    """
+    return sell_out.where(F.col("fecha") >= F.lit(bounds.date_from)).select(
+        F.col("fecha").alias("date"), F.col("cadena").alias("chain"),
+        F.col("nombre_pdv").alias("store_name"), F.col("codigo_pdv_b2b").alias("store_id"),
+        F.col("categoria1").alias("family"), F.col("cluster_pdv").alias("subfamily"),
+        F.col("categoria4").alias("product_model"),
+        F.abs("vtas_unidades").alias("units"), F.abs("precio").alias("avg_b2b_price"),
+    )
+
+
 OWN_SALES_EXTRACT_SQL = """
 SELECT fecha AS date, cadena AS chain, nombre_pdv AS store_name, codigo_pdv_b2b AS store_id,
        categoria1 AS family, cluster_pdv AS subfamily, categoria4 AS product_model,

@@ -195,7 +195,7 @@ def future_forecast(spark: SparkSession, base_dir: str, settings: ForecastSettin
 def store_demand_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each family's 8-week forecast split over its stores by their units in the family's last 12 weeks."""
     prepared, forecast = _future(spark, base_dir, _MODELS)
-    return split_over_stores(forecast, store_shares(SP.scope_filter(spark, base_dir), prepared))
+    return split_over_stores(forecast, store_shares(SP.scoped_sales(Feeds(spark, base_dir)), prepared))
 
 
 def _label(run_date: dt.date | None) -> str:

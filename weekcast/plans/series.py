@@ -25,11 +25,15 @@ from weekcast.sources.sinks import output_root, write_table
 _FS = ForecastSettings()
 
 
-def scoped_sales(feeds: Feeds, settings: ForecastSettings = _FS) -> DataFrame:
-    """Conformed own sales in forecasting scope, with Monday weeks and absolute units."""
+def scoped_sales(feeds: Feeds, settings: ForecastSettings = _FS, daily: bool = False) -> DataFrame:
+    """Conformed own sales in forecasting scope, with Monday weeks and absolute units.
+
+    One row per sales row, or with `daily` one per day and product of a store.
+    Units add up to the same either way, so jobs that total them need no daily rows.
+    """
     # A week is never later than its days, so older files and rows needn't be read.
     recent = feeds.sell_out.where(F.col("fecha") >= F.lit(settings.start))
-    sales = C.conform_sales(X.own_sales_extract(recent))
+    sales = C.conform_sales(X.own_sales_extract(recent) if daily else X.own_sales_rows(recent))
     return R.scope_filter(sales, settings.start, settings.excluded_chains)
 
 
@@ -52,7 +56,7 @@ def scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Own sales rows in forecasting scope: from the start date, outside excluded chains and the catch-
     all family.
     """
-    return scoped_sales(Feeds(spark, base_dir))
+    return scoped_sales(Feeds(spark, base_dir), daily=True)
 
 
 def hierarchy_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
