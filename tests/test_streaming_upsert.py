@@ -3,12 +3,13 @@ restart counts no row twice, and the table equals the batch result over
 the distinct rows. Rows are made up for the test."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from weekcast.functions.dates import week_floor
 from weekcast.sources.feeds import FEED_SCHEMAS
-from weekcast.streaming.upsert import read_weekly_table, row_digest, start_weekly_upsert, table_dir_for
+from weekcast.streaming.upsert import newest_snapshot, read_weekly_table, row_digest, start_weekly_upsert, table_dir_for
 
 SCHEMA = FEED_SCHEMAS["sell_out"]
 
@@ -70,6 +71,28 @@ def test_upsert_handles_repeats_late_rows_and_restart(spark, scratch):
     assert table(spark, tdir) == got
 
 
+def test_snapshots_keep_the_table_and_replace_older_batches(spark, scratch):
+    mon = dt.date(2023, 5, 1)
+    t = dt.datetime(2023, 5, 3, 8, 0)
+    src, tdir = f"{scratch}/landing", f"{scratch}/table"
+    rows = []
+    for i in range(7):
+        arrived = [row(mon, "P1", "M1", float(i), t + dt.timedelta(days=i)), row(mon, f"P{i}", "M2", 1.0, t)]
+        land(spark, arrived, f"{src}/{i}")
+        rows += arrived
+        if i in (4, 6):  # the second run starts from the snapshots of the first
+            start_weekly_upsert(spark, f"{src}/*", tdir, snapshot_every=2).awaitTermination(300)
+            assert table(spark, tdir) == batch_result(spark, rows)
+    assert newest_snapshot(spark, tdir) == 5 and newest_snapshot(spark, tdir, before=5) == 3
+    # Batches 0 and 1 are in the snapshots of batches 1 and 3, so the run that wrote them removed them.
+    left = {int(name.split("=")[1]) for name in os.listdir(f"{tdir}/changes") if "=" in name}
+    assert {0, 1}.isdisjoint(left) and {4, 5, 6} <= left
+    # A snapshot that was never finished is passed over.
+    os.remove(f"{tdir}/snapshots/5/_SUCCESS")
+    assert newest_snapshot(spark, tdir) == 3
+    assert table(spark, tdir) == batch_result(spark, rows)
+
+
 def test_rows_apart_by_microseconds_count_and_signs_of_zero_do_not(spark):
     t = dt.datetime(2023, 5, 3, 8, 0, 0, 100)
     mon = dt.date(2023, 5, 1)

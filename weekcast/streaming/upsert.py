@@ -14,7 +14,12 @@ deliver the same row twice. The stream:
    its changed rows under its own batch number, overwriting only that
    partition, so a batch replayed after a failure replaces itself instead
    of adding twice; reading the table takes, per key, the row of the
-   latest batch.
+   latest batch;
+4. now and then writes a snapshot of the whole table, so that a read takes
+   the newest snapshot and the few batches after it, however long the
+   stream has run. Files that the snapshot before the newest one replaced
+   are removed if the same run wrote them; whoever still reads from that
+   snapshot finds all its files.
 
 The checkpoint folder holds the source offsets and the operator state; a
 restarted query resumes from it and counts no row twice.
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekcast.functions.dates import week_floor
+from weekcast.session import remove_folder
 from weekcast.sources.feeds import FEED_SCHEMAS
 
 KEYS = ("week", "store_id", "product_model")
@@ -61,8 +67,12 @@ def weekly_units_stream(rows: DataFrame) -> DataFrame:
     )
 
 
-def _merge_batch(table_dir: str):
+def _merge_batch(table_dir: str, snapshot_every: int):
+    # Folders that this run wrote, with the last batch that each holds.
+    written: dict[str, int] = {}
+
     def merge(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         (
             changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -70,14 +80,46 @@ def _merge_batch(table_dir: str):
             .partitionBy("batch_id")
             .parquet(f"{table_dir}/changes")
         )
+        written[f"{table_dir}/changes/batch_id={batch_id}"] = batch_id
+        if (batch_id + 1) % snapshot_every:
+            return
+        # A batch run again after a failure must not build on its own snapshot.
+        before = newest_snapshot(spark, table_dir, before=batch_id)
+        snapshot = f"{table_dir}/snapshots/{batch_id}"
+        _latest_rows(spark, table_dir, before).write.mode("overwrite").parquet(snapshot)
+        if before is not None:
+            kept = f"{table_dir}/snapshots/{before}"
+            for folder in [f for f, last in written.items() if last <= before and f != kept]:
+                remove_folder(spark, folder)
+                del written[folder]
+        written[snapshot] = batch_id
 
     return merge
 
 
+def newest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """Last batch in the newest complete snapshot, or in the newest one older than the batch `before`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    done = [
+        int(s.getPath().getName())
+        for s in files.listStatus(folder)
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    ]
+    return max((b for b in done if before is None or b < before), default=None)
+
+
 def start_weekly_upsert(
-    spark: SparkSession, source: str, table_dir: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    table_dir: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
-    """Start the upsert stream over the Parquet files at source."""
+    """Start the upsert stream over the Parquet files at source, with a snapshot of the table every so many batches."""
     rows = (
         spark.readStream.schema(FEED_SCHEMAS["sell_out"])
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -87,34 +129,46 @@ def start_weekly_upsert(
         weekly_units_stream(rows)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{table_dir}/_checkpoint")
-        .foreachBatch(_merge_batch(table_dir))
+        .foreachBatch(_merge_batch(table_dir, snapshot_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_weekly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current weekly table: per key, the row of the latest batch."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
+def _latest_rows(spark: SparkSession, table_dir: str, snapshot: int | None) -> DataFrame:
+    """Per key, the row of the latest batch, from a snapshot and the batches after it."""
+    rows = spark.read.parquet(f"{table_dir}/changes")
+    if snapshot is not None:
+        older = spark.read.parquet(f"{table_dir}/snapshots/{snapshot}").withColumn("batch_id", F.lit(snapshot))
+        rows = rows.where(F.col("batch_id") > snapshot).unionByName(older)
     latest = F.max_by(F.struct("units", "rows", "last_load"), "batch_id")
     return (
-        changes.groupBy(*KEYS)
+        rows.groupBy(*KEYS)
         .agg(latest.alias("r"))
         .select(*KEYS, "r.units", F.col("r.rows").cast("long").alias("rows"), "r.last_load")
     )
 
 
+def read_weekly_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current weekly table."""
+    return _latest_rows(spark, table_dir, newest_snapshot(spark, table_dir))
+
+
 def table_dir_for(root: str, source: str) -> str:
     """A table folder under root that belongs to one source path."""
     return f"{root.rstrip('/')}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
 def run_weekly_upsert(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, timeout_s: int = 1800
+    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, timeout_s: int | None = None
 ) -> DataFrame:
     """Process everything available at source into the weekly table under
-    root, then return the table."""
+    root, then return the table.
+
+    However long that takes, unless timeout_s sets a limit: then the stream
+    stops with an error, and the next run goes on where it stopped.
+    """
     table_dir = table_dir_for(root, source)
     query = start_weekly_upsert(spark, source, table_dir, files_per_trigger)
     query.awaitTermination(timeout_s)
