@@ -19,7 +19,7 @@ from weekcast.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
 from weekcast.llm.mixing import mix_sources
 from weekcast.llm.near_duplicates import near_duplicates
 from weekcast.llm.toxicity import fit_toxicity, score_toxicity
-from weekcast.session import ensure_checkpoint_dir
+from weekcast.session import ensure_checkpoint_dir, remove_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over `documents`; each result is written beside the checkpoints and read again by the next stage."""
+    """All stages over `documents`; each result is written beside the checkpoints and read again by the next stage.
+
+    A stage's files are deleted once the next stage is written, so only those of the last one stay.
+    """
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
+        if i:
+            remove_folder(spark, f"{folder}/{i - 1}")
     return docs
