@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekcast.config import ForecastSettings
-from weekcast.plans import forecasting
+from weekcast.plans import forecasting, outlook
 from weekcast.sources.sinks import output_root
 
 
@@ -85,3 +85,19 @@ def test_naive_backtest_ignores_the_weeks_it_is_scored_on(spark, sf001):
     known = forecasting.attach_known_exog(spark, sf001)
     assert known.columns == ["level", "series_id", "ds", "fx_rate", "campaign_flag", "is_peak", "seasonal_peak", "derivative_peak"]
     assert known.count() == 8 * len(last)
+
+
+def test_jobs_that_may_run_together_publish_in_folders_of_their_own(spark, monkeypatch):
+    roots = []
+
+    def published(spark, base_dir, settings=None, run_date=None, root=None):
+        roots.append(root or output_root(spark))
+        columns = forecasting.PREDICTION_COLUMNS
+        empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*columns, "run_label")))
+        return {"predictions": empty, "model_registry": empty}
+
+    monkeypatch.setattr(forecasting, "run_forecast", published)
+    monkeypatch.setattr(outlook, "reconcile_levels", lambda spark, base_dir, future: future)
+    for job in (forecasting.forecast_run, forecasting.model_registry, forecasting.all_levels_forecast, outlook.reconciled_forecast):
+        job(spark, "unused")
+    assert len(set(roots)) == 4
