@@ -56,6 +56,15 @@ def test_parts_that_a_site_repeats_are_deleted_on_its_pages_only(spark):
     assert len(text) == len(rows)
 
 
+def test_pages_with_an_article_count_for_what_a_site_repeats(spark):
+    bar = "<div><span>Our site</span><p>All rights kept</p></div>"
+    rows = [(i, f"https://a.example/{i}", page(bar, f"<article><p>Same words</p><p>Story {i}</p></article>")) for i in range(11)]
+    rows += [(11, "https://a.example/", page(bar, "<div><p>Front page</p></div>"))]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), min_pages=10)
+    text = {r["page_id"]: r["text"] for r in got.collect()}
+    assert text == {i: f"Same words\nStory {i}" for i in range(11)} | {11: "Front page"}
+
+
 def test_token_counts_are_those_of_the_tokenizer(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")

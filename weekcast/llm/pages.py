@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.llm.common import broadcast_if_small
+from weekcast.session import cut_lineage
 
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -134,8 +135,8 @@ class _Page(HTMLParser):
         return self.rawdata.find(">", i) + 1 or -1
 
 
-def page_blocks(html: str | None) -> tuple[str | None, list[tuple[int, str]]]:
-    """(text of the article, []) where a page marks one, else (None, its blocks with the hash of the element around each).
+def page_blocks(html: str | None) -> list[tuple[int, str, bool]]:
+    """The page's blocks of text in order: hash of the element around each, text, and whether it lies in a marked article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and
     code are left out by element and by class, id or role.
@@ -146,10 +147,7 @@ def page_blocks(html: str | None) -> tuple[str | None, list[tuple[int, str]]]:
     page.end_block()
     while page.open:
         page.pop()
-    main = [text for text, _, inside in page.blocks if inside]
-    if main:
-        return "\n".join(main), []
-    return None, [(e.hash, text) for text, e, _ in page.blocks]
+    return [(e.hash, text, inside) for text, e, inside in page.blocks]
 
 
 def host_of(url: str | None) -> str:
@@ -158,10 +156,14 @@ def host_of(url: str | None) -> str:
 
 
 def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The elements around the text of pages that mark no article."""
+    """The elements around the text of each page, and whether the page marks an article."""
     for b in batches:
-        rows = [(i, host_of(u), h) for i, u, t in zip(b["id"], b["url"], b["html"]) for h, _ in page_blocks(t)[1]]
-        yield pd.DataFrame(rows, columns=["_id", "host", "hash"])
+        rows = []
+        for i, u, t in zip(b["id"], b["url"], b["html"]):
+            blocks = page_blocks(t)
+            host, marked = host_of(u), any(inside for _, _, inside in blocks)
+            rows += [(i, host, h, marked) for h in {h for h, _, _ in blocks}]
+        yield pd.DataFrame(rows, columns=["_id", "host", "hash", "marked"])
 
 
 def extract_main_text(
@@ -169,13 +171,13 @@ def extract_main_text(
 ) -> DataFrame:
     """`pages` without html but with `text`, the main text of each page, its blocks joined by line ends.
 
-    A page that marks its article gives that whole, even where other pages
-    repeat a paragraph of it. On any other page of a host, every element
-    subtree that recurs on at least min_pages of the host's pages is taken for
-    part of the site's template and deleted. A null html is an empty page and
-    an empty page has the text ''. Pages without a host in their url count as
-    one site; rows that share a page_id count as one page, and one without an
-    id loses no recurring parts.
+    Every element subtree that recurs on at least min_pages pages of a host is
+    taken for part of the site's template and deleted. All pages of the host
+    count. Only a marked article is exempt: it is given whole, even where other
+    pages repeat a paragraph of it, and nothing else of its page is. A null html
+    is an empty page and an empty page has the text ''. Pages without a host in
+    their url count as one site; rows that share a page_id count as one page,
+    and one without an id loses no recurring parts.
 
     A text belongs to a recurring subtree exactly when the innermost element
     around it recurs, so only those hashes are counted, without their texts.
@@ -184,16 +186,21 @@ def extract_main_text(
 
     @F.pandas_udf(out)
     def parse(htmls: pd.Series) -> pd.DataFrame:
-        rows = [(main, [h for h, _ in blocks], [t for _, t in blocks]) for main, blocks in map(page_blocks, htmls)]
+        rows = []
+        for blocks in map(page_blocks, htmls):
+            article = [text for _, text, inside in blocks if inside]
+            rest = [] if article else blocks
+            rows.append(("\n".join(article) if article else None, [h for h, _, _ in rest], [t for _, t, _ in rest]))
         return pd.DataFrame(rows, columns=["main", "hashes", "texts"])
 
     parsed = pages.withColumn("_page", parse(F.col(html))).drop(html)
     seen = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
     id_type = pages.schema[page_id].dataType.simpleString()
-    seen = seen.where("id is not null").mapInPandas(_subtrees, f"_id {id_type}, host string, hash long").distinct()
+    seen = seen.where("id is not null").mapInPandas(_subtrees, f"_id {id_type}, host string, hash long, marked boolean")
+    seen = cut_lineage(seen.groupBy("_id", "host", "hash").agg(F.min("marked").alias("marked")))
     template = seen.groupBy("host", "hash").count().where(F.col("count") >= min_pages).drop("count")
     recurring = broadcast_if_small(
-        seen.join(template, ["host", "hash"]).groupBy("_id").agg(F.collect_set("hash").alias("_recurring"))
+        seen.where("not marked").join(template, ["host", "hash"]).groupBy("_id").agg(F.collect_set("hash").alias("_recurring"))
     )
     joined = parsed.join(recurring, F.col(page_id) == F.col("_id"), "left")
     left = F.filter(
