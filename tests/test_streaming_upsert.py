@@ -102,3 +102,21 @@ def test_rows_apart_by_microseconds_count_and_signs_of_zero_do_not(spark):
     digests = [bytes(r[0]) for r in digests.select(row_digest(digests)).collect()]
     assert digests[0] != digests[1] and digests[2] == digests[3]
     assert spark.createDataFrame(rows, SCHEMA).distinct().count() == len(set(digests))
+
+
+def test_repeats_are_known_by_files_not_by_streaming_state(spark, scratch):
+    """Rows that arrive out of load order, repeat over batches, or have nulls in other columns."""
+    mon, t = dt.date(2023, 5, 1), dt.datetime(2023, 5, 3, 8, 0)
+    src, tdir = f"{scratch}/landing", f"{scratch}/table"
+    rows = [
+        [row(mon, "P1", "M1", 2.0, t + dt.timedelta(days=40)), row(mon, "P1", None, 1.0, t)],
+        [row(mon, "P1", "M1", 2.0, t - dt.timedelta(days=40)), row(mon, None, "P1", 1.0, None)],
+        [row(mon, "P1", "M1", 2.0, t + dt.timedelta(days=40)), row(mon, None, "P1", 1.0, None), row(mon, "P1", None, 1.0, t)],
+    ]
+    for i, arrived in enumerate(rows):
+        land(spark, arrived, f"{src}/{i}")
+        query = start_weekly_upsert(spark, f"{src}/*", tdir)
+        query.awaitTermination(300)
+        # Streaming state would grow with every row ever seen.
+        assert not query.lastProgress["stateOperators"]
+    assert table(spark, tdir) == batch_result(spark, sum(rows, []))
