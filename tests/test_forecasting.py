@@ -52,6 +52,12 @@ def test_forecast_rows_equal_training_rows_of_the_same_week(spark):
     assert row.season12 == pytest.approx((round(seasonal(72)) - round(seasonal(79))) / sd)
 
 
+def test_past_values_are_described_once_for_all_target_weeks(spark):
+    matrix = M.direct_matrix(M.described(prepared(spark), F.lit(True)), HOLDOUT, F.lit(True))
+    paired, before = matrix._jdf.queryExecution().optimizedPlan().toString().split("Generate explode", 1)
+    assert "aggregate(" in before and "aggregate(" not in paired
+
+
 def test_per_series_least_squares_continues_the_series(spark):
     prep = prepared(spark).unionByName(prepared(spark, sid="B"))
     featured = PS.featured_series(prep)
