@@ -89,6 +89,26 @@ def test_the_panel_reads_each_feed_once(spark, sf001):
     assert all(scans[a] == 2 for a in audits), scans
 
 
+def steps_above(plan: str, leaf: str) -> list[str]:
+    """The plan's nodes from the one that contains leaf up to the root."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if leaf in line)
+    steps, depth = [], len(lines[at])
+    for line in reversed(lines[: at + 1]):
+        start = re.search(r"[A-Za-z*]|$", line).start()
+        if start < depth:
+            steps.append(line[start:])
+            depth = start
+    return steps
+
+
+def test_the_panel_shuffles_sales_twice(spark, sf001):
+    plan = plan_of(feeds.panel_rows(spark, sf001))
+    for feed in ("sell_out", "market_sell_out"):
+        # Once to total each day, once to deal the rows by week and store.
+        assert sum(s.startswith("Exchange") for s in steps_above(plan, f"/{feed}.parquet")) == 2, feed
+
+
 def test_python_only_in_the_spline_of_series_preparation(spark, sf001):
     plan = plan_of(series.prepare_series(spark, sf001))
     assert "FlatMapGroupsInPandas" in plan

@@ -8,9 +8,11 @@ Every input is first brought to one row per key, then combined:
   store and week) are stacked with unionByName and grouped once, instead
   of a chain of full outer joins: one shuffle per key set. Grouping treats
   null key parts as equal, which is the null-matching join the panel needs.
-- Tables on coarser keys are attached with a null-safe full outer join, so
-  a store-week measure repeats on each product row of that store and week,
-  and a store-week without product rows still gives a row.
+- Rows are dealt to partitions by week and store. Tables on coarser keys are
+  stacked onto them and spread over their keys by windows, so a store-week
+  measure repeats on each product row of that store and week, and a
+  store-week without product rows still gives a row. Joins where null
+  matches null would shuffle the panel again for each table.
 - Week-level context (exchange rate, campaign) has one row per calendar
   week, a size bounded by the calendar rather than by the data, and is
   broadcast; weeks without any panel row are appended with an anti join
@@ -22,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.config import TRACKED_RIVALS
@@ -30,6 +32,8 @@ from weekcast.functions.dates import week_floor
 
 STORE_KEYS = ("chain", "store_name", "store_id")
 PRODUCT_KEYS = ("family", "subfamily", "product_model")
+# Rows are dealt to partitions by these, so that steps grouping by them and more keys shuffle nothing again.
+STORE_WEEK = ("week", *STORE_KEYS)
 RIVAL_MEASURES = ("units", "price", "furniture_count", "branding_count", "display_count")
 
 
@@ -46,6 +50,23 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     )
 
 
+def spread(rows: DataFrame, coarse: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer join of rows with a table of one row per key, where null matches null.
+
+    Both are stacked and the coarse measures spread over each key by a window.
+    Unlike a join, this leaves rows that are dealt by some of the keys where they are.
+    """
+    measures = [c for c in coarse.columns if c not in keys]
+    both = rows.withColumn("_fine", F.lit(True)).unionByName(
+        coarse.select(*keys, F.struct(*measures).alias("_coarse"), F.lit(False).alias("_fine")), allowMissingColumns=True
+    )
+    group = Window.partitionBy(*keys)
+    found = {"_coarse": F.first("_coarse", ignorenulls=True).over(group), "_any": F.max("_fine").over(group)}
+    # A coarse row stays only where it meets no other.
+    kept = both.withColumns(found).where(F.col("_fine") | ~F.col("_any"))
+    return kept.select(*rows.columns, *[F.col(f"_coarse.{c}").alias(c) for c in measures])
+
+
 def stack_measures(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Combine tables that each have one row per key into one row per key.
 
@@ -73,9 +94,8 @@ def attach_week_context(panel: DataFrame, week_table: DataFrame, week: str = "we
 def weekly_own_sales(conformed_sales: DataFrame) -> DataFrame:
     """Own sales per Monday week (on or before the day) and product key:
     total units and the mean of the daily mean prices."""
-    return conformed_sales.groupBy(
-        week_floor("date").alias("week"), *STORE_KEYS, *PRODUCT_KEYS
-    ).agg(
+    dealt = conformed_sales.withColumn("week", week_floor("date")).repartition(*STORE_WEEK)
+    return dealt.groupBy(*STORE_WEEK, *PRODUCT_KEYS).agg(
         F.sum("units").alias("units"),
         F.avg("avg_b2b_price").alias("avg_b2b_price"),
     )
@@ -100,20 +120,20 @@ def rival_panel(
     subfamily) and brand each measure is averaged, then spread into
     BRAND_measure columns for every tracked brand.
     """
-    keys = ["week", "brand", *STORE_KEYS]
-    sales = rival_sales.groupBy(
-        week_floor("date").alias("week"), "brand", *STORE_KEYS, "family", "subfamily"
-    ).agg(F.avg("units").alias("units"), F.avg("avg_price").alias("price"))
-    audits = stack_measures([furniture, branding, shelf], keys)
-    joined = null_safe_full_join(sales, audits, keys)
+    dealt = rival_sales.withColumn("week", week_floor("date")).repartition(*STORE_WEEK)
+    sales = dealt.groupBy(*STORE_WEEK, "brand", "family", "subfamily").agg(
+        F.avg("units").alias("units"), F.avg("avg_price").alias("price")
+    )
+    audits = stack_measures([furniture, branding, shelf], [*STORE_WEEK, "brand"]).repartition(*STORE_WEEK)
+    joined = spread(sales, audits, [*STORE_WEEK, "brand"])
     rows = joined.select(
-        "week", *STORE_KEYS,
+        *STORE_WEEK,
         F.coalesce("family", F.lit(null_text)).alias("family"),
         F.coalesce("subfamily", F.lit(null_text)).alias("subfamily"),
         "brand", *RIVAL_MEASURES,
-    ).dropna(subset=["week", *STORE_KEYS])
+    ).dropna(subset=list(STORE_WEEK))
     aggs: list[Column] = [F.avg(m).cast("double").alias(m) for m in RIVAL_MEASURES]
-    return rows.groupBy("week", *STORE_KEYS, "family", "subfamily").pivot("brand", list(rivals)).agg(*aggs)
+    return rows.groupBy(*STORE_WEEK, "family", "subfamily").pivot("brand", list(rivals)).agg(*aggs)
 
 
 def panel_rows(
@@ -133,10 +153,9 @@ def panel_rows(
     row of the store and week, and rival measures on each own model of the
     store, family and subfamily.
     """
-    product = stack_measures([sales, prices], ["week", *STORE_KEYS, *PRODUCT_KEYS])
-    store = stack_measures([staffing, furniture, branding, shelf], ["week", *STORE_KEYS])
-    panel = null_safe_full_join(product, store, ["week", *STORE_KEYS])
-    return null_safe_full_join(panel, rivals, ["week", *STORE_KEYS, "family", "subfamily"])
+    product = stack_measures([sales, prices.repartition(*STORE_WEEK)], [*STORE_WEEK, *PRODUCT_KEYS])
+    store = stack_measures([staffing, furniture, branding, shelf], STORE_WEEK).repartition(*STORE_WEEK)
+    return spread(spread(product, store, STORE_WEEK), rivals, [*STORE_WEEK, "family", "subfamily"])
 
 
 def family_panel(
