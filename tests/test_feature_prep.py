@@ -76,3 +76,19 @@ def test_forecast_panel_equals_a_pandas_rebuild(spark, panel, monkeypatch):
     totals = got.agg(*[F.sum(c).alias(c) for c in p.columns if c == "units" or c.endswith("_units")]).first().asDict()
     for c, total in totals.items():
         assert total == (pytest.approx(p[c].sum()) if c in kept else None)
+
+
+def test_only_complete_rows_of_the_panel_are_copied(spark, panel, monkeypatch):
+    folder, rows = panel
+    copied = []
+
+    def counted(df):
+        copied.append(stage(df))
+        return copied[-1]
+
+    monkeypatch.setattr(prep, "stage", counted)
+    types = spark.read.parquet(f"{folder}/chain_directory.parquet")
+    prep.modelling_table(rows, types)
+    assert copied
+    for copy in copied:
+        assert copy.count() == copy.dropna(subset=["units", *[f"{b}_units" for b in prep.REQUIRED_RIVALS]]).count() < rows.count()

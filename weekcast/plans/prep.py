@@ -111,14 +111,14 @@ def modelling_table(
     panel = K.non_finite_to_null(ordered_panel(panel)).withColumn("year", F.year("week"))
     measures = K.numeric_columns(panel, exclude=("year",))
     types = chain_types.select(F.col("cadena").alias("chain"), F.col("tipo_cadena").alias("chain_type"))
-    filled = K.group_mean_impute(panel, measures, ["store_id", "year"], min_share).join(types, "chain", "left")
-    # Two code tables and the frequency count read the filled panel.
-    filled = stage(filled)
-    for name in ("campaign", "chain_type"):
-        codes = K.label_codes(filled, name, f"{name}_code").withColumnRenamed(name, "_label")
-        filled = filled.join(codes, F.col(name).eqNullSafe(F.col("_label")), "left").drop("_label")
     required = ["units", *[f"{b}_units" for b in required_rivals]]
-    kept = K.frequent_keys(filled, ["store_id", "family", "subfamily"], min_rows, "series_key", require=required)
+    complete = K.group_mean_impute(panel, measures, ["store_id", "year"], min_share).dropna(subset=required)
+    # The frequency count reads the complete rows a second time; they are far fewer than the panel's.
+    complete = stage(complete.join(types, "chain", "left"))
+    for name, rows in (("campaign", panel), ("chain_type", panel.select("chain").distinct().join(types, "chain", "left"))):
+        codes = K.label_codes(rows, name, f"{name}_code").withColumnRenamed(name, "_label")
+        complete = complete.join(codes, F.col(name).eqNullSafe(F.col("_label")), "left").drop("_label")
+    kept = K.frequent_keys(complete, ["store_id", "family", "subfamily"], min_rows, "series_key")
     names = ["week", "year", "chain", "store_name", "product_model", "series_key", "campaign_code", "chain_type_code"]
     return K.split_by_date(kept.select(*names, *measures), "week")
 
