@@ -1,6 +1,8 @@
 """The modelling table and the forecast panel against pandas rebuilds from the same retail panel."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weekcast.config import EXCLUDED_CHAINS
 from weekcast.plans import feeds, prep
-from weekcast.session import stage
+from weekcast.session import ensure_checkpoint_dir, stage
 from weekcast.sources.sinks import output_root
 
 KEYS = ["week", "chain", "store_name", "product_model", "series_key"]
@@ -92,3 +94,12 @@ def test_only_complete_rows_of_the_panel_are_copied(spark, panel, monkeypatch):
     assert copied
     for copy in copied:
         assert copy.count() == copy.dropna(subset=["units", *[f"{b}_units" for b in prep.REQUIRED_RIVALS]]).count() < rows.count()
+
+
+def test_the_forecast_panel_is_written_without_further_copies(spark, panel, monkeypatch):
+    folder, rows = panel
+    monkeypatch.setattr(prep, "retail_panel", lambda *_: rows)
+    kept = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    before = {p for p in kept.rglob("*") if p.is_dir()}
+    assert not prep.forecast_panel(spark, folder).isEmpty()
+    assert not {p for p in kept.rglob("*") if p.is_dir()} - before

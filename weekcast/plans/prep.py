@@ -21,7 +21,7 @@ from weekcast.operators.panel import PRODUCT_KEYS, RIVAL_MEASURES, STORE_KEYS
 from weekcast.plans.feeds import retail_panel
 from weekcast.session import stage
 from weekcast.sources.feeds import Feeds
-from weekcast.sources.sinks import output_root, write_table
+from weekcast.sources.sinks import output_root
 
 # Competitors whose weekly units a modelling row must have.
 REQUIRED_RIVALS = TRACKED_RIVALS[:3]
@@ -156,10 +156,12 @@ def forecast_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     The written table lacks the sparse columns. The returned rows have them as
     nulls, so that their columns don't depend on the data.
     """
-    panel = stage(ordered_panel(retail_panel(spark, base_dir)))
+    # The panel lies in files already, so reading it again is cheaper than another copy.
+    panel = ordered_panel(retail_panel(spark, base_dir))
     rows, kept = usable_panel(panel)
     path = f"{output_root(spark)}/forecast_panel"
-    if write_table(rows.select(*kept), path):
+    if not rows.isEmpty():
+        rows.select(*kept).write.mode("overwrite").parquet(path)
         rows = spark.read.parquet(path)
     return rows.select(*[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name) for f in panel.schema.fields])
 
